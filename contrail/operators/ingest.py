@@ -120,6 +120,17 @@ def _seq(stored: bool, *order: Column) -> Column:
     return F.struct(F.lit(0 if stored else 1).alias("k"), *order)
 
 
+def _update_order(updates: DataFrame) -> list[Column]:
+    """Update order: batch (when updates come from several loads), then observed_at, then page_id."""
+    batch = F.col("batch").cast("bigint") if "batch" in updates.columns else F.lit(0).cast("bigint")
+    return [batch.alias("b"), F.col("observed_at").alias("t"), F.col("page_id").cast("bigint").alias("p")]
+
+
+def _stored_order() -> list[Column]:
+    return [F.lit(None).cast("bigint").alias("b"), F.lit(None).cast("timestamp_ntz").alias("t"),
+            F.lit(None).cast("bigint").alias("p")]
+
+
 def upsert_routes(routes: DataFrame, updates: DataFrame) -> DataFrame:
     """Fold commercial route observations into routes, in (observed_at, page_id) order.
 
@@ -127,13 +138,12 @@ def upsert_routes(routes: DataFrame, updates: DataFrame) -> DataFrame:
     update's value unless NULL or 'Unknown Airline'; codes become an update's
     value unless NULL; commercial_flight never changes.
     """
-    null_ts = F.lit(None).cast("timestamp_ntz")
     stored = routes.select(
         "callsign", "airline_name", "origin_code", "destination_code", "commercial_flight",
-        _seq(True, null_ts.alias("t"), F.lit(None).cast("bigint").alias("p")).alias("seq"))
+        _seq(True, *_stored_order()).alias("seq"))
     upd = updates.filter(F.col("commercial_flight")).select(
         "callsign", "airline_name", "origin_code", "destination_code", "commercial_flight",
-        _seq(False, F.col("observed_at").alias("t"), F.col("page_id").alias("p")).alias("seq"))
+        _seq(False, *_update_order(updates)).alias("seq"))
     rows = stored.unionByName(upd)
     acceptable = F.col("airline_name").isNotNull() & (F.col("airline_name") != UNKNOWN_AIRLINE)
     folded = rows.groupBy("callsign").agg(
@@ -156,13 +166,14 @@ def upsert_legs(legs: DataFrame, updates: DataFrame) -> DataFrame:
     Status follows the latest update; actual times take the latest non-NULL
     value; identity and scheduled times keep their first values.
     """
-    null_ts = F.lit(None).cast("timestamp_ntz")
-    stored = legs.select(*LEG_COLUMNS, _seq(True, null_ts.alias("t"), F.lit(None).cast("bigint").alias("p")).alias("seq"))
+    stored = legs.select(*LEG_COLUMNS, _seq(True, *_stored_order()).alias("seq"))
+    # An update row's last_update is its page time; a closure row (status only) carries none.
+    touch = F.col("last_update") if "last_update" in updates.columns else F.col("observed_at")
     upd = updates.filter(
         F.col("flight_date").isNotNull() & F.col("departure_scheduled").isNotNull() & F.col("unique_key").isNotNull()
     ).select(
-        *[c for c in LEG_COLUMNS if c != "last_update"], F.col("observed_at").alias("last_update"),
-        _seq(False, F.col("observed_at").alias("t"), F.col("page_id").alias("p")).alias("seq"))
+        *[c for c in LEG_COLUMNS if c != "last_update"], touch.alias("last_update"),
+        _seq(False, *_update_order(updates)).alias("seq"))
     rows = stored.unionByName(upd)
     first = F.min_by(
         F.struct("callsign", "icao24", "flight_date", "departure_scheduled", "arrival_scheduled"), F.col("seq")
@@ -172,7 +183,7 @@ def upsert_legs(legs: DataFrame, updates: DataFrame) -> DataFrame:
         F.max_by("status", F.col("seq")).alias("status"),
         F.max_by("departure_actual", F.when(F.col("departure_actual").isNotNull(), F.col("seq"))).alias("departure_actual"),
         F.max_by("arrival_actual", F.when(F.col("arrival_actual").isNotNull(), F.col("seq"))).alias("arrival_actual"),
-        F.max_by("last_update", F.col("seq")).alias("last_update"),
+        F.max_by("last_update", F.when(F.col("last_update").isNotNull(), F.col("seq"))).alias("last_update"),
     )
     return folded.select(
         "unique_key", "f.callsign", "f.icao24", "f.flight_date", "f.departure_scheduled", "departure_actual",

@@ -9,6 +9,7 @@ instead of re-running the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -31,3 +32,108 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """Write a table version and return a scan of what was written (lineage cut)."""
     write_table(df, path, partition_by)
     return read_back(df.sparkSession, path, df.schema)
+
+
+class FlightStore:
+    """Routes, legs and positions kept as base tables plus ordered per-batch change rows.
+
+    Each load writes, under ``root``, the route and leg update rows and the new
+    position rows of one batch, then a manifest row naming the batch and its
+    polls; a batch without its manifest row is ignored by readers, so a load
+    that dies half-way leaves no trace, and a poll already in the manifest is
+    never loaded again. Current routes and legs are the keyed fold of base
+    rows and all committed update rows in batch order; positions are the base
+    rows plus every committed batch's appended rows. ``compact`` folds the
+    committed changes into a new base.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, root: str):
+        from contrail.sources.tables import read_table
+
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._base = {n: read_table(spark, base_dir, n) for n in ("routes", "legs", "positions")}
+
+    # -- reading -----------------------------------------------------------------
+    def _committed(self, kind: str, schema) -> DataFrame | None:
+        import os
+
+        path = f"{self.root}/{kind}"
+        if "://" not in path and not os.path.isdir(path):
+            return None
+        manifest = self.manifest()
+        if manifest is None:
+            return None
+        df = self.spark.read.schema(schema).parquet(path) if schema is not None else self.spark.read.parquet(path)
+        return df.join(manifest.select("batch").distinct(), "batch", "left_semi")
+
+    def manifest(self) -> DataFrame | None:
+        import os
+
+        path = f"{self.root}/manifest"
+        if "://" not in path and not os.path.isdir(path):
+            return None
+        return self.spark.read.parquet(path).withColumn("batch", F.col("batch").cast("bigint"))
+
+    def loaded_polls(self) -> DataFrame:
+        m = self.manifest()
+        return m.select("request_id") if m is not None else self.spark.createDataFrame([], "request_id string")
+
+    def next_batch(self) -> int:
+        m = self.manifest()
+        if m is None:
+            return 0
+        top = m.agg(F.max("batch")).first()[0]
+        return 0 if top is None else int(top) + 1
+
+    def routes(self) -> DataFrame:
+        from contrail.operators.ingest import upsert_routes
+
+        upd = self._committed("route_updates", None)
+        return self._base["routes"] if upd is None else upsert_routes(self._base["routes"], upd)
+
+    def legs(self, seen: DataFrame | None = None) -> DataFrame:
+        """Current legs; with ``seen`` (callsign, icao24 rows), only those aircraft's legs.
+
+        Every row of one leg key shares its aircraft, so restricting base and
+        update rows before the fold gives the same legs while reading only the
+        aircraft a poll saw.
+        """
+        from contrail.operators.ingest import upsert_legs
+
+        base = self._base["legs"]
+        upd = self._committed("leg_updates", None)
+        if seen is not None:
+            keys = seen.select("callsign", "icao24").distinct()
+            base = base.join(keys, ["callsign", "icao24"], "left_semi")
+            upd = None if upd is None else upd.join(keys, ["callsign", "icao24"], "left_semi")
+        return base if upd is None else upsert_legs(base, upd)
+
+    def positions(self) -> DataFrame:
+        from contrail import schemas
+
+        added = self._committed("positions", None)
+        base = self._base["positions"]
+        return base if added is None else base.unionByName(added.select(*schemas.POSITION_COLUMNS))
+
+    def max_indice(self) -> int:
+        return self.positions().agg(F.max("indice")).first()[0] or 0
+
+    # -- writing -----------------------------------------------------------------
+    def commit(self, batch: int, polls: DataFrame, route_updates: DataFrame, leg_updates: DataFrame,
+               positions: DataFrame, counts: DataFrame) -> None:
+        """Write one batch's change rows, then its manifest rows (the commit point)."""
+        for name, df in (("route_updates", route_updates), ("leg_updates", leg_updates), ("positions", positions),
+                         ("run_counts", counts)):
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")
+        polls.select("request_id").distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch}")
+
+    def run_counts(self) -> DataFrame | None:
+        return self._committed("run_counts", None)
+
+    def compact(self, out_dir: str) -> dict[str, str]:
+        """Write the current routes, legs and positions as a new set of base tables under ``out_dir``."""
+        paths = {}
+        for name, df in (("routes", self.routes()), ("legs", self.legs()), ("positions", self.positions())):
+            paths[name] = write_table(df, f"{out_dir.rstrip('/')}/{name}.parquet")
+        return paths

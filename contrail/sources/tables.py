@@ -36,3 +36,12 @@ def scan_table(spark: SparkSession, base_dir: str, name: str, *filters: Column,
     if columns:
         df = df.select(*columns)
     return df
+
+
+def landed_source(base_dir: str, name: str) -> tuple[str, dict[str, str]]:
+    """Path and options that let a file stream source read table ``name`` of ``base_dir``.
+
+    A landing folder is normally a directory of files; a table stored as a
+    single ``{name}.parquet`` is read through a glob rooted at its folder.
+    """
+    return f"{table_path(base_dir, name)}*", {"basePath": base_dir.rstrip("/")}
