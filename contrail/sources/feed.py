@@ -36,8 +36,10 @@ QUOTA_CODE = "429"
 
 
 def unique_attempts(snapshots: DataFrame) -> DataFrame:
-    """One row per (request_id, attempt): a file landed twice counts once."""
-    return snapshots.dropDuplicates(["request_id", "attempt"])
+    """One row per (request_id, attempt): a file landed twice counts once, the first landed copy wins."""
+    cols = [c for c in snapshots.columns if c not in ("request_id", "attempt")]
+    first = F.min_by(F.struct(*cols), F.struct("landed_at", "observed_at", "body")).alias("r")
+    return snapshots.groupBy("request_id", "attempt").agg(first).select("request_id", "attempt", "r.*")
 
 
 def _parsed_bodies(snapshots: DataFrame) -> DataFrame:
