@@ -19,12 +19,10 @@ PAGE_CLOCK_PATTERN = r"(\d{1,2}):(\d{2})(AM|PM)?"
 
 def clock_seconds(clock: Column) -> Column:
     """Seconds after midnight of a stored ``HH:mm:ss`` clock; NULL if unreadable."""
-    h = F.regexp_extract(clock, STORED_CLOCK_PATTERN, 1)
-    m = F.regexp_extract(clock, STORED_CLOCK_PATTERN, 2)
-    s = F.regexp_extract(clock, STORED_CLOCK_PATTERN, 3)
-    hi, mi, si = h.try_cast("int"), m.try_cast("int"), s.try_cast("int")
+    parts = F.split(clock, ":")
+    hi, mi, si = (F.get(parts, i).try_cast("int") for i in range(3))
     ok = clock.rlike(STORED_CLOCK_PATTERN) & (hi < 24) & (mi < 60) & (si < 60)
-    return F.when(ok, hi * 3600 + mi * 60 + si)
+    return F.when(ok, (hi * 3600 + mi * 60 + si).cast("long"))
 
 
 def at_clock(day: Column, clock: Column) -> Column:

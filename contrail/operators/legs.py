@@ -14,8 +14,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.clock import at_clock, clock_seconds
-from contrail.functions.timeutil import one_day, minutes_between, seconds_between, ts_lit
+from contrail.functions.clock import clock_seconds
+from contrail.functions.timeutil import ts_lit
 from contrail.schemas import LEG_COLUMNS, NORMALIZED_LEG_COLUMNS
 
 ACTIVE_STATUSES = ["departing", "en route"]
@@ -64,39 +64,52 @@ def latest_leg(legs: DataFrame) -> DataFrame:
 
 
 def with_repaired_timestamps(legs: DataFrame, as_of: datetime | str) -> DataFrame:
-    """Add the four repaired timestamps, the five shift flags and the shift label."""
-    horizon = ts_lit(as_of) + F.expr(f"INTERVAL '{FUTURE_MARGIN_HOURS}' HOUR")
-    day = F.col("flight_date")
-    df = legs.withColumns({
-        "_ds": at_clock(day, F.col("departure_scheduled")),
-        "_da": at_clock(day, F.col("departure_actual")),
-        "_as": at_clock(day, F.col("arrival_scheduled")),
-        "_aa": at_clock(day, F.col("arrival_actual")),
-        "_y": _true(F.col("status").isin(FLOWN_STATUSES)),
-    })
-    # Step 1: a flown leg whose departure lies beyond the horizon happened a day earlier.
-    df = df.withColumn("_s1", F.col("_y") & _true(F.col("_ds") > horizon))
-    df = df.withColumns({
-        "_ds": F.when(F.col("_s1"), F.col("_ds") - one_day()).otherwise(F.col("_ds")),
-        "_as": F.when(F.col("_s1"), F.col("_as") - one_day()).otherwise(F.col("_as")),
-    })
-    # Step 2: its actual times move too when one of them lies beyond the horizon.
-    df = df.withColumn("_s2", F.col("_s1") & _true((F.col("_da") > horizon) | (F.col("_aa") > horizon)))
+    """Add the four repaired timestamps, the five shift flags, the shift label and the flight duration.
+
+    Each step's condition reduces to comparisons of the four unshifted times:
+    step 1 moves scheduled departure and arrival together, so step 4 compares
+    the unshifted ones; step 3 only runs without step 1 (so without step 2);
+    step 5 compares against the departure as step 3 left it. Writing the flags
+    this way keeps every expression a few comparisons deep instead of nesting
+    each step inside the next, so filters pushed through it stay small.
+    """
+    horizon = F.lit(_epoch_seconds_of(as_of) + FUTURE_MARGIN_HOURS * 3600)
+    day = F.unix_date(F.col("flight_date")).cast("long") * F.lit(DAY_SECONDS)
+    # The four unshifted times are produced once per leg by a one-row generator: later
+    # filters on derived columns stop there instead of repeating the clock parsing.
+    base = F.struct(
+        (day + clock_seconds(F.col("departure_scheduled"))).alias("_ds"),
+        (day + clock_seconds(F.col("departure_actual"))).alias("_da"),
+        (day + clock_seconds(F.col("arrival_scheduled"))).alias("_as"),
+        (day + clock_seconds(F.col("arrival_actual"))).alias("_aa"),
+    )
+    df = legs.select("*", F.inline(F.array(base)))
+    df = df.withColumn("_y", _true(F.col("status").isin(FLOWN_STATUSES)))
+    ds, da, as_, aa = F.col("_ds"), F.col("_da"), F.col("_as"), F.col("_aa")
+    df = df.withColumn("_s1", F.col("_y") & _true(ds > horizon))
     df = df.withColumns({
-        "_da": F.when(F.col("_s2"), F.col("_da") - one_day()).otherwise(F.col("_da")),
-        "_aa": F.when(F.col("_s2"), F.col("_aa") - one_day()).otherwise(F.col("_aa")),
+        "_s2": F.col("_s1") & _true((da > horizon) | (aa > horizon)),
+        "_s3": ~F.col("_s1") & _true(da < ds),
+        "_s4": _true(as_ < ds),
     })
-    # Step 3: an actual departure before the scheduled one is read as the next day.
-    df = df.withColumn("_s3", ~F.col("_s1") & _true(F.col("_da") < F.col("_ds")))
-    df = df.withColumn("_da", F.when(F.col("_s3"), F.col("_da") + one_day()).otherwise(F.col("_da")))
-    # Step 4: a scheduled arrival before the scheduled departure is the next day.
-    df = df.withColumn("_s4", _true(F.col("_as") < F.col("_ds")))
-    df = df.withColumn("_as", F.when(F.col("_s4"), F.col("_as") + one_day()).otherwise(F.col("_as")))
-    # Step 5: an actual arrival before the actual departure is the next day.
-    df = df.withColumn("_s5", _true(F.col("_aa") < F.col("_da")))
-    df = df.withColumn("_aa", F.when(F.col("_s5"), F.col("_aa") + one_day()).otherwise(F.col("_aa")))
+    shift3 = F.when(F.col("_s3"), F.lit(DAY_SECONDS)).otherwise(F.lit(0))
+    df = df.withColumn("_s5", _true(aa < da + shift3))
+
+    def moved(col: Column, minus: Column | None, plus: Column | None) -> Column:
+        out = col
+        if minus is not None:
+            out = out - F.when(minus, F.lit(DAY_SECONDS)).otherwise(F.lit(0))
+        if plus is not None:
+            out = out + F.when(plus, F.lit(DAY_SECONDS)).otherwise(F.lit(0))
+        return out
 
     s1, s2, s3, s4, s5 = (F.col(f"_s{i}") for i in range(1, 6))
+    df = df.withColumns({
+        "_ds_final": moved(ds, s1, None),
+        "_da_final": moved(da, s2, s3),
+        "_as_final": moved(as_, s1, s4),
+        "_aa_final": moved(aa, s2, s5),
+    })
     label = F.when(s2, F.lit(LABEL_S2)).when(s1, F.lit(LABEL_S1)).when(s3, F.lit(LABEL_S3)) \
         .when(s4, F.lit(LABEL_S4)).when(s5, F.lit(LABEL_S5)).otherwise(F.lit(LABEL_INITIAL))
     label = F.concat(
@@ -104,19 +117,35 @@ def with_repaired_timestamps(legs: DataFrame, as_of: datetime | str) -> DataFram
         F.when(s1 & s4, F.lit(SUFFIX_S4)).otherwise(F.lit("")),
         F.when(s1 & s5, F.lit(SUFFIX_S5)).otherwise(F.lit("")),
     )
-    duration = seconds_between(F.col("_da"), F.col("_aa")) / F.lit(3600.0)
+    duration = (F.col("_aa_final") - F.col("_da_final")) / F.lit(3600.0)
     suspicious = _true((duration < 0) | (duration > 24))
     return df.withColumns({
-        "departure_scheduled_ts": F.col("_ds"),
-        "departure_actual_ts": F.col("_da"),
-        "arrival_scheduled_ts": F.col("_as"),
-        "arrival_actual_ts": F.col("_aa"),
+        "departure_scheduled_ts": _ts_of(F.col("_ds_final")),
+        "departure_actual_ts": _ts_of(F.col("_da_final")),
+        "arrival_scheduled_ts": _ts_of(F.col("_as_final")),
+        "arrival_actual_ts": _ts_of(F.col("_aa_final")),
         "duration_hours": duration,
+        "departure_difference": (F.col("_da_final") - F.col("_ds_final")) / F.lit(60.0),
+        "arrival_difference": (F.col("_aa_final") - F.col("_as_final")) / F.lit(60.0),
         "suspicious": suspicious,
         "day_shift_label": F.concat(label, F.when(suspicious, F.lit(SUFFIX_SUSPICIOUS)).otherwise(F.lit(""))),
     })
 
 
+DAY_SECONDS = 86400
+
+
+def _epoch_seconds_of(value: datetime | str) -> int:
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    return int((value - datetime(1970, 1, 1)).total_seconds())
+
+
+def _ts_of(epoch_seconds: Column) -> Column:
+    """A ``timestamp_ntz`` from seconds since 1970-01-01 00:00."""
+    return F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def rebuild_timestamps(legs: DataFrame, as_of: datetime | str) -> DataFrame:
     """Each leg's four event timestamps, repaired across midnight."""
     return with_repaired_timestamps(legs, as_of).select(
@@ -131,12 +160,7 @@ def audit_day_shifts(legs: DataFrame, as_of: datetime | str) -> DataFrame:
 
 def normalize_legs(legs: DataFrame, as_of: datetime | str) -> DataFrame:
     """The normalized leg: repaired timestamps plus departure and arrival delays in minutes."""
-    df = with_repaired_timestamps(legs, as_of)
-    df = df.withColumns({
-        "departure_difference": minutes_between(F.col("departure_scheduled_ts"), F.col("departure_actual_ts")),
-        "arrival_difference": minutes_between(F.col("arrival_scheduled_ts"), F.col("arrival_actual_ts")),
-    })
-    return df.select(*NORMALIZED_LEG_COLUMNS)
+    return with_repaired_timestamps(legs, as_of).select(*NORMALIZED_LEG_COLUMNS)
 
 
 def done_legs(normalized: DataFrame) -> DataFrame:
