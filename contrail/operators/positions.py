@@ -118,11 +118,50 @@ def distinct_polls(positions: DataFrame) -> DataFrame:
     )
 
 
-def purge_plan(routes: DataFrame, legs: DataFrame, positions: DataFrame) -> dict[str, DataFrame]:
-    """Rows kept after deleting non-commercial routes and, by cascade, their legs and positions."""
-    deleted_routes = routes.filter(~F.coalesce(F.col("commercial_flight"), F.lit(False))).select("callsign")
+def cascade_delete(routes: DataFrame, legs: DataFrame, positions: DataFrame,
+                   callsigns: DataFrame) -> dict[str, DataFrame]:
+    """Rows kept after deleting the given routes and, by cascade, their legs and those legs' positions."""
+    deleted_routes = callsigns.select("callsign").distinct()
     kept_routes = routes.join(deleted_routes, on="callsign", how="left_anti")
     deleted_legs = legs.join(deleted_routes, on="callsign", how="left_semi").select("unique_key")
     kept_legs = legs.join(deleted_legs, on="unique_key", how="left_anti")
     kept_positions = positions.join(deleted_legs, on="unique_key", how="left_anti")
     return {"routes": kept_routes, "legs": kept_legs, "positions": kept_positions}
+
+
+def purge_plan(routes: DataFrame, legs: DataFrame, positions: DataFrame) -> dict[str, DataFrame]:
+    """Rows kept after deleting non-commercial routes and, by cascade, their legs and positions."""
+    non_commercial = routes.filter(~F.coalesce(F.col("commercial_flight"), F.lit(False))).select("callsign")
+    return cascade_delete(routes, legs, positions, non_commercial)
+
+
+DOSSIER_LEG_COLUMNS = ["unique_key", "icao24", "status", "departure_scheduled_ts", "departure_actual_ts",
+                       "arrival_scheduled_ts", "arrival_actual_ts", "departure_difference", "arrival_difference",
+                       "last_update"]
+
+
+def flight_dossier(routes: DataFrame, normalized: DataFrame, positions: DataFrame, as_of,
+                   callsign: str | None = None) -> DataFrame:
+    """Route, its live and historical legs, and each leg's positions, as one flat ordered table.
+
+    One row per (leg, position), or one row per leg without positions; a
+    route without legs keeps one row with its route columns only. Rows come
+    newest leg first (last_update descending, NULLs last), then by poll and
+    serial. Kept flat rather than nested arrays so that a callsign with a very
+    long history is never gathered into a single group.
+    """
+    from contrail.operators.legs import current_legs, done_legs
+
+    r, n, p = routes, normalized, positions
+    if callsign is not None:
+        r = r.filter(F.col("callsign") == callsign)
+        n = n.filter(F.col("callsign") == callsign)
+        p = p.filter(F.col("callsign") == callsign)
+    legs = current_legs(n, as_of).withColumn("timeline", F.lit("live")).unionByName(
+        done_legs(n).withColumn("timeline", F.lit("history")))
+    pos = p.select("unique_key", "callsign", "icao24", "indice", "request_id", "longitude", "latitude",
+                   "baro_altitude", "geo_altitude", "velocity", "on_ground", "observed_at")
+    leg_rows = legs.join(pos, ["unique_key", "callsign", "icao24"], "left")
+    out = r.select("callsign", "airline_name", "origin_code", "destination_code").join(leg_rows, "callsign", "left")
+    return out.orderBy("callsign", F.col("last_update").desc_nulls_last(), "unique_key",
+                       F.col("request_id").asc_nulls_last(), "indice")

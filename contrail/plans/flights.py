@@ -98,6 +98,12 @@ def distinct_polls(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.distinct_polls(read_table(spark, base_dir, "positions"))
 
 
+def flight_dossier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every route with its live and historical legs and their positions, newest leg first."""
+    return P.flight_dossier(read_table(spark, base_dir, "routes"), _normalized(spark, base_dir),
+                            read_table(spark, base_dir, "positions"), STORE_AS_OF)
+
+
 def reset_live_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Close every active leg as arrived and empty the positions table; returns the rewritten legs."""
     out = out_dir or run_dir(spark, "reset_live_state")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -145,7 +145,7 @@ def train_and_promote_model(spark: SparkSession, base_dir: str, out_dir: str | N
     next_seq = (runs.agg(F.max("run_seq")).first()[0] or 0) + 1
     new_run = spark.createDataFrame(
         [(next_seq, MODEL_NAME, metrics["r2"], metrics["mae"], metrics["mse"], metrics["max_error"], latency,
-          f"{out}/model", datetime.utcnow().replace(microsecond=0))],
+          f"{out}/model", datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))],
         schemas.MODEL_RUNS,
     )
     write_table(runs.unionByName(new_run), f"{out}/model_runs")
