@@ -32,6 +32,8 @@ SPLIT_SEED = 42
 NUM_TREES = 100
 MAX_DEPTH = 10
 UNSEEN_CODE = -1
+# Memory for split statistics per pass over the data: more nodes are split per pass, so fewer passes.
+FOREST_MEMORY_MB = 1024
 # Promotion rule: the challenger must beat the champion's R² and score fast enough.
 LATENCY_LIMIT_MS = 200.0
 NO_CHAMPION_R2 = -1.0
@@ -124,7 +126,8 @@ def forest_pipeline(seed: int = SPLIT_SEED) -> Pipeline:
                       outputCols=[f"{c}_filled" for c in NUMERIC_FEATURES])
     assembler = VectorAssembler(inputCols=_vector_columns(), outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                                   numTrees=NUM_TREES, maxDepth=MAX_DEPTH, featureSubsetStrategy="all", seed=seed)
+                                   numTrees=NUM_TREES, maxDepth=MAX_DEPTH, featureSubsetStrategy="all", seed=seed,
+                                   maxMemoryInMB=FOREST_MEMORY_MB, cacheNodeIds=True)
     return Pipeline(stages=[imputer, assembler, forest])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from contrail import schemas
 from contrail.operators import ingest as I
 from contrail.operators import pages as PG
-from contrail.session import run_dir
+from contrail.session import materialize, run_dir
 from contrail.sources import dimensions as D
 from contrail.sources import feed
 from contrail.sources.pages import extract_page_fields as _page_fields
@@ -42,7 +42,8 @@ def _filtered(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PG.page_observations(_page_fields(read_table(spark, base_dir, "flight_pages")))
+    """Page observations, parsed once: several outputs (keys, joins, folds) read them."""
+    return materialize(PG.page_observations(_page_fields(read_table(spark, base_dir, "flight_pages"))))
 
 
 def parse_snapshot_states(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

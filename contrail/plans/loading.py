@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from contrail import schemas
 from contrail.operators import ingest as I
 from contrail.operators import pages as PG
-from contrail.session import run_dir
+from contrail.session import materialize, run_dir
 from contrail.sources import feed
 from contrail.sources.pages import extract_page_fields
 from contrail.sources.store import FlightStore
@@ -44,9 +44,9 @@ def _closure_rows(closed: DataFrame, legs_now: DataFrame, at) -> DataFrame:
 def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replies: DataFrame, batch: int) -> None:
     """Apply the polls in ``snapshots`` as one batch: close, triage, scrape, reconcile, enrich, load."""
     polls = snapshots.select("request_id").distinct()
-    states = I.filter_states(feed.parse_snapshot_states(snapshots))
+    states = materialize(I.filter_states(feed.parse_snapshot_states(snapshots)))
     poll_time = snapshots.agg(F.max("observed_at")).first()[0]
-    legs_now = store.legs(seen=states)
+    legs_now = materialize(store.legs(seen=states))
     routes_now = store.routes()
 
     closed = I.close_stale_legs(legs_now, states, poll_time)
@@ -56,7 +56,7 @@ def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replie
     scrape = triaged.filter(F.col("triage") == "scrape")
     poll_pages = pages.join(polls, "request_id", "left_semi").join(
         scrape.select("callsign", "icao24").distinct(), ["callsign", "icao24"], "left_semi")
-    obs = PG.page_observations(extract_page_fields(poll_pages))
+    obs = materialize(PG.page_observations(extract_page_fields(poll_pages)))
     route_updates = obs.filter(F.col("commercial_flight")).select(*ROUTE_UPDATE_COLUMNS)
     reconciled = I.reconcile_legs(obs, legs_now)
     page_updates = reconciled.withColumn("last_update", F.col("observed_at")).select(*LEG_UPDATE_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.operators import model as M
-from contrail.session import run_dir
+from contrail.session import run_dir, spread
 from contrail.sources.store import read_back, write_table
 from contrail.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def _fit(spark: SparkSession, base_dir: str, out: str):
     labelled = M.training_set(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
                               STORE_AS_OF)
     write_table(M.split_train_test(labelled), f"{out}/labelled")
-    rows = read_back(spark, f"{out}/labelled")
+    rows = spread(read_back(spark, f"{out}/labelled"))
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
     write_table(M.fit_category_codes(train), f"{out}/model/codes")

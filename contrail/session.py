@@ -104,3 +104,23 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one expensive intermediate (such as parsed pages) feeds several
+    outputs, so it is not recomputed for each of them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """``df`` over at least as many partitions as there are task slots.
+
+    For CPU-heavy steps (page parsing, forest training) on inputs read from a
+    few files; inputs that are already split finer are left untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

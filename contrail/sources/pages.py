@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.html import FIELD_NAMES, extract_fields
-from contrail.session import ship_package
+from contrail.session import ship_package, spread
 
 PAGE_FIELDS_SCHEMA = (
     "page_id bigint, callsign string, icao24 string, observed_at timestamp_ntz, page_ok boolean, "
@@ -36,5 +36,7 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_page_fields(pages: DataFrame) -> DataFrame:
     """Raw airline, airport, status and four clock texts of each page; NULL where missing."""
     ship_package(pages.sparkSession)
-    src = pages.select("page_id", "callsign", "icao24", "observed_at", "html")
+    # Parsing costs far more per byte than moving a page, so a small input read as a few
+    # large partitions is spread over all task slots first.
+    src = spread(pages.select("page_id", "callsign", "icao24", "observed_at", "html"))
     return src.mapInPandas(_extract_batches, PAGE_FIELDS_SCHEMA).withColumn("page_ok", F.coalesce("page_ok", F.lit(False)))
