@@ -47,7 +47,7 @@ def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replie
     states = materialize(I.filter_states(feed.parse_snapshot_states(snapshots)))
     poll_time = snapshots.agg(F.max("observed_at")).first()[0]
     legs_now = materialize(store.legs(seen=states))
-    routes_now = store.routes()
+    routes_now = store.routes(seen=states)
 
     closed = I.close_stale_legs(legs_now, states, poll_time)
     closures = _closure_rows(closed, legs_now, poll_time)

@@ -86,11 +86,17 @@ class FlightStore:
         top = m.agg(F.max("batch")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def routes(self) -> DataFrame:
+    def routes(self, seen: DataFrame | None = None) -> DataFrame:
+        """Current routes; with ``seen`` (rows with a callsign), only those callsigns' routes."""
         from contrail.operators.ingest import upsert_routes
 
+        base = self._base["routes"]
         upd = self._committed("route_updates", None)
-        return self._base["routes"] if upd is None else upsert_routes(self._base["routes"], upd)
+        if seen is not None:
+            keys = seen.select("callsign").distinct()
+            base = base.join(keys, "callsign", "left_semi")
+            upd = None if upd is None else upd.join(keys, "callsign", "left_semi")
+        return base if upd is None else upsert_routes(base, upd)
 
     def legs(self, seen: DataFrame | None = None) -> DataFrame:
         """Current legs; with ``seen`` (callsign, icao24 rows), only those aircraft's legs.
@@ -117,16 +123,30 @@ class FlightStore:
         return base if added is None else base.unionByName(added.select(*schemas.POSITION_COLUMNS))
 
     def max_indice(self) -> int:
-        return self.positions().agg(F.max("indice")).first()[0] or 0
+        """Highest position serial in use.
+
+        Every commit records its high-water mark in the manifest, so only the
+        first load of a store scans the base positions' ``indice`` column.
+        """
+        m = self.manifest()
+        if m is not None:
+            top = m.agg(F.max("max_indice")).first()[0]
+            if top is not None:
+                return int(top)
+        return self._base["positions"].agg(F.max("indice")).first()[0] or 0
 
     # -- writing -----------------------------------------------------------------
     def commit(self, batch: int, polls: DataFrame, route_updates: DataFrame, leg_updates: DataFrame,
                positions: DataFrame, counts: DataFrame) -> None:
         """Write one batch's change rows, then its manifest rows (the commit point)."""
+        previous = self.max_indice()
         for name, df in (("route_updates", route_updates), ("leg_updates", leg_updates), ("positions", positions),
                          ("run_counts", counts)):
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")
-        polls.select("request_id").distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch}")
+        added = self.spark.read.parquet(f"{self.root}/positions/batch={batch}").agg(F.max("indice")).first()[0]
+        high = max(previous, added or 0)
+        polls.select("request_id", F.lit(high).cast("bigint").alias("max_indice")).distinct().write.mode(
+            "overwrite").parquet(f"{self.root}/manifest/batch={batch}")
 
     def run_counts(self) -> DataFrame | None:
         return self._committed("run_counts", None)
