@@ -81,15 +81,15 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for Arrow-batched Python steps).
+    """Make this package importable by local Python workers (for Arrow-batched Python steps).
 
-    On a cluster the package is normally passed with ``--py-files``; this adds
-    a zip of the installed package once per Spark context so local runs and
-    notebooks behave the same.
+    On a cluster the package is passed with ``--py-files`` and nothing is done
+    here; in local mode a zip of the package is added once per Spark context,
+    so local runs and notebooks need no extra setup.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     import zipfile
 
