@@ -63,7 +63,7 @@ def latest_leg(legs: DataFrame) -> DataFrame:
     )
 
 
-def with_repaired_timestamps(legs: DataFrame, as_of: datetime | str) -> DataFrame:
+def with_repaired_timestamps(legs: DataFrame, as_of: datetime | str, early_tolerance_minutes: int = 0) -> DataFrame:
     """Add the four repaired timestamps, the five shift flags, the shift label and the flight duration.
 
     Each step's condition reduces to comparisons of the four unshifted times:
@@ -72,6 +72,11 @@ def with_repaired_timestamps(legs: DataFrame, as_of: datetime | str) -> DataFram
     step 5 compares against the departure as step 3 left it. Writing the flags
     this way keeps every expression a few comparisons deep instead of nesting
     each step inside the next, so filters pushed through it stay small.
+
+    By default an actual departure even a minute before schedule is read as
+    the next day (a 5-minute early departure shows as +1435 minutes);
+    ``early_tolerance_minutes`` treats departures up to that many minutes
+    early as early instead.
     """
     horizon = F.lit(_epoch_seconds_of(as_of) + FUTURE_MARGIN_HOURS * 3600)
     day = F.unix_date(F.col("flight_date")).cast("long") * F.lit(DAY_SECONDS)
@@ -89,7 +94,8 @@ def with_repaired_timestamps(legs: DataFrame, as_of: datetime | str) -> DataFram
     df = df.withColumn("_s1", F.col("_y") & _true(ds > horizon))
     df = df.withColumns({
         "_s2": F.col("_s1") & _true((da > horizon) | (aa > horizon)),
-        "_s3": ~F.col("_s1") & _true(da < ds),
+        # An actual departure up to the tolerance before schedule counts as early, not as the next day.
+        "_s3": ~F.col("_s1") & _true(da < ds - F.lit(early_tolerance_minutes * 60)),
         "_s4": _true(as_ < ds),
     })
     shift3 = F.when(F.col("_s3"), F.lit(DAY_SECONDS)).otherwise(F.lit(0))
@@ -158,9 +164,9 @@ def audit_day_shifts(legs: DataFrame, as_of: datetime | str) -> DataFrame:
     return with_repaired_timestamps(legs, as_of).select("unique_key", "day_shift_label", "duration_hours", "suspicious")
 
 
-def normalize_legs(legs: DataFrame, as_of: datetime | str) -> DataFrame:
+def normalize_legs(legs: DataFrame, as_of: datetime | str, early_tolerance_minutes: int = 0) -> DataFrame:
     """The normalized leg: repaired timestamps plus departure and arrival delays in minutes."""
-    return with_repaired_timestamps(legs, as_of).select(*NORMALIZED_LEG_COLUMNS)
+    return with_repaired_timestamps(legs, as_of, early_tolerance_minutes).select(*NORMALIZED_LEG_COLUMNS)
 
 
 def done_legs(normalized: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from contrail import schemas
 from contrail.operators import legs as L
 from contrail.operators import positions as P
 from contrail.session import run_dir
-from contrail.sources.store import read_back, write_table
+from contrail.sources.store import export_records, read_back, write_table
 from contrail.sources.tables import read_table
 
 # The instant the stored history runs up to.
@@ -141,11 +141,7 @@ def export_leg_timeline(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = out_dir or run_dir(spark, "export_leg_timeline")
     rows = L.leg_timeline(_normalized(spark, base_dir), STORE_AS_OF, kind="all").drop("timeline")
-    rows = rows.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double"))
-                             for c in ("departure_difference", "arrival_difference")})
-    rows.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/json")
-    rows.write.mode("overwrite").option("header", "true").csv(f"{out}/csv")
-    back = spark.read.schema(rows.schema).json(f"{out}/json")
-    count = back.count()
+    count = export_records(rows, f"{out}/json", "json")
+    export_records(rows, f"{out}/csv", "csv")
     spark.createDataFrame([(count,)], "row_count bigint").coalesce(1).write.mode("overwrite").json(f"{out}/row_count")
-    return back
+    return spark.read.schema(rows.schema).json(f"{out}/json")

@@ -28,6 +28,22 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def export_records(df: DataFrame, path: str, fmt: str = "json") -> int:
+    """Write ``df`` as JSON records (missing values as null, never dropped or 'NaN') or CSV with a header.
+
+    Returns the number of records written, counted from the files.
+    """
+    doubles = [c for c, t in df.dtypes if t in ("double", "float")]
+    clean = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast(t)) for c, t in df.dtypes if c in doubles})
+    if fmt == "json":
+        clean.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        return df.sparkSession.read.schema(clean.schema).json(path).count()
+    if fmt == "csv":
+        clean.write.mode("overwrite").option("header", "true").csv(path)
+        return df.sparkSession.read.option("header", "true").csv(path).count()
+    raise ValueError(f"format must be json or csv, not {fmt!r}")
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table version and return a scan of what was written (lineage cut)."""
     write_table(df, path, partition_by)

@@ -124,3 +124,24 @@ def test_callsign_difference_tags_sides(spark):
     routes = spark.createDataFrame([("B",), ("C",)], "callsign string")
     got = {tuple(r) for r in P.callsign_difference(pos, routes).collect()}
     assert got == {("A", "positions_only"), ("C", "routes_only")}
+
+
+def test_early_departure_tolerance(spark):
+    legs = _golden_legs(spark).filter("unique_key = 'G3'")
+    default = L.normalize_legs(legs, GOLDEN_AS_OF).first()
+    tolerant = L.normalize_legs(legs, GOLDEN_AS_OF, early_tolerance_minutes=10).first()
+    assert default["departure_difference"] == 1435.0
+    assert tolerant["departure_difference"] == -5.0 and tolerant["arrival_difference"] == 1430.0
+
+
+def test_export_records_keeps_missing_values_as_null(spark, tmp_path):
+    import json
+
+    from contrail.sources.store import export_records
+
+    df = spark.createDataFrame([("a", float("nan"), None), ("b", 1.5, "x")], "k string, v double, s string")
+    assert export_records(df, str(tmp_path / "j"), "json") == 2
+    lines = [json.loads(line) for f in sorted((tmp_path / "j").glob("part-*")) for line in f.read_text().splitlines()]
+    by_key = {r["k"]: r for r in lines}
+    assert by_key["a"] == {"k": "a", "v": None, "s": None}
+    assert export_records(df, str(tmp_path / "c"), "csv") == 2
