@@ -131,7 +131,7 @@ def test_early_departure_tolerance(spark):
     default = L.normalize_legs(legs, GOLDEN_AS_OF).first()
     tolerant = L.normalize_legs(legs, GOLDEN_AS_OF, early_tolerance_minutes=10).first()
     assert default["departure_difference"] == 1435.0
-    assert tolerant["departure_difference"] == -5.0 and tolerant["arrival_difference"] == 1430.0
+    assert tolerant["departure_difference"] == -5.0 and tolerant["arrival_difference"] == -10.0
 
 
 def test_export_records_keeps_missing_values_as_null(spark, tmp_path):
