@@ -20,8 +20,8 @@ def ts_lit(value: datetime | str) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in whole seconds (NULL if either is NULL)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """``end - start`` in seconds (NULL if either is NULL), independent of the session time zone."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def minutes_between(start: Column, end: Column) -> Column:
@@ -29,5 +29,14 @@ def minutes_between(start: Column, end: Column) -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Seconds since 1970-01-01 00:00 of a ``timestamp_ntz``, with microseconds as a fraction."""
-    return F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000.0)
+    """Seconds since 1970-01-01 00:00 of a ``timestamp_ntz``, with microseconds as a fraction.
+
+    Built from the date and the clock fields, which never involve a time zone;
+    ``timestamp_diff`` on a column would apply the session zone's daylight-saving
+    gaps to zone-less values.
+    """
+    return (
+        F.unix_date(F.to_date(ts)).cast("double") * F.lit(86400.0)
+        + F.hour(ts) * F.lit(3600.0) + F.minute(ts) * F.lit(60.0)
+        + F.extract(F.lit("SECOND"), ts).cast("double")
+    )

@@ -171,3 +171,36 @@ SELECT * FROM ({LOAD_AIRPORTS_SQL}) WHERE airport_name ILIKE '%lin%' ORDER BY ai
 
 SEARCH_COUNTRIES_SQL = f"""
 SELECT * FROM ({LOAD_COUNTRIES_SQL}) WHERE country_name ILIKE '%ra%' ORDER BY country_name LIMIT 20"""
+
+CLOSE_STALE_LEGS_SQL = f"""WITH {PARSED_STATES_CTE},
+seen AS (SELECT DISTINCT callsign, icao24 FROM filtered)
+SELECT l.unique_key, l.callsign, l.icao24, l.status AS previous_status
+FROM latest l JOIN seen s ON s.callsign = l.callsign AND s.icao24 = l.icao24
+WHERE l.status IN ('departing', 'en route')
+  AND l.last_update < TIMESTAMP '2026-03-30 12:00:00' - INTERVAL 90 MINUTE"""
+
+APPEND_POSITIONS_SQL = f"""WITH {PARSED_STATES_CTE}, {_PARSED_WEATHER_CTE},
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, latitude, longitude
+      ORDER BY answered_at DESC, temperature DESC NULLS LAST, wind_speed DESC NULLS LAST, gust_speed DESC NULLS LAST,
+        visibility DESC NULLS LAST, cloud_coverage DESC NULLS LAST, rain DESC NULLS LAST,
+        global_condition DESC NULLS LAST) AS rn
+    FROM weather WHERE ok
+  ) WHERE rn = 1
+),
+direct AS (
+  SELECT t.*, b.temperature, b.wind_speed, b.gust_speed, b.visibility, b.cloud_coverage, b.rain, b.global_condition
+  FROM triaged t LEFT JOIN best b
+    ON b.request_id = t.request_id AND b.latitude = t.latitude AND b.longitude = t.longitude
+  WHERE t.triage = 'direct' AND t.flight_date IS NOT NULL AND t.departure_scheduled IS NOT NULL
+    AND t.unique_key IS NOT NULL
+    AND t.request_id NOT IN (SELECT DISTINCT request_id FROM positions)
+)
+SELECT request_id, pos,
+  (SELECT coalesce(max(indice), 0) FROM positions) + row_number() OVER (ORDER BY observed_at, request_id, pos)
+    AS indice,
+  callsign, icao24, flight_date, departure_scheduled, unique_key, longitude, latitude, baro_altitude, geo_altitude,
+  on_ground, velocity, vertical_rate, temperature, wind_speed, gust_speed, visibility, cloud_coverage, rain,
+  global_condition
+FROM direct"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail import schemas
+from contrail.functions.timeutil import ts_lit
 from contrail.operators import ingest as I
 from contrail.operators import pages as PG
 from contrail.session import materialize, run_dir
@@ -37,7 +38,7 @@ def _closure_rows(closed: DataFrame, legs_now: DataFrame, at) -> DataFrame:
         "unique_key", "callsign", "icao24", "flight_date", "departure_scheduled",
         F.lit(None).cast("string").alias("departure_actual"), "arrival_scheduled",
         F.lit(None).cast("string").alias("arrival_actual"), F.lit("arrived").alias("status"),
-        F.lit(None).cast("timestamp_ntz").alias("last_update"), F.lit(at).alias("observed_at"),
+        F.lit(None).cast("timestamp_ntz").alias("last_update"), ts_lit(at).alias("observed_at"),
         F.lit(None).cast("bigint").alias("page_id"))
 
 

@@ -87,3 +87,9 @@ SELECT t.model_alias, b.le,
      AND (b.le = '+Inf' OR p.predicted_delay <= b.upper)) AS cumulative_count,
   t.sum, t.count
 FROM totals t, bounds b"""
+
+WRITE_TRAINING_SET_SQL = f"""
+SELECT indice, callsign, icao24, CAST(longitude AS FLOAT) AS longitude, CAST(latitude AS FLOAT) AS latitude,
+  CAST(geo_altitude AS FLOAT) AS geo_altitude, CAST(velocity AS FLOAT) AS velocity, global_condition,
+  CAST(departure_difference AS FLOAT) AS departure_difference, CAST(arrival_difference AS FLOAT) AS arrival_difference
+FROM ({TRAINING_SET_SQL})"""

@@ -22,7 +22,7 @@ from tests.conftest import assert_same, odd_dir, sf_dir
 @pytest.mark.parametrize("name", [
     "parse_snapshot_states", "filter_states", "triage_states", "attach_leg", "split_rejects", "run_counts",
     "triage_share", "source_error_counts", "parse_weather", "enrich_weather", "load_airports", "load_countries",
-    "search_airports", "search_countries",
+    "search_airports", "search_countries", "close_stale_legs", "append_positions",
 ])
 @pytest.mark.parametrize("base", ["sf", "odd"])
 def test_matches_reference_sql(spark, name, base):

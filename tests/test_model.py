@@ -15,7 +15,7 @@ from tests.conftest import assert_same, odd_dir, sf_dir
 
 @pytest.mark.parametrize("name", [
     "training_set", "scoring_features", "regression_metrics", "residuals", "champion_challenger", "resolve_model",
-    "prediction_counts", "prediction_histogram",
+    "prediction_counts", "prediction_histogram", "write_training_set",
 ])
 @pytest.mark.parametrize("base", ["sf", "odd"])
 def test_matches_reference_sql(spark, name, base):

@@ -39,3 +39,21 @@ def test_leg_filters_reach_the_scan(spark):
 def test_view_pushes_callsign_to_both_scans(spark):
     plan = _plan(flights.current_position_view(spark, sf_dir("0.01")))
     assert plan.count("EqualTo(callsign,AFR77)") >= 2
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from contrail.plans import monitoring as mon
+
+    base = sf_dir("0.01")
+    jobs = (mon.counter_increase, mon.instant_rate, flights.normalize_legs)
+
+    def run():
+        return [sorted(map(str, job(spark, base).collect())) for job in jobs]
+
+    utc = run()
+    try:
+        # The samples cover the night clocks moved forward in this zone.
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
