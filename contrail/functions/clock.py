@@ -25,11 +25,6 @@ def clock_seconds(clock: Column) -> Column:
     return F.when(ok, (hi * 3600 + mi * 60 + si).cast("long"))
 
 
-def at_clock(day: Column, clock: Column) -> Column:
-    """``day`` (a date) at the given stored clock, as a timestamp without zone."""
-    return F.timestamp_add("SECOND", clock_seconds(clock), day.cast("timestamp_ntz"))
-
-
 def page_clock(text: Column) -> Column:
     """A page clock text as 24-hour ``HH:mm:00``, or NULL.
 

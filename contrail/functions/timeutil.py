@@ -8,10 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def one_day() -> Column:
-    return F.expr("INTERVAL '1' DAY")
-
-
 def ts_lit(value: datetime | str) -> Column:
     """A constant ``timestamp_ntz`` (wall-clock UTC time, no zone attached)."""
     if isinstance(value, datetime):
@@ -19,15 +15,6 @@ def ts_lit(value: datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in seconds (NULL if either is NULL), independent of the session time zone."""
-    return epoch_seconds(end) - epoch_seconds(start)
-
-
-def minutes_between(start: Column, end: Column) -> Column:
-    return seconds_between(start, end) / F.lit(60.0)
-
-
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00 of a ``timestamp_ntz``, with microseconds as a fraction.
 

@@ -135,11 +135,6 @@ def purge_plan(routes: DataFrame, legs: DataFrame, positions: DataFrame) -> dict
     return cascade_delete(routes, legs, positions, non_commercial)
 
 
-DOSSIER_LEG_COLUMNS = ["unique_key", "icao24", "status", "departure_scheduled_ts", "departure_actual_ts",
-                       "arrival_scheduled_ts", "arrival_actual_ts", "departure_difference", "arrival_difference",
-                       "last_update"]
-
-
 def flight_dossier(routes: DataFrame, normalized: DataFrame, positions: DataFrame, as_of,
                    callsign: str | None = None) -> DataFrame:
     """Route, its live and historical legs, and each leg's positions, as one flat ordered table.

@@ -10,7 +10,6 @@ The ``*_SQL`` constants state the same results in plain SQL over the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.operators import legs as L

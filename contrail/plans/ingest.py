@@ -25,7 +25,6 @@ STORE_AS_OF = "2026-03-30 12:00:00"
 AIRPORT_NAME_SEARCH = "lin"
 COUNTRY_NAME_SEARCH = "ra"
 
-STATE_KEY = ["request_id", "pos"]
 POSITION_OUT_COLUMNS = [
     "request_id", "pos", "indice", "callsign", "icao24", "flight_date", "departure_scheduled", "unique_key",
     "longitude", "latitude", "baro_altitude", "geo_altitude", "on_ground", "velocity", "vertical_rate",

@@ -44,12 +44,6 @@ def export_records(df: DataFrame, path: str, fmt: str = "json") -> int:
     raise ValueError(f"format must be json or csv, not {fmt!r}")
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a table version and return a scan of what was written (lineage cut)."""
-    write_table(df, path, partition_by)
-    return read_back(df.sparkSession, path, df.schema)
-
-
 class FlightStore:
     """Routes, legs and positions kept as base tables plus ordered per-batch change rows.
 

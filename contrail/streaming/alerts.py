@@ -26,7 +26,6 @@ from contrail.session import run_dir
 from contrail.sources.tables import landed_source, read_table
 
 ALLOWED_LATENESS_SECONDS = 600
-OUTPUT_COLUMNS = ["rule_id", "ts", "value", "state", "severity"]
 
 
 class AlertStream:
