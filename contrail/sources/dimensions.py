@@ -11,16 +11,38 @@ AIRPORTS_CSV_SCHEMA = (
 )
 
 
+# The list files: ';'-separated with a header; values kept exactly as written (no trimming).
+CSV_OPTIONS = {"sep": ";", "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
     """The airport list file: ';'-separated with a header, columns taken by position.
 
-    ``line_no`` is the row's place in the file, so "first line wins" survives
-    splitting the file across tasks.
+    ``line_no`` increases with the row's place in the file (task order, then
+    row order), so "first line wins" survives splitting the file across tasks.
     """
-    df = spark.read.option("sep", ";").option("header", "true").schema(AIRPORTS_CSV_SCHEMA).csv(path)
+    df = spark.read.options(**CSV_OPTIONS).schema(AIRPORTS_CSV_SCHEMA).csv(path)
     return df.withColumn("line_no", F.monotonically_increasing_id())
 
 
+# Columns of the country list file kept by position (1-based): English name and two-letter code.
+COUNTRY_NAME_COLUMN, COUNTRY_CODE_COLUMN = 2, 5
+
+
+def read_countries_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The country list file: ';'-separated with a header, empty fields as NULL, quoted fields may span lines.
+
+    Only the English name and the two-letter code are kept, taken by position.
+    """
+    df = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    cols = df.columns
+    return df.select(
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col(f"`{cols[COUNTRY_NAME_COLUMN - 1]}`").alias("name_en"),
+        F.col(f"`{cols[COUNTRY_CODE_COLUMN - 1]}`").alias("iso2"),
+    )
+
+
 def load_airports(raw: DataFrame) -> DataFrame:
     """One row per exact airport code, with the values of its lowest-numbered line; zone dropped."""
     first = F.min_by(

@@ -238,3 +238,25 @@ def test_append_positions_numbers_above_existing(spark):
     order = sorted(out, key=lambda r: r["indice"])
     assert [r["pos"] for r in order if r["request_id"] == order[0]["request_id"]] == sorted(
         r["pos"] for r in order if r["request_id"] == order[0]["request_id"])
+
+
+def test_dimension_files_round_trip(spark, tmp_path):
+    from contrail.sources import dimensions as D
+
+    base = sf_dir("0.01")
+    airports = ingest.read_table(spark, base, "airports")
+    keep_spaces = {"sep": ";", "header": "true", "ignoreLeadingWhiteSpace": "false",
+                   "ignoreTrailingWhiteSpace": "false"}
+    airports.orderBy("line_no").drop("line_no").coalesce(1).write.options(**keep_spaces).csv(str(tmp_path / "airports"))
+    from_file = D.load_airports(D.read_airports_csv(spark, str(tmp_path / "airports")))
+    from_table = D.load_airports(airports)
+    assert sorted(map(tuple, from_file.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
+
+    countries = ingest.read_table(spark, base, "countries")
+    wide = countries.orderBy("line_no").select(
+        F.lit("x").alias("c1"), "name_en", F.lit("y").alias("c3"), F.lit("z").alias("c4"), "iso2",
+        *[F.lit(None).cast("string").alias(f"c{i}") for i in range(6, 53)])
+    wide.coalesce(1).write.options(**keep_spaces).csv(str(tmp_path / "countries"))
+    from_file = D.load_countries(D.read_countries_csv(spark, str(tmp_path / "countries")))
+    from_table = D.load_countries(countries)
+    assert sorted(map(tuple, from_file.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
