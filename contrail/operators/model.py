@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.legs import current_legs, done_legs, normalize_legs
 from contrail.operators.numbering import number_rows
-from contrail.operators.positions import current_positions, history_positions
+from contrail.operators.positions import current_positions
 
 NUMERIC_FEATURES = ["longitude", "latitude", "geo_altitude", "velocity", "departure_difference"]
 TEXT_FEATURES = ["callsign", "icao24", "global_condition"]
@@ -45,12 +45,16 @@ TRAINING_COLUMNS = ["indice", "callsign", "icao24", "longitude", "latitude", "ge
 
 
 def training_set(positions: DataFrame, legs: DataFrame, as_of: datetime | str) -> DataFrame:
-    """Past positions with their finished leg's departure delay (feature) and arrival delay (label)."""
-    norm = normalize_legs(legs, as_of)
-    past = history_positions(positions, current_legs(norm, as_of))
-    done = done_legs(norm).select("unique_key", "departure_difference", "arrival_difference")
+    """Past positions with their finished leg's departure delay (feature) and arrival delay (label).
+
+    Past positions are those not matching a current leg. A finished leg is
+    never current and leg keys are unique, so a position joined to a finished
+    leg on its key is always a past one: a single join on ``unique_key``
+    gives exactly the past positions of finished legs, reading legs once.
+    """
+    done = done_legs(normalize_legs(legs, as_of)).select("unique_key", "departure_difference", "arrival_difference")
     lo, hi = LABEL_RANGE
-    rows = past.join(done, "unique_key", "inner").filter(
+    rows = positions.join(done, "unique_key", "inner").filter(
         F.col("departure_difference").isNotNull() & F.col("arrival_difference").between(lo, hi))
     return rows.select(*TRAINING_COLUMNS)
 
