@@ -171,7 +171,7 @@ def normalize_legs(legs: DataFrame, as_of: datetime | str, early_tolerance_minut
 
 def done_legs(normalized: DataFrame) -> DataFrame:
     """Finished flights with a known arrival delay."""
-    return normalized.filter((F.col("status") == "arrived") & F.col("arrival_difference").isNotNull())
+    return normalized.filter(done_condition())
 
 
 def stale_condition(as_of: datetime | str) -> Column:
@@ -186,7 +186,21 @@ def stale_condition(as_of: datetime | str) -> Column:
 
 def current_legs(normalized: DataFrame, as_of: datetime | str) -> DataFrame:
     """Flights in progress: departing or en route, minus stale legs."""
-    return normalized.filter(F.col("status").isin(ACTIVE_STATUSES) & ~stale_condition(as_of))
+    return normalized.filter(current_condition(as_of))
+
+
+def done_condition() -> Column:
+    return (F.col("status") == "arrived") & F.col("arrival_difference").isNotNull()
+
+
+def current_condition(as_of: datetime | str) -> Column:
+    return F.col("status").isin(ACTIVE_STATUSES) & ~stale_condition(as_of)
+
+
+def with_timeline(normalized: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Legs that are current ('live') or finished ('historical'), tagged in one pass; others dropped."""
+    timeline = F.when(current_condition(as_of), F.lit("live")).when(done_condition(), F.lit("historical"))
+    return normalized.withColumn("timeline", timeline).filter(F.col("timeline").isNotNull())
 
 
 def leg_timeline(
@@ -207,14 +221,9 @@ def leg_timeline(
         raise ValueError("limit must be at least 1")
     if callsign is not None:
         normalized = normalized.filter(F.col("callsign") == callsign)
-    parts = []
-    if kind in ("all", "live"):
-        parts.append(current_legs(normalized, as_of).withColumn("timeline", F.lit("live")))
-    if kind in ("all", "historical"):
-        parts.append(done_legs(normalized).withColumn("timeline", F.lit("historical")))
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
+    df = with_timeline(normalized, as_of)
+    if kind != "all":
+        df = df.filter(F.col("timeline") == kind)
     order = [F.col("last_update").desc_nulls_last(), F.col("unique_key").asc()]
     cols = ["timeline", *NORMALIZED_LEG_COLUMNS]
     if limit is None:

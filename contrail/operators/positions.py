@@ -145,15 +145,14 @@ def flight_dossier(routes: DataFrame, normalized: DataFrame, positions: DataFram
     serial. Kept flat rather than nested arrays so that a callsign with a very
     long history is never gathered into a single group.
     """
-    from contrail.operators.legs import current_legs, done_legs
+    from contrail.operators.legs import with_timeline
 
     r, n, p = routes, normalized, positions
     if callsign is not None:
         r = r.filter(F.col("callsign") == callsign)
         n = n.filter(F.col("callsign") == callsign)
         p = p.filter(F.col("callsign") == callsign)
-    legs = current_legs(n, as_of).withColumn("timeline", F.lit("live")).unionByName(
-        done_legs(n).withColumn("timeline", F.lit("history")))
+    legs = with_timeline(n, as_of)
     pos = p.select("unique_key", "callsign", "icao24", "indice", "request_id", "longitude", "latitude",
                    "baro_altitude", "geo_altitude", "velocity", "on_ground", "observed_at")
     leg_rows = legs.join(pos, ["unique_key", "callsign", "icao24"], "left")
