@@ -135,24 +135,28 @@ def purge_plan(routes: DataFrame, legs: DataFrame, positions: DataFrame) -> dict
     return cascade_delete(routes, legs, positions, non_commercial)
 
 
-def flight_dossier(routes: DataFrame, normalized: DataFrame, positions: DataFrame, as_of,
-                   callsign: str | None = None) -> DataFrame:
+def flight_dossier(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of,
+                   callsign: str | None = None, date_from=None, date_to=None) -> DataFrame:
     """Route, its live and historical legs, and each leg's positions, as one flat ordered table.
 
     One row per (leg, position), or one row per leg without positions; a
     route without legs keeps one row with its route columns only. Rows come
     newest leg first (last_update descending, NULLs last), then by poll and
     serial. Kept flat rather than nested arrays so that a callsign with a very
-    long history is never gathered into a single group.
+    long history is never gathered into a single group. ``date_from`` /
+    ``date_to`` bound the flight dates (inclusive) and reach both the leg and
+    the position scans.
     """
-    from contrail.operators.legs import with_timeline
+    from contrail.operators.legs import normalize_legs, with_timeline
 
-    r, n, p = routes, normalized, positions
+    r, lg, p = routes, legs, positions
     if callsign is not None:
-        r = r.filter(F.col("callsign") == callsign)
-        n = n.filter(F.col("callsign") == callsign)
-        p = p.filter(F.col("callsign") == callsign)
-    legs = with_timeline(n, as_of)
+        r, lg, p = (df.filter(F.col("callsign") == callsign) for df in (r, lg, p))
+    if date_from is not None:
+        lg, p = (df.filter(F.col("flight_date") >= F.lit(date_from).cast("date")) for df in (lg, p))
+    if date_to is not None:
+        lg, p = (df.filter(F.col("flight_date") <= F.lit(date_to).cast("date")) for df in (lg, p))
+    legs = with_timeline(normalize_legs(lg, as_of), as_of)
     pos = p.select("unique_key", "callsign", "icao24", "indice", "request_id", "longitude", "latitude",
                    "baro_altitude", "geo_altitude", "velocity", "on_ground", "observed_at")
     leg_rows = legs.join(pos, ["unique_key", "callsign", "icao24"], "left")

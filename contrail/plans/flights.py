@@ -99,7 +99,7 @@ def distinct_polls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flight_dossier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every route with its live and historical legs and their positions, newest leg first."""
-    return P.flight_dossier(read_table(spark, base_dir, "routes"), _normalized(spark, base_dir),
+    return P.flight_dossier(read_table(spark, base_dir, "routes"), read_table(spark, base_dir, "legs"),
                             read_table(spark, base_dir, "positions"), STORE_AS_OF)
 
 

@@ -162,8 +162,13 @@ class FlightStore:
         return self._committed("run_counts", None)
 
     def compact(self, out_dir: str) -> dict[str, str]:
-        """Write the current routes, legs and positions as a new set of base tables under ``out_dir``."""
+        """Write the current routes, legs and positions as a new set of base tables under ``out_dir``.
+
+        Legs and positions are partitioned by flight date, so date-bounded
+        queries read only the days they ask for.
+        """
         paths = {}
-        for name, df in (("routes", self.routes()), ("legs", self.legs()), ("positions", self.positions())):
-            paths[name] = write_table(df, f"{out_dir.rstrip('/')}/{name}.parquet")
+        for name, df, parts in (("routes", self.routes(), None), ("legs", self.legs(), ["flight_date"]),
+                                ("positions", self.positions(), ["flight_date"])):
+            paths[name] = write_table(df, f"{out_dir.rstrip('/')}/{name}.parquet", parts)
         return paths

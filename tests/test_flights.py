@@ -145,3 +145,27 @@ def test_export_records_keeps_missing_values_as_null(spark, tmp_path):
     by_key = {r["k"]: r for r in lines}
     assert by_key["a"] == {"k": "a", "v": None, "s": None}
     assert export_records(df, str(tmp_path / "c"), "csv") == 2
+
+
+def test_dossier_date_range_reaches_both_scans(spark):
+    from contrail.operators import positions as P
+
+    base = sf_dir("0.01")
+    df = P.flight_dossier(flights.read_table(spark, base, "routes"), flights.read_table(spark, base, "legs"),
+                          flights.read_table(spark, base, "positions"), flights.STORE_AS_OF, callsign="AFR77",
+                          date_from="2026-03-29", date_to="2026-03-30")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(flight_") >= 2
+    rows = df.filter("unique_key IS NOT NULL").select("unique_key").distinct().collect()
+    assert rows and all(r["unique_key"].split("_")[2] >= "2026-03-29" for r in rows)
+
+
+def test_compacted_store_reads_back(spark, tmp_path):
+    from contrail.sources.store import FlightStore
+
+    base = sf_dir("0.001")
+    store = FlightStore(spark, base, str(tmp_path / "store"))
+    store.compact(str(tmp_path / "base"))
+    again = FlightStore(spark, str(tmp_path / "base"), str(tmp_path / "store2"))
+    assert again.legs().count() == flights.read_table(spark, base, "legs").count()
+    assert again.positions().count() == flights.read_table(spark, base, "positions").count()
