@@ -57,7 +57,7 @@ class AlertStream:
         top = out.agg(F.max("k")).first()[0]
         if top is None:
             return -1, None
-        last = out.filter(F.col("k") == top).select("rule_id", "breach_start", "clear_start", "firing")
+        last = out.filter(F.col("k") == top).select("rule_id", "breach_start", "clear_start", "firing", "state")
         return int(top), last
 
     def _evaluate(self, batch: int, samples: DataFrame, k_to: int) -> None:
@@ -74,6 +74,20 @@ class AlertStream:
         values = AL.rule_values(needed, self.rules, self.grid).filter(F.col("k").between(k_from, k_to))
         walked = AL.walk_states(values, self.rules, self.grid, k_from, k_to, state)
         walked.write.mode("overwrite").parquet(target)
+        self._write_changes(batch, self.spark.read.parquet(target), state)
+
+    def _write_changes(self, batch: int, walked: DataFrame, before: DataFrame | None) -> None:
+        """This batch's state changes per rule, the first instant compared with the state before it."""
+        from pyspark.sql import Window
+
+        w = Window.partitionBy("rule_id").orderBy("k")
+        prior = (before.select("rule_id", F.col("state").alias("_before")) if before is not None
+                 else self.spark.createDataFrame([], "rule_id string, _before string"))
+        rows = walked.join(prior, "rule_id", "left").withColumn(
+            "previous_state", F.coalesce(F.lag("state").over(w), F.col("_before")))
+        changes = rows.filter(F.col("previous_state").isNull() | (F.col("previous_state") != F.col("state")))
+        changes.select("rule_id", self.grid.instant(F.col("k")).alias("ts"), "value", "previous_state", "state",
+                       "severity").write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch}")
 
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
         batch_df.select(*[f.name for f in schemas.METRIC_SAMPLES.fields]).write.mode("overwrite").parquet(
@@ -102,8 +116,8 @@ class AlertStream:
         return out.select("rule_id", self.grid.instant(F.col("k")).alias("ts"), "value", "state", "severity")
 
     def changes(self) -> DataFrame:
-        """The emitted state changes per rule."""
-        return AL.state_changes(self.results())
+        """The state changes per rule emitted by every batch."""
+        return self.spark.read.parquet(f"{self.root}/changes").drop("batch")
 
 
 def start_alert_stream(spark: SparkSession, samples_path: str, evaluator: AlertStream, checkpoint: str,

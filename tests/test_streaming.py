@@ -101,5 +101,7 @@ def test_alert_stream_equals_batch_across_restart(spark):
                        r["severity"]) for r in df.collect())
 
     assert rows(streamed) == rows(batch)
-    changes = restarted.changes().collect()
-    assert changes and all(r["state"] != r["previous_state"] for r in changes if r["previous_state"])
+    changes = restarted.changes()
+    assert changes.groupBy("rule_id", "ts").count().filter("count > 1").count() == 0
+    want = sorted((r["rule_id"], r["ts"], r["state"]) for r in AL.state_changes(batch).collect())
+    assert sorted((r["rule_id"], r["ts"], r["state"]) for r in changes.collect()) == want
