@@ -260,3 +260,65 @@ def test_dimension_files_round_trip(spark, tmp_path):
     from_file = D.load_countries(D.read_countries_csv(spark, str(tmp_path / "countries")))
     from_table = D.load_countries(countries)
     assert sorted(map(tuple, from_file.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
+
+
+def _render_page(f: dict) -> str:
+    """Markup made up for the test, with fields at the places real schedule pages use."""
+    def airport(block, code):
+        if code is None:
+            return ""
+        return f"<div class='{block}'><div class='flightPageSummaryAirportCode'><span>{code}</span></div></div>"
+
+    rows = "".join(f"<div class='detailRow'><span>field {i}</span></div>" for i in range(1, 9))
+    airline = "" if f["airline"] is None else f"<a href='/a'>{f['airline']}</a>"
+    details = (f"<div class='flightPageDetails'>{rows}<div class='detailRow'><div class='label'>Airline</div>"
+               f"<div><div><div><div class='icon'></div><div>{airline}</div></div></div></div></div></div>")
+
+    def times(sched, actual):
+        return (f"<div><div class='flightPageDataAncillaryText'><div><span>{sched or ''}</span></div></div>"
+                f"<div class='flightPageDataActualTimeText'>{actual or ''}</div></div>")
+
+    blocks = ("<div class='timesBlock'>header</div>"
+              f"<div class='timesBlock'><div class='flightPageDataTimesParent'>{times(f['ds'], f['da'])}"
+              "<div><span>gate</span></div></div></div><div class='timesBlock'>taxi</div>"
+              "<div class='timesBlock'><div class='flightPageDataTimesParent'><div><span>gate</span></div>"
+              f"{times(f['as'], f['aa'])}</div></div>")
+    return ("<!DOCTYPE html><html><head><title>t</title></head><body><div class='pageHeader'><p>promo</p></div>"
+            + airport("flightPageSummaryOrigin", f["origin"]) + airport("flightPageSummaryDestination", f["dest"])
+            + f"<div class='flightPageSummaryStatus'>{f['status']}</div>" + details + blocks + "</body></html>")
+
+
+def test_page_fields_round_trip(spark):
+    from contrail.sources.pages import extract_page_fields
+
+    rnd = random.Random(11)
+    statuses = ["\n  En route\non time\n", "Landed", "  ", "Scheduled&nbsp;", "arriving soon"]
+    clocks = [None, "14:30 CET", "8h21", "6:56PM", "", " 19:03 "]
+    fields, rows = {}, []
+    for pid in range(60):
+        f = {"airline": rnd.choice([None, "Orrator Air", "Air&nbsp;One", ""]),
+             "origin": rnd.choice([None, "DOP", " cdg ", "LFPG"]), "dest": rnd.choice([None, "IKS", "jfk"]),
+             "status": rnd.choice(statuses), "ds": rnd.choice(clocks), "da": rnd.choice(clocks),
+             "as": rnd.choice(clocks), "aa": rnd.choice(clocks)}
+        fields[pid] = f
+        html = None if pid % 13 == 0 else _render_page(f)
+        rows.append((pid, "r", "AFR1", "abc", dt.datetime(2026, 3, 30, 12, 0), html))
+    pages = spark.createDataFrame(rows, schemas.FLIGHT_PAGES)
+
+    def expect(text):
+        if text is None:
+            return None
+        t = text.replace("&nbsp;", " ").replace(" ", " ").strip()
+        return t or None
+
+    got = {r["page_id"]: r for r in extract_page_fields(pages).collect()}
+    for pid, f in fields.items():
+        r = got[pid]
+        if pid % 13 == 0:
+            assert r["page_ok"] is False and r["airline_raw"] is None and r["status_raw"] is None
+            continue
+        assert r["page_ok"] is True
+        assert (r["airline_raw"], r["origin_raw"], r["destination_raw"], r["status_raw"]) == (
+            expect(f["airline"]), expect(f["origin"]), expect(f["dest"]), expect(f["status"]))
+        assert (r["dep_sched_text"], r["dep_actual_text"], r["arr_sched_text"], r["arr_actual_text"]) == (
+            expect(f["ds"]), expect(f["da"]), expect(f["as"]), expect(f["aa"]))
