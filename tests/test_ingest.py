@@ -308,7 +308,7 @@ def test_page_fields_round_trip(spark):
     def expect(text):
         if text is None:
             return None
-        t = text.replace("&nbsp;", " ").replace(" ", " ").strip()
+        t = text.replace("&nbsp;", "\u00a0").replace("\u00a0", " ").strip()
         return t or None
 
     got = {r["page_id"]: r for r in extract_page_fields(pages).collect()}
