@@ -14,7 +14,7 @@ RELATIONAL = [
     (ingest, "triage_states"), (ingest, "attach_leg"), (ingest, "enrich_weather"), (ingest, "run_counts"),
     (model, "training_set"), (model, "scoring_features"), (model, "regression_metrics"),
     (monitoring, "counter_increase"), (monitoring, "instant_rate"), (monitoring, "series_ratio"),
-    (monitoring, "fill_absent"), (monitoring, "series_summary"),
+    (monitoring, "fill_absent"), (monitoring, "series_summary"), (monitoring, "evaluate_alerts"),
 ]
 
 
