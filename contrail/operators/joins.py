@@ -1,0 +1,21 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from contrail.session import materialize
+
+# Largest key set sent to every task: a few hundred bytes per key keeps it well under a gigabyte.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` computed once and marked for broadcast if it has at most ``max_rows`` rows.
+
+    Above the bound it is returned unmarked, and the join falls back to a
+    shuffle join (with adaptive skew splitting).
+    """
+    kept = materialize(small)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

@@ -1,10 +1,10 @@
 """Position and route queries over current and past flights, plus store consistency checks.
 
 Positions are the largest table and grow without bound, so every query here
-is a semi or anti join against the (much smaller) set of current legs. No
-side is forced into a broadcast: adaptive execution measures the current-leg
-side at run time and broadcasts it only when it is small, and splits skewed
-position partitions otherwise.
+is a semi or anti join against the set of current legs, which is bounded by
+the aircraft in the air at one time. That set is computed once, counted, and
+broadcast when under a fixed bound; above it the join falls back to a
+shuffle join, where adaptive execution splits skewed position partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.joins import checked_broadcast
 from contrail.schemas import POSITION_COLUMNS
 
 LEG_MATCH_KEYS = ["unique_key", "callsign", "icao24"]
@@ -29,23 +30,32 @@ LIGHT_VIEW_COLUMNS = [
 ]
 
 
+def current_keys(current: DataFrame) -> DataFrame:
+    """Match keys of the flights in progress, broadcast after a size check.
+
+    Flights in progress are bounded by the aircraft flying at one time, not by
+    the stored history, so the set is small even when positions are huge;
+    broadcasting it keeps the positions from being shuffled at all.
+    """
+    return checked_broadcast(current.select(*LEG_MATCH_KEYS))
+
+
 def current_positions(positions: DataFrame, current: DataFrame) -> DataFrame:
     """Positions of flights in progress: (unique_key, callsign, icao24) matches a current leg."""
-    keys = current.select(*LEG_MATCH_KEYS)
-    return positions.join(keys, on=LEG_MATCH_KEYS, how="left_semi").select(*POSITION_COLUMNS)
+    return positions.join(current_keys(current), on=LEG_MATCH_KEYS, how="left_semi").select(*POSITION_COLUMNS)
 
 
 def history_positions(positions: DataFrame, current: DataFrame) -> DataFrame:
     """Positions of every flight not in progress: the exact complement of current_positions."""
-    keys = current.select(*LEG_MATCH_KEYS)
-    return positions.join(keys, on=LEG_MATCH_KEYS, how="left_anti").select(*POSITION_COLUMNS)
+    return positions.join(current_keys(current), on=LEG_MATCH_KEYS, how="left_anti").select(*POSITION_COLUMNS)
 
 
 def _callsign_view(positions: DataFrame, current: DataFrame, callsign: str, columns: list[str],
                    limit: int | None) -> DataFrame:
-    # Filtering positions first lets the callsign predicate reach the Parquet scan;
-    # Catalyst infers the same predicate on the leg side through the join keys.
-    rows = current_positions(positions.filter(F.col("callsign") == callsign), current)
+    # The callsign predicate reaches both Parquet scans: positions directly, legs before
+    # the current-leg keys are computed.
+    rows = current_positions(positions.filter(F.col("callsign") == callsign),
+                             current.filter(F.col("callsign") == callsign))
     rows = rows.select(*columns)
     if limit is not None:
         if limit < 1:
@@ -89,7 +99,7 @@ def current_routes(
         df = df.filter(F.col("destination_code").ilike(destination))
     if airline is not None:
         df = df.filter(F.col("airline_name").ilike(f"%{airline}%"))
-    df = df.join(current.select("callsign"), on="callsign", how="left_semi")
+    df = df.join(checked_broadcast(current.select("callsign").distinct()), on="callsign", how="left_semi")
     df = df.select("callsign", "airline_name", "origin_code", "destination_code")
     if limit is not None:
         df = df.orderBy("callsign").limit(limit)

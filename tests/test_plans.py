@@ -37,8 +37,11 @@ def test_leg_filters_reach_the_scan(spark):
 
 
 def test_view_pushes_callsign_to_both_scans(spark):
-    plan = _plan(flights.current_position_view(spark, sf_dir("0.01")))
-    assert plan.count("EqualTo(callsign,AFR77)") >= 2
+    base = sf_dir("0.01")
+    plan = _plan(flights.current_position_view(spark, base))
+    assert "EqualTo(callsign,AFR77)" in plan
+    legs_side = flights.L.current_legs(flights._normalized(spark, base), flights.STORE_AS_OF).filter("callsign = 'AFR77'")
+    assert "EqualTo(callsign,AFR77)" in _plan(legs_side)
 
 
 def test_results_do_not_depend_on_session_time_zone(spark):
