@@ -64,6 +64,18 @@ def write_training_set(spark: SparkSession, base_dir: str, out_dir: str | None =
     return back
 
 
+def load_saved_model(spark: SparkSession, model_path: str | None):
+    """The pipeline and code table saved under ``model_path`` by a training run, or None if absent."""
+    if not model_path:
+        return None
+    try:
+        model = PipelineModel.load(f"{model_path}/pipeline")
+        codes = read_back(spark, f"{model_path}/codes")
+    except Exception:  # no model saved at that path (for example a run logged elsewhere)
+        return None
+    return model, codes
+
+
 def _fit(spark: SparkSession, base_dir: str, out: str):
     """Write the labelled rows, split them, fit codes and the forest; save both. Returns the pieces."""
     labelled = M.training_set(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
@@ -163,13 +175,22 @@ def train_and_promote_model(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def score_current_flights(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict arrival delay for every in-progress position with the production model; log the call."""
+    """Predict arrival delay for every in-progress position with the production model; log the call.
+
+    The production run's saved pipeline is used when its model path holds one;
+    otherwise the forest is trained as ``train_and_promote_model`` does.
+    """
     out = out_dir or run_dir(spark, "score_current_flights")
     chosen = M.resolve_model(read_table(spark, base_dir, "model_runs")).filter(F.col("model_name") == MODEL_NAME)
-    version = chosen.select("version").first()
-    if version is None:
+    picked = chosen.select("version", "model_path").first()
+    if picked is None:
         raise LookupError(f"no production version registered for {MODEL_NAME}")
-    _rows, _train, _test, codes, model = _fit(spark, base_dir, out)
+    version = (picked["version"],)
+    saved = load_saved_model(spark, picked["model_path"])
+    if saved is None:
+        _rows, _train, _test, codes, model = _fit(spark, base_dir, out)
+    else:
+        model, codes = saved
     features = M.scoring_features(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
                                   STORE_AS_OF)
     scored = M.predict(model, features, codes).select(

@@ -116,3 +116,17 @@ def test_forest_beats_the_mean_and_reports_importances(spark):
     imp = model.feature_importance(spark, folder).collect()
     assert len(imp) == 8 and abs(sum(r["importance"] for r in imp) - 1.0) < 1e-6
     assert sorted(r["rank"] for r in imp) == list(range(1, 9))
+
+
+def test_training_run_saves_a_loadable_model(spark, tmp_path):
+    folder = sf_dir("0.001")
+    out = str(tmp_path / "run")
+    row = model.train_and_promote_model(spark, folder, out).first()
+    assert row["mse"] >= row["mae"] ** 2 - 1e-9 and row["max_error"] >= row["mae"]
+    loaded = model.load_saved_model(spark, f"{out}/model")
+    assert loaded is not None
+    pipeline, codes = loaded
+    labelled = M.training_set(model.read_table(spark, folder, "positions"), model.read_table(spark, folder, "legs"),
+                              model.STORE_AS_OF)
+    assert M.predict(pipeline, labelled, codes).count() == labelled.count()
+    assert model.load_saved_model(spark, str(tmp_path / "nothing-here")) is None
