@@ -105,3 +105,22 @@ def test_alert_stream_equals_batch_across_restart(spark):
     assert changes.groupBy("rule_id", "ts").count().filter("count > 1").count() == 0
     want = sorted((r["rule_id"], r["ts"], r["state"]) for r in AL.state_changes(batch).collect())
     assert sorted((r["rule_id"], r["ts"], r["state"]) for r in changes.collect()) == want
+
+
+def test_poll_loading_invariants_and_replay(spark):
+    base = sf_dir("0.001")
+    work = tempfile.mkdtemp(prefix="poll-load-")
+    snapshots = read_table(spark, base, "snapshots")
+    pages, replies = read_table(spark, base, "flight_pages"), read_table(spark, base, "weather_replies")
+    store = FlightStore(spark, base, os.path.join(work, "store"))
+    loaded = loading.ingest_polls(store, snapshots, pages, replies)
+    assert loaded == snapshots.select("request_id").distinct().count()
+    top = read_table(spark, base, "positions").agg(F.max("indice")).first()[0]
+    added = store.positions().filter(F.col("indice") > top)
+    assert added.count() == store.run_counts().agg(F.sum("positions_accepted")).first()[0]
+    assert added.groupBy("indice").count().filter("count > 1").count() == 0
+    assert added.join(store.legs(), "unique_key", "left_anti").count() == 0
+    assert store.legs().groupBy("unique_key").count().filter("count > 1").count() == 0
+    # Landing the same polls again loads nothing.
+    assert loading.ingest_polls(store, snapshots, pages, replies) == 0
+    assert store.positions().filter(F.col("indice") > top).count() == added.count()
