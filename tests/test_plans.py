@@ -60,3 +60,18 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         assert run() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_checked_broadcast_falls_back_above_its_bound(spark):
+    from contrail.operators.joins import checked_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 5000).withColumnRenamed("id", "k")
+        small = spark.range(0, 10).withColumnRenamed("id", "k")
+        under = _plan(big.join(checked_broadcast(small, max_rows=100), "k", "left_semi"))
+        over = _plan(big.join(checked_broadcast(small, max_rows=5), "k", "left_semi"))
+        assert "BroadcastHashJoin" in under
+        assert "BroadcastHashJoin" not in over and "SortMergeJoin" in over
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
