@@ -34,66 +34,81 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_leg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most recent stored leg of each aircraft flying a callsign."""
     return L.latest_leg(read_table(spark, base_dir, "legs"))
 
 
 def rebuild_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each leg's four event timestamps, repaired for flights crossing midnight."""
     return L.rebuild_timestamps(read_table(spark, base_dir, "legs"), STORE_AS_OF)
 
 
 def audit_day_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The day shifts each leg received, its actual duration and an implausible-duration flag."""
     return L.audit_day_shifts(read_table(spark, base_dir, "legs"), STORE_AS_OF)
 
 
 def normalize_legs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every leg with repaired timestamps and departure/arrival delays in minutes."""
     return _normalized(spark, base_dir)
 
 
 def done_legs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished flights with a known arrival delay."""
     return L.done_legs(_normalized(spark, base_dir))
 
 
 def current_legs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flights in progress (departing or en route), without legs gone stale."""
     return _current(spark, base_dir)
 
 
 def leg_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tracked callsign's live and finished legs, most recently updated first, top 500, ranked."""
     return L.leg_timeline(_normalized(spark, base_dir), STORE_AS_OF, callsign=TRACKED_CALLSIGN, kind="all",
                           limit=TIMELINE_LIMIT)
 
 
 def current_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All recorded positions of flights in progress."""
     return P.current_positions(read_table(spark, base_dir, "positions"), _current(spark, base_dir))
 
 
 def history_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All recorded positions of flights not in progress (the complement of current_positions)."""
     return P.history_positions(read_table(spark, base_dir, "positions"), _current(spark, base_dir))
 
 
 def current_position_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flight-dynamics columns of the tracked callsign's in-progress positions."""
     return P.current_position_view(read_table(spark, base_dir, "positions"), _current(spark, base_dir),
                                    TRACKED_CALLSIGN)
 
 
 def current_weather_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather columns (no temperature) of the tracked callsign's in-progress positions."""
     return P.current_weather_view(read_table(spark, base_dir, "positions"), _current(spark, base_dir),
                                   TRACKED_CALLSIGN)
 
 
 def current_light_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place and weather condition of the tracked callsign's in-progress positions."""
     return P.current_light_view(read_table(spark, base_dir, "positions"), _current(spark, base_dir),
                                 TRACKED_CALLSIGN)
 
 
 def current_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routes with at least one flight in progress."""
     return P.current_routes(read_table(spark, base_dir, "routes"), _current(spark, base_dir))
 
 
 def callsign_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Callsigns seen only in positions or only in routes."""
     return P.callsign_difference(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "routes"))
 
 
 def distinct_polls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct polls that contributed positions, and the number of position rows."""
     return P.distinct_polls(read_table(spark, base_dir, "positions"))
 
 

@@ -55,40 +55,49 @@ def parse_snapshot_states(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def filter_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polled states of the tracked airline prefix that have coordinates, callsigns cleaned."""
     return _filtered(spark, base_dir)
 
 
 def source_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed position-feed fetches per outcome code, usual codes always listed; quota flag on 429."""
     return feed.source_error_counts(read_table(spark, base_dir, "snapshots"))
 
 
 def parse_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven weather columns of each weather reply (all NULL for a failed or unreadable reply)."""
     return feed.parse_weather(read_table(spark, base_dir, "weather_replies")).drop("readable", "answered_at")
 
 
 def extract_page_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw airline, airport, status and clock texts of each landed schedule page."""
     return _page_fields(read_table(spark, base_dir, "flight_pages"))
 
 
 def build_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The route observation of each page: airline, normalized airport codes, commercial flag."""
     return _observations(spark, base_dir).select(
         "page_id", "callsign", "airline_name", "origin_code", "destination_code", "commercial_flight")
 
 
 def classify_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each page's free-text status mapped to departing, en route, arrived or unknown."""
     return _observations(spark, base_dir).select("page_id", "status")
 
 
 def clean_clock_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four clock texts of each page as 24-hour HH:mm:00, NULL when unreadable."""
     return _observations(spark, base_dir).select(
         "page_id", "departure_scheduled", "departure_actual", "arrival_scheduled", "arrival_actual")
 
 
 def assign_leg_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leg key, scrape date and scheduled departure of each page with a readable departure time."""
     return PG.assign_leg_keys(_page_fields(read_table(spark, base_dir, "flight_pages")))
 
 
 def scrape_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per callsign: page loads, timeouts, parsed pages, keyed pages, latest page's commercial flag."""
     return PG.scrape_counts(_page_fields(read_table(spark, base_dir, "flight_pages")))
 
 
@@ -107,33 +116,39 @@ def load_countries(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def search_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airports whose name contains 'lin' (case-insensitive), by code, first 50."""
     airports = D.load_airports(read_table(spark, base_dir, "airports"))
     return D.search_airports(airports, name=AIRPORT_NAME_SEARCH, limit=50)
 
 
 def search_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Countries whose name contains 'ra' (case-insensitive), by name, first 20."""
     countries = D.load_countries(read_table(spark, base_dir, "countries"))
     return D.search_countries(countries, name=COUNTRY_NAME_SEARCH, limit=20)
 
 
 def triage_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each polled state's flight must be scraped or can be loaded directly."""
     triaged = I.triage_states(_filtered(spark, base_dir), read_table(spark, base_dir, "routes"),
                               read_table(spark, base_dir, "legs"))
     return triaged.select("request_id", "pos", "callsign", "icao24", "triage")
 
 
 def attach_leg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each polled state with the date, scheduled departure and key of its aircraft's latest leg."""
     attached = I.attach_leg(_filtered(spark, base_dir), read_table(spark, base_dir, "legs"))
     return attached.select("request_id", "pos", "callsign", "icao24", "flight_date", "departure_scheduled",
                            "unique_key")
 
 
 def enrich_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each polled state with the weather of its exact point from the weather replies."""
     replies = feed.parse_weather(read_table(spark, base_dir, "weather_replies"))
     return I.enrich_weather(_filtered(spark, base_dir), replies).select("request_id", "pos", *schemas.WEATHER_COLUMNS)
 
 
 def reconcile_legs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leg row each keyed page implies, merged with the aircraft's latest stored leg when keys match."""
     rows = I.reconcile_legs(_observations(spark, base_dir), read_table(spark, base_dir, "legs"))
     return rows.drop("observed_at")
 
@@ -210,8 +225,10 @@ def _run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per poll: states extracted, the scrape/direct split, and position rows offered and accepted."""
     return _run_counts(spark, base_dir)
 
 
 def triage_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scrape and direct shares of each poll's extracted states, in percent."""
     return I.triage_share(_run_counts(spark, base_dir))

@@ -35,19 +35,23 @@ def _split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past positions of finished flights with departure delay as feature and arrival delay (-60..300 min) as label."""
     return _training_set(spark, base_dir)
 
 
 def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train / test side of each labelled row, from a seeded hash of its indice (about a fifth held out)."""
     return _split(spark, base_dir).select("indice", "side")
 
 
 def impute_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric features with missing values replaced by their means over the training rows."""
     rows = _split(spark, base_dir)
     return M.impute_means(rows.filter(F.col("side") == "train"), rows)
 
 
 def encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordinal codes of callsign, aircraft and weather condition learned on training rows; -1 when unseen."""
     rows = _split(spark, base_dir)
     return M.encode_categories(rows.filter(F.col("side") == "train"), rows)
 
@@ -100,39 +104,47 @@ def train_delay_model(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def feature_importance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Impurity importance of each of the eight features in a freshly trained forest, largest first."""
     out = out_dir or run_dir(spark, "feature_importance")
     *_rest, model = _fit(spark, base_dir, out)
     return M.feature_importance(model, spark)
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """R², MAE, MSE, RMSE and max error of logged predictions per model alias and version, against finished flights."""
     return M.regression_metrics(read_table(spark, base_dir, "predictions"), read_table(spark, base_dir, "positions"),
                                 read_table(spark, base_dir, "legs"), STORE_AS_OF)
 
 
 def residuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each logged prediction of a finished flight's position with the observed arrival delay and the error."""
     return M.residuals(read_table(spark, base_dir, "predictions"), read_table(spark, base_dir, "positions"),
                        read_table(spark, base_dir, "legs"), STORE_AS_OF)
 
 
 def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model runs replayed in order, with which were promoted over the reigning champion and their versions."""
     return M.champion_challenger(read_table(spark, base_dir, "model_runs"))
 
 
 def resolve_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The production version of each model name, the one scoring uses."""
     return M.resolve_model(read_table(spark, base_dir, "model_runs"))
 
 
 def scoring_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight model features of every in-progress position, missing numbers as 0 and missing text as '0'."""
     return M.scoring_features(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
                               STORE_AS_OF)
 
 
 def prediction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring calls and scored rows per model alias and version."""
     return M.prediction_counts(read_table(spark, base_dir, "predictions"))
 
 
 def prediction_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative histogram of predicted delays per model alias at fixed bounds, with sum and count."""
     return M.prediction_histogram(read_table(spark, base_dir, "predictions"))
 
 
