@@ -16,6 +16,7 @@ VOID_TAGS = {
 
 
 class Element:
+    """One element of a parsed page: tag, classes, child elements and text parts in order."""
     __slots__ = ("tag", "classes", "children", "parts")
 
     def __init__(self, tag: str, classes: set[str]):
@@ -101,6 +102,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_tree(html: str) -> Element:
+    """Parse page markup into an element tree (lenient: unclosed tags are tolerated)."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()

@@ -190,10 +190,12 @@ def current_legs(normalized: DataFrame, as_of: datetime | str) -> DataFrame:
 
 
 def done_condition() -> Column:
+    """A finished flight: arrived, with a known arrival delay."""
     return (F.col("status") == "arrived") & F.col("arrival_difference").isNotNull()
 
 
 def current_condition(as_of: datetime | str) -> Column:
+    """A flight in progress: departing or en route, and not stale."""
     return F.col("status").isin(ACTIVE_STATUSES) & ~stale_condition(as_of)
 
 

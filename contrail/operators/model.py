@@ -70,6 +70,7 @@ def split_train_test(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
 
 
 def fit_imputer(train: DataFrame):
+    """Mean imputer for the numeric features, fitted on the training rows."""
     return Imputer(strategy="mean", inputCols=NUMERIC_FEATURES,
                    outputCols=[f"{c}_filled" for c in NUMERIC_FEATURES]).fit(train)
 
@@ -106,6 +107,7 @@ def apply_category_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def encode_categories(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Category codes of the text features for ``rows``, learned on ``train``."""
     coded = apply_category_codes(rows, fit_category_codes(train))
     return coded.select("indice", *[f"{c}_code" for c in TEXT_FEATURES])
 
@@ -136,10 +138,12 @@ def forest_pipeline(seed: int = SPLIT_SEED) -> Pipeline:
 
 
 def train_delay_model(train: DataFrame, codes: DataFrame) -> PipelineModel:
+    """Fit the imputer, assembler and forest pipeline on coded training rows."""
     return forest_pipeline().fit(model_inputs(train, codes))
 
 
 def predict(model: PipelineModel, rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Model predictions (column ``prediction``) for rows coded with the training code table."""
     return model.transform(model_inputs(rows, codes))
 
 
@@ -177,11 +181,13 @@ def scored_predictions(predictions: DataFrame, positions: DataFrame, legs: DataF
 
 
 def regression_metrics(predictions: DataFrame, positions: DataFrame, legs: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Error metrics of logged predictions per alias and version, against finished flights."""
     scored = scored_predictions(predictions, positions, legs, as_of)
     return error_metrics(scored, "actual", "predicted_delay", by=["model_alias", "model_version"])
 
 
 def residuals(predictions: DataFrame, positions: DataFrame, legs: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Each logged prediction of a finished flight's position with its observed delay and error."""
     scored = scored_predictions(predictions, positions, legs, as_of)
     return scored.select("call_id", "indice", F.col("predicted_delay").alias("predicted"), "actual",
                          (F.col("actual") - F.col("predicted_delay")).alias("residual"))
@@ -237,6 +243,7 @@ def narrow_training_set(rows: DataFrame) -> DataFrame:
 
 
 def prediction_counts(predictions: DataFrame) -> DataFrame:
+    """Distinct scoring calls and scored rows per model alias and version."""
     return predictions.groupBy("model_alias", "model_version").agg(
         F.count_distinct("call_id").alias("calls"), F.count(F.lit(1)).alias("scored_rows"))
 

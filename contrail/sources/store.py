@@ -22,6 +22,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Scan a written Parquet folder (with ``schema`` when given)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

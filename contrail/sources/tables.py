@@ -12,6 +12,7 @@ from contrail import schemas
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table ``name`` of ``base_dir`` is stored."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
