@@ -169,3 +169,19 @@ def test_compacted_store_reads_back(spark, tmp_path):
     again = FlightStore(spark, str(tmp_path / "base"), str(tmp_path / "store2"))
     assert again.legs().count() == flights.read_table(spark, base, "legs").count()
     assert again.positions().count() == flights.read_table(spark, base, "positions").count()
+
+
+def test_dossier_positions_are_those_of_live_and_finished_legs(spark):
+    from contrail.operators import positions as P
+
+    base = sf_dir("0.01")
+    legs, positions = flights.read_table(spark, base, "legs"), flights.read_table(spark, base, "positions")
+    dossier = P.flight_dossier(flights.read_table(spark, base, "routes"), legs, positions, flights.STORE_AS_OF,
+                               callsign="AFR77")
+    norm = L.normalize_legs(legs, flights.STORE_AS_OF)
+    shown = L.current_legs(norm, flights.STORE_AS_OF).unionByName(L.done_legs(norm)).filter("callsign = 'AFR77'")
+    want = positions.filter("callsign = 'AFR77'").join(shown.select("unique_key", "callsign", "icao24"),
+                                                       ["unique_key", "callsign", "icao24"], "left_semi")
+    got = dossier.filter("indice IS NOT NULL")
+    assert sorted(r[0] for r in got.select("indice").collect()) == sorted(r[0] for r in want.select("indice").collect())
+    assert dossier.filter("unique_key IS NOT NULL").select("timeline").distinct().count() >= 1
