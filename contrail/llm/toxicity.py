@@ -25,6 +25,8 @@ WORD = re.compile(r"[^\W_]+")
 STARTS = (4, 5)
 FOLDS = 3
 EPOCHS = 8
+# Standard errors that a feature's log odds must differ from 0 by.
+LEAST_ERRORS = 2
 THRESHOLD = 0.5
 
 
@@ -53,20 +55,35 @@ class LinearModel:
         return _sigmoid(self.weights[known].sum() + self.earlier @ earlier + self.intercept)
 
 
+def log_odds(rows: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
+    """How much likelier each feature is with the label than without, as a logarithm; 0 where chance may explain it."""
+    counts = np.full((2, features), 0.5)
+    for known, label in zip(rows, labels):
+        counts[int(label), known] += 1
+    totals = np.bincount(labels.astype(int), minlength=2) + 1
+    ratio = np.log(counts[1] / totals[1]) - np.log(counts[0] / totals[0])
+    return np.where(np.abs(ratio) > LEAST_ERRORS * np.sqrt((1 / counts).sum(0)), ratio, 0)
+
+
 def fit_linear(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, features: int) -> LinearModel:
-    """Adagrad over the rows, in a fixed random order. With labels of one kind only, it gives that label."""
+    """Adagrad over the rows in a fixed random order, with features scaled by their log odds.
+
+    With labels of one kind only, the model gives that label.
+    """
     model = LinearModel(np.zeros(features), np.zeros(earlier.shape[1]), 0.0)
     if len(set(labels.tolist())) < 2:
         model.intercept = 50.0 if len(labels) and labels[0] else -50.0
         return model
+    scale = log_odds(rows, labels, features)
+    told = [known[scale[known] != 0] for known in rows]
     seen, seen_earlier, seen_intercept = np.full(features, 1e-2), np.full(earlier.shape[1], 1e-2), 1e-2
     random = np.random.default_rng(7)
     for _ in range(EPOCHS):
         for at in random.permutation(len(rows)):
-            known = rows[at]
+            known = told[at]
             error = model.probability(known, earlier[at]) - labels[at]
-            seen[known] += error**2
-            model.weights[known] -= 0.1 * error / np.sqrt(seen[known])
+            seen[known] += (error * scale[known]) ** 2
+            model.weights[known] -= 0.1 * error * scale[known] ** 2 / np.sqrt(seen[known])
             seen_earlier += (error * earlier[at]) ** 2
             model.earlier -= 0.1 * error * earlier[at] / np.sqrt(seen_earlier)
             seen_intercept += error**2
