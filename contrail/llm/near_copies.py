@@ -23,8 +23,9 @@ SIMILARITY = 75
 BANDS, BAND_ROWS = 32, 3
 # MinHash samples of a sketch, one for each part of the hash range, and bits they are folded into.
 SAMPLE_BITS, SKETCH_BITS = 9, 1024
-# Candidates whose estimated similarity is lower are dropped: four standard errors below the threshold.
-LEAST_ESTIMATE = 0.65
+# Candidates are dropped if their estimated similarity is this many standard errors below the threshold.
+SAFE_ERRORS = 4
+STAR_ROUNDS = 3
 _RANDOM = np.random.default_rng(11)
 _MULTIPLIERS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_KEYS = _RANDOM.integers(1, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,14 +84,23 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _estimate(a: str, b: str) -> Column:
-    """The similarity that two odd sketches imply: the count of differing bits tells how many samples differ.
+def _likely(a: str, b: str) -> Column:
+    """Whether two odd sketches leave it open that the documents are linked.
 
-    Sets too small to fill the samples look more alike than they are, so no linked pair is dropped for its size.
+    They imply a similarity: the count of differing bits tells how many samples differ. A small set leaves parts of the hash range empty, so that fewer samples differ than in a large one. The
+    factor makes up for that, exactly so at the similarity that links documents. The error comes from the shingles
+    that are not among the samples, and from samples that fall on the same bit.
     """
     bits = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"{a}_sketch")[i].bitwiseXOR(F.col(f"{b}_sketch")[i])) for i in range(SKETCH_BITS // 64)])
     differ = F.log(F.greatest(1 - 2 * bits / F.lit(SKETCH_BITS), F.lit(1e-3))) * F.lit(-SKETCH_BITS / 2)
-    return 1 - differ / (F.col(f"{a}_samples") + F.col(f"{b}_samples"))
+    load = (F.col(f"{a}_n_shingles") + F.col(f"{b}_n_shingles")) / F.lit(2 << SAMPLE_BITS)
+    empty, empty_in_both = F.exp(-load), F.exp(-load * F.lit(200 / (100 + SIMILARITY)))
+    factor = 2 * (1 - empty) / ((1 - empty_in_both) * (2 - empty))
+    samples = (F.col(f"{a}_samples") + F.col(f"{b}_samples")) / 2
+    least = SIMILARITY / 100
+    unsampled = least * (1 - least) * (1 / samples - F.lit(1 / (1 << SAMPLE_BITS)) / load)
+    same_bit = 3e-4 * F.pow(samples / F.lit(1 << SAMPLE_BITS), F.lit(2))
+    return 1 - factor * differ / (2 * samples) >= least - SAFE_ERRORS * F.sqrt(unsampled + same_bit)
 
 
 def _sets(df: DataFrame) -> DataFrame:
@@ -114,7 +124,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def confirmed_links(pairs: DataFrame, df: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough. Only the documents in pairs are read again."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(_sets(df.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])), "sets")
     a, b = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
     return pairs.join(a, "a").join(b, "b").mapInArrow(_confirm, "a long, b long")
@@ -142,8 +152,8 @@ def near_copies(df: DataFrame) -> DataFrame:
     """Each document's number of shingles, its component and whether it is the one to keep.
 
     ``df`` needs ``doc_id`` and ``text``; other columns are ignored. Documents with equal sets are one class from
-    the start. A first round links every document to the smallest id of each of its buckets. A second compares
-    what is still apart in a shared bucket, so groups of copies never have all their pairs compared. Null and
+    the start. In a few rounds every document is held against one drawn from each of its buckets, which joins
+    groups of copies without comparing all their pairs. Then what is still apart in a bucket is compared. Null and
     blank texts are linked with nothing. Rows that repeat an id share its component. No rows give no rows.
     """
     ship_package(df.sparkSession)
@@ -151,29 +161,35 @@ def near_copies(df: DataFrame) -> DataFrame:
     classes = signatures.filter(F.col("whole").isNotNull()).groupBy("whole").agg(F.min("doc_id").alias("first"))
     firsts = signatures.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     rows = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).filter("n > 1").select("key", "head")
+    shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     bucketed = stored(rows.join(shared, "key"), "buckets")
-    sketches = firsts.select("doc_id", "sketch", "samples", "bands")
+    kept = ("sketch", "samples", "bands", "n_shingles")
+    sketches = firsts.select("doc_id", *kept)
 
     def side(name: str) -> DataFrame:
-        return sketches.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("sketch", "samples", "bands")])
+        return sketches.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in kept])
+
+    links, labelled = None, bucketed.withColumn("label", F.col("doc_id"))
+    for turn in range(STAR_ROUNDS):
+        drawn = F.min_by(F.struct("doc_id", "label"), F.xxhash64("doc_id", F.lit(turn)))
+        heads = labelled.groupBy("key").agg(drawn.alias("head"))
+        stars = labelled.join(heads, "key").filter(F.col("label") != F.col("head.label"))
+        stars = stars.select(F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct()
+        likely = stars.join(side("a"), "a").join(side("b"), "b").filter(_likely("a", "b"))
+        found = confirmed_links(stored(likely.select("a", "b"), "pairs"), df)
+        links = stored(found if links is None else links.unionByName(found), "links")
+        labelled = bucketed.join(components(links), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
 
-    stars = bucketed.filter("doc_id > head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    likely = stars.join(side("a"), "a").join(side("b"), "b").filter(_estimate("a", "b") >= LEAST_ESTIMATE)
-    links = stored(confirmed_links(stored(likely.select("a", "b"), "pairs"), df), "links")
-    labels = components(links)
-
-    labelled = bucketed.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
     split = sizes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
     apart = stored(labelled.join(split.select("key", "main"), "key").join(sketches, "doc_id"), "apart")
-    columns = ("doc_id", "label", "sketch", "samples", "bands")
+    columns = ("doc_id", "label", *kept)
     outside = apart.filter("label != main").select("key", "band", *[F.col(c).alias(f"a_{c}") for c in columns])
     inside = apart.select("key", "main", *[F.col(c).alias(f"b_{c}") for c in columns])
     # Each pair once: of two outsiders the smaller id asks, and only in the first band that both share.
     asks = (F.col("a_label") != F.col("b_label")) & ((F.col("b_label") == F.col("main")) | (F.col("a_doc_id") < F.col("b_doc_id")))
     first_band = F.array_position(F.zip_with("a_bands", "b_bands", lambda x, y: x == y), F.lit(True)) == F.col("band") + 1
-    met = outside.join(inside, "key").filter(asks & (_estimate("a", "b") >= LEAST_ESTIMATE)).filter(first_band)
+    met = outside.join(inside, "key").filter(asks & (_likely("a", "b"))).filter(first_band)
     pairs = stored(met.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")), "pairs")
     labels = components(links.unionByName(confirmed_links(pairs, df)))
 
