@@ -219,10 +219,15 @@ def new_position_rows(direct: DataFrame, max_indice: int | Column) -> DataFrame:
     return number_rows(rows, order, name="indice", start=start)
 
 
-def close_stale_legs(legs: DataFrame, seen: DataFrame, as_of: datetime | str) -> DataFrame:
-    """Latest legs of seen aircraft, still active and silent for over 90 minutes, with their previous status."""
+def close_stale_legs(legs: DataFrame, seen: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
+    """Latest legs of seen aircraft, still active and silent for over 90 minutes, with their previous status.
+
+    Without ``as_of`` each aircraft is judged at the time it was last seen.
+    """
     lat = latest_leg_of_seen(seen, legs)
-    now = ts_lit(as_of)
+    if as_of is None:
+        lat = lat.join(seen.groupBy("callsign", "icao24").agg(F.max("observed_at").alias("_now")), ["callsign", "icao24"])
+    now = F.col("_now") if as_of is None else ts_lit(as_of)
     closes = F.col("status").isin("departing", "en route") & F.coalesce(
         F.col("last_update") < now - F.expr(CLOSE_AFTER), F.lit(False))
     return lat.filter(closes).select("unique_key", "callsign", "icao24", F.col("status").alias("previous_status"))

@@ -69,17 +69,12 @@ def split_train_test(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     return rows.withColumn("side", F.when(bucket < test_share, F.lit("test")).otherwise(F.lit("train")))
 
 
-def fit_imputer(train: DataFrame):
-    """Mean imputer for the numeric features, fitted on the training rows."""
-    return Imputer(strategy="mean", inputCols=NUMERIC_FEATURES,
-                   outputCols=[f"{c}_filled" for c in NUMERIC_FEATURES]).fit(train)
-
-
 def impute_means(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """Replace missing numeric features with their means over the training rows."""
-    model = fit_imputer(train)
-    out = model.transform(rows)
-    return out.select("indice", *[F.col(f"{c}_filled").alias(c) for c in NUMERIC_FEATURES])
+    """Replace missing numeric features with their means over the training rows; one without any value stays NULL."""
+    means = train.agg(*[F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in NUMERIC_FEATURES]).first()
+    return rows.select("indice", *[
+        F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(means[c]).cast("double")).alias(c)
+        for c in NUMERIC_FEATURES])
 
 
 def fit_category_codes(train: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A ranking window without a partition (``row_number().over(Window.orderBy(...))``
 moves every row into one task. Instead the rows are range-partitioned and
 sorted by the order, each partition numbers its own rows, and a small table of
 per-partition counts (one row per partition) turns those into global numbers.
+The partitioned rows are stored once: range bounds come from a sample, so a
+second pass could cut them elsewhere and the counts would not fit the rows.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in the low 33 bits
 
 
@@ -24,6 +28,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no", start:
         "_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),
         "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
     })
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # At most one row per partition: a bounded table, safe to number in one task and broadcast.
     offsets = counts.select(

@@ -46,12 +46,13 @@ def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replie
     """Apply the polls in ``snapshots`` as one batch: close, triage, scrape, reconcile, enrich, load."""
     polls = snapshots.select("request_id").distinct()
     states = materialize(I.filter_states(feed.parse_snapshot_states(snapshots)))
-    poll_time = snapshots.agg(F.max("observed_at")).first()[0]
+    # Closures come before every page of the batch, so that a page seen in it has the last word.
+    first_poll = snapshots.agg(F.min("observed_at")).first()[0]
     legs_now = materialize(store.legs(seen=states))
     routes_now = store.routes(seen=states)
 
-    closed = I.close_stale_legs(legs_now, states, poll_time)
-    closures = _closure_rows(closed, legs_now, poll_time)
+    closed = I.close_stale_legs(legs_now, states)
+    closures = _closure_rows(closed, legs_now, first_poll)
 
     triaged = I.triage_states(states, routes_now, legs_now)
     scrape = triaged.filter(F.col("triage") == "scrape")
@@ -95,7 +96,8 @@ def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replie
     for extra in per_poll:
         counts = counts.join(extra, "request_id", "left")
     counts = counts.fillna(0).select(*COUNT_COLUMNS)
-    store.commit(batch, polls, route_updates, leg_updates, positions, counts)
+    rejects = checked.filter(F.col("reason").isNotNull()).select(*I.LOADABLE_FIELDS, "observed_at", "pos", "reason")
+    store.commit(batch, polls, route_updates, leg_updates, positions, counts, rejects)
 
 
 def pending_polls(store: FlightStore, snapshots: DataFrame) -> list[tuple[str, object]]:

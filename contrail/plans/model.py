@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.operators import model as M
-from contrail.session import run_dir, spread
+from contrail.session import path_exists, run_dir, spread
 from contrail.sources.store import read_back, write_table
 from contrail.sources.tables import read_table
 
@@ -70,24 +70,21 @@ def write_training_set(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def load_saved_model(spark: SparkSession, model_path: str | None):
     """The pipeline and code table saved under ``model_path`` by a training run, or None if absent."""
-    if not model_path:
+    if not model_path or not path_exists(spark, f"{model_path}/pipeline"):
         return None
-    try:
-        model = PipelineModel.load(f"{model_path}/pipeline")
-        codes = read_back(spark, f"{model_path}/codes")
-    except Exception:  # no model saved at that path (for example a run logged elsewhere)
-        return None
-    return model, codes
+    return PipelineModel.load(f"{model_path}/pipeline"), read_back(spark, f"{model_path}/codes")
 
 
 def _fit(spark: SparkSession, base_dir: str, out: str):
-    """Write the labelled rows, split them, fit codes and the forest; save both. Returns the pieces."""
+    """Write the labelled rows, split them, fit codes and the forest; save both. Returns the pieces, or None without training rows."""
     labelled = M.training_set(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
                               STORE_AS_OF)
     write_table(M.split_train_test(labelled), f"{out}/labelled")
     rows = spread(read_back(spark, f"{out}/labelled"))
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
+    if train.isEmpty():
+        return None
     write_table(M.fit_category_codes(train), f"{out}/model/codes")
     codes = read_back(spark, f"{out}/model/codes")
     model = M.train_delay_model(train, codes)
@@ -98,7 +95,10 @@ def _fit(spark: SparkSession, base_dir: str, out: str):
 def train_delay_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the forest on the training rows, save it with its preprocessing, predict the held-out rows."""
     out = out_dir or run_dir(spark, "train_delay_model")
-    _rows, _train, test, codes, model = _fit(spark, base_dir, out)
+    fitted = _fit(spark, base_dir, out)
+    if fitted is None:
+        return spark.createDataFrame([], "indice bigint, actual double, predicted double")
+    _rows, _train, test, codes, model = fitted
     scored = M.predict(model, test, codes)
     return scored.select("indice", F.col(M.LABEL).alias("actual"), F.col("prediction").alias("predicted"))
 
@@ -106,7 +106,10 @@ def train_delay_model(spark: SparkSession, base_dir: str, out_dir: str | None =
 def feature_importance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Impurity importance of each of the eight features in a freshly trained forest, largest first."""
     out = out_dir or run_dir(spark, "feature_importance")
-    *_rest, model = _fit(spark, base_dir, out)
+    fitted = _fit(spark, base_dir, out)
+    if fitted is None:
+        return spark.createDataFrame([], "feature string, importance double, rank int")
+    *_rest, model = fitted
     return M.feature_importance(model, spark)
 
 
@@ -157,10 +160,20 @@ def _latency_ms(model: PipelineModel, test: DataFrame, codes: DataFrame) -> floa
     return (time.perf_counter() - start) * 1000.0 / n
 
 
+RUN_SUMMARY = ("labelled_rows bigint, test_rows bigint, r2 double, mae double, mse double, max_error double, "
+               "latency_ms double, promoted boolean")
+
+
 def train_and_promote_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train, evaluate on the held-out fifth, log the run and decide promotion against the champion."""
+    """Train, evaluate on the held-out fifth, log the run and decide promotion against the champion.
+
+    Without labelled rows the run is skipped: nothing is logged and no row returned.
+    """
     out = out_dir or run_dir(spark, "train_and_promote_model")
-    rows, _train, test, codes, model = _fit(spark, base_dir, out)
+    fitted = _fit(spark, base_dir, out)
+    if fitted is None:
+        return spark.createDataFrame([], RUN_SUMMARY)
+    rows, _train, test, codes, model = fitted
     write_table(M.narrow_training_set(rows.drop("side")), f"{out}/training_set")
     scored = M.predict(model, test, codes)
     metrics = M.error_metrics(scored, M.LABEL, "prediction").first()
@@ -181,8 +194,7 @@ def train_and_promote_model(spark: SparkSession, base_dir: str, out_dir: str | N
     return spark.createDataFrame(
         [(total, metrics["n"], metrics["r2"], metrics["mae"], metrics["mse"], metrics["max_error"], latency,
           bool(promoted))],
-        "labelled_rows bigint, test_rows bigint, r2 double, mae double, mse double, max_error double, "
-        "latency_ms double, promoted boolean",
+        RUN_SUMMARY,
     )
 
 
@@ -198,13 +210,19 @@ def score_current_flights(spark: SparkSession, base_dir: str, out_dir: str | Non
     if picked is None:
         raise LookupError(f"no production version registered for {MODEL_NAME}")
     version = (picked["version"],)
+    features = M.scoring_features(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
+                                  STORE_AS_OF)
+    nothing = spark.createDataFrame([], "indice bigint, predicted_delay double")
+    if features.isEmpty():
+        return nothing
     saved = load_saved_model(spark, picked["model_path"])
     if saved is None:
-        _rows, _train, _test, codes, model = _fit(spark, base_dir, out)
+        fitted = _fit(spark, base_dir, out)
+        if fitted is None:
+            return nothing
+        *_rows, codes, model = fitted
     else:
         model, codes = saved
-    features = M.scoring_features(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
-                                  STORE_AS_OF)
     scored = M.predict(model, features, codes).select(
         "indice", (F.rint(F.col("prediction") * 100.0) / 100.0).alias("predicted_delay"))
     call_id = uuid.uuid4().hex

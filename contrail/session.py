@@ -52,13 +52,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Written tables, quarantines, model files and streaming checkpoints live
     under it, so they survive the loss of any executor. When the setting is
-    absent (a local run or a test) a fresh local folder is chosen and
-    registered as the checkpoint folder.
+    absent on a local master (a test, a notebook) a fresh local folder is chosen
+    and registered as the checkpoint folder; on a cluster that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="contrail-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
         spark.conf.set("spark.checkpoint.dir", path)
@@ -66,6 +69,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system: a URI's own, or the cluster's default one."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     base = shared_dir(spark).rstrip("/")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
-SNAPSHOT_BODY = f"struct<time:bigint,states:array<array<string>>,{CORRUPT}:string>"
+SNAPSHOT_BODY = f"struct<states:array<array<string>>,{CORRUPT}:string>"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 # Positions of the kept fields inside one state vector, and their types.
@@ -95,7 +95,7 @@ WEATHER_FIELDS = [
 ]
 WEATHER_BODY = (
     "struct<current:struct<temp_c:string,wind_kph:string,gust_kph:string,vis_km:string,cloud:string,"
-    f"precip_mm:string,condition:struct<text:string>>,{CORRUPT}:string>"
+    f"precip_mm:string,condition:string>,{CORRUPT}:string>"
 )
 
 
@@ -113,6 +113,6 @@ def parse_weather(replies: DataFrame) -> DataFrame:
     cols = [F.col("request_id"), F.col("latitude"), F.col("longitude")]
     for name, field in WEATHER_FIELDS:
         cols.append(F.when(F.col("readable"), F.col(f"_j.current.{field}").try_cast("double")).alias(name))
-    cols.append(F.when(F.col("readable"), F.col("_j.current.condition.text")).alias("global_condition"))
+    cols.append(F.when(F.col("readable"), F.get_json_object("_j.current.condition", "$.text")).alias("global_condition"))
     cols += [F.col("readable"), F.col("answered_at")]
     return df.select(*cols)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.session import path_exists
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to ``path`` (a folder that must not be in use)."""
@@ -29,6 +31,10 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+# Exported times keep their microseconds.
+TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def export_records(df: DataFrame, path: str, fmt: str = "json") -> int:
     """Write ``df`` as JSON records (missing values as null, never dropped or 'NaN') or CSV with a header.
 
@@ -37,10 +43,10 @@ def export_records(df: DataFrame, path: str, fmt: str = "json") -> int:
     doubles = [c for c, t in df.dtypes if t in ("double", "float")]
     clean = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast(t)) for c, t in df.dtypes if c in doubles})
     if fmt == "json":
-        clean.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-        return df.sparkSession.read.schema(clean.schema).json(path).count()
+        clean.write.mode("overwrite").options(ignoreNullFields="false", **TIME_FORMATS).json(path)
+        return df.sparkSession.read.schema(clean.schema).options(**TIME_FORMATS).json(path).count()
     if fmt == "csv":
-        clean.write.mode("overwrite").option("header", "true").csv(path)
+        clean.write.mode("overwrite").options(header="true", **TIME_FORMATS).csv(path)
         return df.sparkSession.read.option("header", "true").csv(path).count()
     raise ValueError(f"format must be json or csv, not {fmt!r}")
 
@@ -67,10 +73,8 @@ class FlightStore:
 
     # -- reading -----------------------------------------------------------------
     def _committed(self, kind: str, schema) -> DataFrame | None:
-        import os
-
         path = f"{self.root}/{kind}"
-        if "://" not in path and not os.path.isdir(path):
+        if not path_exists(self.spark, path):
             return None
         manifest = self.manifest()
         if manifest is None:
@@ -79,10 +83,8 @@ class FlightStore:
         return df.join(manifest.select("batch").distinct(), "batch", "left_semi")
 
     def manifest(self) -> DataFrame | None:
-        import os
-
         path = f"{self.root}/manifest"
-        if "://" not in path and not os.path.isdir(path):
+        if not path_exists(self.spark, path):
             return None
         return self.spark.read.parquet(path).withColumn("batch", F.col("batch").cast("bigint"))
 
@@ -148,11 +150,11 @@ class FlightStore:
 
     # -- writing -----------------------------------------------------------------
     def commit(self, batch: int, polls: DataFrame, route_updates: DataFrame, leg_updates: DataFrame,
-               positions: DataFrame, counts: DataFrame) -> None:
-        """Write one batch's change rows, then its manifest rows (the commit point)."""
+               positions: DataFrame, counts: DataFrame, rejects: DataFrame) -> None:
+        """Write one batch's change rows and rejected positions, then its manifest rows (the commit point)."""
         previous = self.max_indice()
         for name, df in (("route_updates", route_updates), ("leg_updates", leg_updates), ("positions", positions),
-                         ("run_counts", counts)):
+                         ("run_counts", counts), ("rejects", rejects)):
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")
         added = self.spark.read.parquet(f"{self.root}/positions/batch={batch}").agg(F.max("indice")).first()[0]
         high = max(previous, added or 0)
@@ -162,6 +164,10 @@ class FlightStore:
     def run_counts(self) -> DataFrame | None:
         return self._committed("run_counts", None)
 
+    def rejects(self) -> DataFrame | None:
+        """Position rows that loads refused, each with its reason."""
+        return self._committed("rejects", None)
+
     def compact(self, out_dir: str) -> dict[str, str]:
         """Write the current routes, legs and positions as a new set of base tables under ``out_dir``.
 

@@ -12,7 +12,6 @@ input is exhausted, ``flush`` finalizes the remaining instants.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from contrail import schemas
 from contrail.functions.timeutil import epoch_seconds
 from contrail.operators import alerts as AL
 from contrail.operators.series import Grid
-from contrail.session import run_dir
+from contrail.session import path_exists, run_dir
 from contrail.sources.tables import landed_source, read_table
 
 ALLOWED_LATENESS_SECONDS = 600
@@ -40,8 +39,7 @@ class AlertStream:
             [AL.LOOKBACK_SECONDS] + [int(r[0]) for r in rules.select("window_seconds").distinct().collect()])
 
     def _exists(self, name: str) -> bool:
-        path = f"{self.root}/{name}"
-        return "://" in path or os.path.isdir(path)
+        return path_exists(self.spark, f"{self.root}/{name}")
 
     def _batches(self, name: str, before: int) -> DataFrame | None:
         if not self._exists(name):
