@@ -137,12 +137,16 @@ def fit_chain(
     picked = whole.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = df.filter(F.col("text").isNotNull()).select("doc_id", "text").dropDuplicates(["doc_id"])
     rows = texts.join(F.broadcast(picked), "doc_id").orderBy("doc_id").collect()
-    words = [word_features(row["text"]) for row in rows]
-    counts = Counter(word for found in words for word in found)
+    # The texts are read twice, so that only one text's words are held beside the counts.
+    counts: Counter[str] = Counter()
+    for row in rows:
+        counts.update(word_features(row["text"]))
     vocabulary = {word: at for at, word in enumerate(sorted(w for w, n in counts.items() if n >= LEAST_TEXTS))}
-    known = [np.array(sorted(vocabulary[word] for word in found if word in vocabulary), np.int64) for found in words]
+    del counts
+    chain = ToxicityChain(categories, vocabulary, [])
+    known = [np.sort(chain.known(row["text"])) for row in rows]
     fold = np.arange(len(rows)) % FOLDS
-    chain, earlier = ToxicityChain(categories, vocabulary, []), np.zeros((len(rows), 0))
+    earlier = np.zeros((len(rows), 0))
     for category in categories:
         wanted = np.array([float(row[category]) for row in rows])
         chain.models.append(fit_linear(known, earlier, wanted, len(vocabulary)))
