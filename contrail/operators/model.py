@@ -44,19 +44,20 @@ TRAINING_COLUMNS = ["indice", "callsign", "icao24", "longitude", "latitude", "ge
                     "global_condition", "departure_difference", "arrival_difference"]
 
 
-def training_set(positions: DataFrame, legs: DataFrame, as_of: datetime | str) -> DataFrame:
+def training_set(positions: DataFrame, legs: DataFrame, as_of: datetime | str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Past positions with their finished leg's departure delay (feature) and arrival delay (label).
 
     Past positions are those not matching a current leg. A finished leg is
     never current and leg keys are unique, so a position joined to a finished
     leg on its key is always a past one: a single join on ``unique_key``
     gives exactly the past positions of finished legs, reading legs once.
+    ``keep`` names further columns of ``positions`` to return.
     """
     done = done_legs(normalize_legs(legs, as_of)).select("unique_key", "departure_difference", "arrival_difference")
     lo, hi = LABEL_RANGE
     rows = positions.join(done, "unique_key", "inner").filter(
         F.col("departure_difference").isNotNull() & F.col("arrival_difference").between(lo, hi))
-    return rows.select(*TRAINING_COLUMNS)
+    return rows.select(*TRAINING_COLUMNS, *keep)
 
 
 def split_train_test(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:

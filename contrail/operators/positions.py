@@ -2,9 +2,8 @@
 
 Positions are the largest table and grow without bound, so every query here
 is a semi or anti join against the set of current legs, which is bounded by
-the aircraft in the air at one time. That set is computed once, counted, and
-broadcast when under a fixed bound; above it the join falls back to a
-shuffle join, where adaptive execution splits skewed position partitions.
+the aircraft in the air at one time. Adaptive execution broadcasts that set when
+its measured size is small; otherwise it splits skewed position partitions.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import checked_broadcast
 from contrail.schemas import POSITION_COLUMNS
 
 LEG_MATCH_KEYS = ["unique_key", "callsign", "icao24"]
@@ -31,13 +29,8 @@ LIGHT_VIEW_COLUMNS = [
 
 
 def current_keys(current: DataFrame) -> DataFrame:
-    """Match keys of the flights in progress, broadcast after a size check.
-
-    Flights in progress are bounded by the aircraft flying at one time, not by
-    the stored history, so the set is small even when positions are huge;
-    broadcasting it keeps the positions from being shuffled at all.
-    """
-    return checked_broadcast(current.select(*LEG_MATCH_KEYS))
+    """Match keys of the flights in progress."""
+    return current.select(*LEG_MATCH_KEYS)
 
 
 def current_positions(positions: DataFrame, current: DataFrame) -> DataFrame:
@@ -99,7 +92,7 @@ def current_routes(
         df = df.filter(F.col("destination_code").ilike(destination))
     if airline is not None:
         df = df.filter(F.col("airline_name").ilike(f"%{airline}%"))
-    df = df.join(checked_broadcast(current.select("callsign").distinct()), on="callsign", how="left_semi")
+    df = df.join(current.select("callsign").distinct(), on="callsign", how="left_semi")
     df = df.select("callsign", "airline_name", "origin_code", "destination_code")
     if limit is not None:
         df = df.orderBy("callsign").limit(limit)
@@ -131,7 +124,7 @@ def distinct_polls(positions: DataFrame) -> DataFrame:
 def cascade_delete(routes: DataFrame, legs: DataFrame, positions: DataFrame,
                    callsigns: DataFrame) -> dict[str, DataFrame]:
     """Rows kept after deleting the given routes and, by cascade, their legs and those legs' positions."""
-    deleted_routes = callsigns.select("callsign").distinct()
+    deleted_routes = routes.join(callsigns.select("callsign").distinct(), "callsign", "left_semi").select("callsign")
     kept_routes = routes.join(deleted_routes, on="callsign", how="left_anti")
     deleted_legs = legs.join(deleted_routes, on="callsign", how="left_semi").select("unique_key")
     kept_legs = legs.join(deleted_legs, on="unique_key", how="left_anti")
@@ -147,21 +140,26 @@ def purge_plan(routes: DataFrame, legs: DataFrame, positions: DataFrame) -> dict
 
 def flight_dossier(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of,
                    callsign: str | None = None, date_from=None, date_to=None) -> DataFrame:
-    """Route, its live and historical legs, and each leg's positions, as one flat ordered table.
+    """Route, its live and historical legs, and each leg's positions, as one flat table.
 
     One row per (leg, position), or one row per leg without positions; a
-    route without legs keeps one row with its route columns only. Rows come
+    route without legs keeps one row with its route columns only. The order is
     newest leg first (last_update descending, NULLs last), then by poll and
     serial. Kept flat rather than nested arrays so that a callsign with a very
     long history is never gathered into a single group. ``date_from`` /
     ``date_to`` bound the flight dates (inclusive) and reach both the leg and
-    the position scans.
+    the position scans. Route columns are added to the legs first, so positions
+    are joined on their leg's key only and a busy callsign stays spread out.
+    With a ``callsign`` the rows come in order, and a callsign that no route has
+    raises LookupError.
     """
     from contrail.operators.legs import normalize_legs, with_timeline
 
     r, lg, p = routes, legs, positions
     if callsign is not None:
         r, lg, p = (df.filter(F.col("callsign") == callsign) for df in (r, lg, p))
+        if r.isEmpty():
+            raise LookupError(f"no route has the callsign {callsign!r}")
     if date_from is not None:
         lg, p = (df.filter(F.col("flight_date") >= F.lit(date_from).cast("date")) for df in (lg, p))
     if date_to is not None:
@@ -169,7 +167,11 @@ def flight_dossier(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_
     legs = with_timeline(normalize_legs(lg, as_of), as_of)
     pos = p.select("unique_key", "callsign", "icao24", "indice", "request_id", "longitude", "latitude",
                    "baro_altitude", "geo_altitude", "velocity", "on_ground", "observed_at")
-    leg_rows = legs.join(pos, ["unique_key", "callsign", "icao24"], "left")
-    out = r.select("callsign", "airline_name", "origin_code", "destination_code").join(leg_rows, "callsign", "left")
-    return out.orderBy("callsign", F.col("last_update").desc_nulls_last(), "unique_key",
-                       F.col("request_id").asc_nulls_last(), "indice")
+    r = r.select("callsign", "airline_name", "origin_code", "destination_code")
+    flown = r.join(legs, "callsign")
+    without_legs = r.join(legs.select("callsign").distinct(), "callsign", "left_anti")
+    out = flown.join(pos, ["unique_key", "callsign", "icao24"], "left").unionByName(without_legs, allowMissingColumns=True)
+    out = out.select(*r.columns, *[c for c in out.columns if c not in r.columns])
+    if callsign is None:
+        return out
+    return out.orderBy(F.col("last_update").desc_nulls_last(), "unique_key", F.col("request_id").asc_nulls_last(), "indice")

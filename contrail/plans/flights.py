@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail import schemas
+from contrail.operators import delays as D
 from contrail.operators import legs as L
 from contrail.operators import positions as P
+from contrail.operators import tracks as T
 from contrail.session import run_dir
+from contrail.sources.dimensions import load_airports
 from contrail.sources.store import export_records, read_back, write_table
 from contrail.sources.tables import read_table
 
@@ -128,24 +131,41 @@ def reset_live_state(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return read_back(spark, f"{out}/legs", schemas.LEGS)
 
 
-def purge_routes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete non-commercial routes with their legs and positions; report counts per table.
-
-    The kept rows of each table are written as a new version; the counts are
-    taken from the input and from the written files.
-    """
-    out = out_dir or run_dir(spark, "purge_routes")
-    tables = {n: read_table(spark, base_dir, n) for n in ("routes", "legs", "positions")}
-    kept = P.purge_plan(tables["routes"], tables["legs"], tables["positions"])
+def _delete(spark: SparkSession, tables: dict[str, DataFrame], kept: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the kept rows of each table as a new version; count rows in the input and in the written files."""
     rows = []
-    for name in ("routes", "legs", "positions"):
+    for name, table in tables.items():
         write_table(kept[name], f"{out}/{name}")
-        before = tables[name].count()
+        before = table.count()
         after = read_back(spark, f"{out}/{name}").count()
         rows.append((name, before, before - after, after))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
+def purge_routes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete non-commercial routes with their legs and positions; report counts per table."""
+    tables = {n: read_table(spark, base_dir, n) for n in ("routes", "legs", "positions")}
+    return _delete(spark, tables, P.purge_plan(**tables), out_dir or run_dir(spark, "purge_routes"))
+
+
+def cascade_delete(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete the routes whose deletion was asked for, with their legs and positions; report counts per table."""
+    tables = {n: read_table(spark, base_dir, n) for n in ("routes", "legs", "positions")}
+    kept = P.cascade_delete(**tables, callsigns=read_table(spark, base_dir, "route_deletions"))
+    return _delete(spark, tables, kept, out_dir or run_dir(spark, "cascade_delete"))
+
+
+def leg_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each flight leg was seen, how far it flew and where contact was lost."""
+    return T.leg_tracks(read_table(spark, base_dir, "positions"))
+
+
+def delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival delays by airline, origin, destination, destination country, and for all flights."""
+    return D.delay_report(L.done_legs(_normalized(spark, base_dir)), read_table(spark, base_dir, "routes"),
+                          load_airports(read_table(spark, base_dir, "airports")))
+
+
 def export_leg_timeline(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the full leg timeline (current and finished legs) as JSON records and CSV.
 

@@ -200,3 +200,70 @@ counts AS (
          (SELECT count(*) FROM positions WHERE unique_key IN (SELECT unique_key FROM del_legs))
 )
 SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after FROM counts"""
+
+CASCADE_DELETE_SQL = """
+WITH del_routes AS (SELECT callsign FROM routes WHERE callsign IN (SELECT callsign FROM route_deletions)),
+del_legs AS (SELECT unique_key FROM legs WHERE callsign IN (SELECT callsign FROM del_routes)),
+counts AS (
+  SELECT 'routes' AS table_name, (SELECT count(*) FROM routes) AS rows_before,
+         (SELECT count(*) FROM del_routes) AS rows_deleted
+  UNION ALL
+  SELECT 'legs', (SELECT count(*) FROM legs), (SELECT count(*) FROM del_legs)
+  UNION ALL
+  SELECT 'positions', (SELECT count(*) FROM positions),
+         (SELECT count(*) FROM positions WHERE unique_key IN (SELECT unique_key FROM del_legs))
+)
+SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after FROM counts"""
+
+DELAY_REPORT_SQL = f"""WITH {REPAIRED_LEGS_CTE},
+codes AS (SELECT airport_code, arg_min(struct_pack(c := country_code), line_no).c AS country_code FROM airports GROUP BY 1),
+flights AS (
+  SELECT d.arrival_difference AS delay, r.airline_name, r.origin_code, r.destination_code, c.country_code
+  FROM done d LEFT JOIN routes r ON r.callsign = d.callsign LEFT JOIN codes c ON c.airport_code = r.destination_code
+  WHERE d.arrival_difference BETWEEN -60 AND 300
+),
+entries AS (
+  SELECT 'airline' AS scope, airline_name AS value, delay FROM flights
+  UNION ALL SELECT 'origin', origin_code, delay FROM flights
+  UNION ALL SELECT 'destination', destination_code, delay FROM flights
+  UNION ALL SELECT 'country', country_code, delay FROM flights
+  UNION ALL SELECT 'network', 'all', delay FROM flights
+)
+SELECT scope, value, count(*) AS flights, avg(delay) AS mean_delay, quantile_cont(delay, 0.5) AS median_delay,
+  quantile_cont(delay, 0.9) AS p90_delay
+FROM entries WHERE value <> '' GROUP BY scope, value"""
+
+LEG_TRACKS_SQL = """
+WITH clean AS (
+  SELECT * REPLACE (
+    CASE WHEN NOT isnan(longitude) THEN longitude END AS longitude,
+    CASE WHEN NOT isnan(latitude) THEN latitude END AS latitude,
+    CASE WHEN NOT isnan(geo_altitude) THEN geo_altitude END AS geo_altitude)
+  FROM positions
+),
+sightings AS (
+  SELECT min(indice) AS indice, * EXCLUDE (indice) FROM clean GROUP BY ALL
+),
+numbered AS (
+  SELECT unique_key, observed_at, geo_altitude, longitude AS x, latitude AS y,
+    row_number() OVER (PARTITION BY unique_key ORDER BY observed_at, indice) AS nth
+  FROM sightings
+),
+placed AS (
+  SELECT unique_key, nth, x, y, lag(x) OVER w AS x0, lag(y) OVER w AS y0
+  FROM numbered WHERE x IS NOT NULL AND y IS NOT NULL WINDOW w AS (PARTITION BY unique_key ORDER BY nth)
+),
+flown AS (
+  SELECT unique_key, sum(CASE WHEN x0 IS NOT NULL THEN 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(y - y0) / 2), 2)
+      + cos(radians(y)) * cos(radians(y0)) * pow(sin(radians(x - x0) / 2), 2)))) END) AS km,
+    arg_max(x, nth) AS x, arg_max(y, nth) AS y
+  FROM placed GROUP BY 1
+),
+gaps AS (
+  SELECT *, (epoch_us(observed_at) - epoch_us(lag(observed_at) OVER (PARTITION BY unique_key ORDER BY nth))) / 60e6 AS gap
+  FROM numbered
+)
+SELECT g.unique_key, count(*) AS sightings, min(observed_at) AS first_seen, max(observed_at) AS last_seen,
+  coalesce(max(gap), 0) AS longest_gap_minutes, coalesce(any_value(km), 0) AS distance_km,
+  any_value(f.x) AS last_longitude, any_value(f.y) AS last_latitude, max(geo_altitude) AS max_altitude
+FROM gaps g LEFT JOIN flown f ON f.unique_key = g.unique_key GROUP BY g.unique_key"""

@@ -22,7 +22,7 @@ PARSED_STATES_CTE = f"""
 attempts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id, attempt
-      ORDER BY landed_at NULLS FIRST, observed_at NULLS FIRST, body NULLS FIRST) AS arn
+      ORDER BY landed_at NULLS FIRST, observed_at NULLS FIRST, outcome NULLS FIRST, body NULLS FIRST) AS arn
     FROM snapshots
   ) WHERE arn = 1
 ),
@@ -106,7 +106,7 @@ SOURCE_ERROR_COUNTS_SQL = """
 WITH attempts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id, attempt
-      ORDER BY landed_at NULLS FIRST, observed_at NULLS FIRST, body NULLS FIRST) AS arn
+      ORDER BY landed_at NULLS FIRST, observed_at NULLS FIRST, outcome NULLS FIRST, body NULLS FIRST) AS arn
     FROM snapshots
   ) WHERE arn = 1
 ),

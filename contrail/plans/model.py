@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from contrail.sources.tables import read_table
 STORE_AS_OF = "2026-03-30 12:00:00"
 MODEL_NAME = "arrival_delay_forest"
 LATENCY_SAMPLE_ROWS = 100
+# Flight dates that a backtest predicts, each from the dates before it.
+BACKTEST_FIRST, BACKTEST_DAYS = date(2026, 3, 24), 7
 
 
 def _training_set(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def _fit(spark: SparkSession, base_dir: str, out: str):
     labelled = M.training_set(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
                               STORE_AS_OF)
     write_table(M.split_train_test(labelled), f"{out}/labelled")
-    rows = spread(read_back(spark, f"{out}/labelled"))
+    rows = spread(read_back(spark, f"{out}/labelled"), "indice")
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
     if train.isEmpty():
@@ -232,3 +234,33 @@ def score_current_flights(spark: SparkSession, base_dir: str, out_dir: str | Non
         F.current_timestamp().cast("timestamp_ntz").alias("called_at"))
     write_table(log, f"{out}/predictions")
     return read_back(spark, f"{out}/predictions").select("indice", "predicted_delay")
+
+
+def backtest_delay_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each day of a week, errors of a forest trained on earlier flight dates, beside those of the plain mean.
+
+    All positions of a leg share its flight date, so no leg is on both sides. Days without test or training rows are
+    left out.
+    """
+    out = out_dir or run_dir(spark, "backtest_delay_model")
+    legs = read_table(spark, base_dir, "legs")
+    dates = legs.select("unique_key", F.col("flight_date").alias("leg_date"))
+    positions = read_table(spark, base_dir, "positions").join(dates, "unique_key")
+    write_table(M.training_set(positions, legs, STORE_AS_OF, keep=("leg_date",)), f"{out}/labelled")
+    rows = spread(read_back(spark, f"{out}/labelled"), "indice")
+    found = []
+    for day in (BACKTEST_FIRST + timedelta(days=n) for n in range(BACKTEST_DAYS)):
+        train, test = rows.filter(F.col("leg_date") < F.lit(day)), rows.filter(F.col("leg_date") == F.lit(day))
+        train_rows, mean = train.agg(F.count("*"), F.avg(M.LABEL)).first()
+        if not train_rows or test.isEmpty():
+            continue
+        write_table(M.fit_category_codes(train), f"{out}/{day}/codes")
+        codes = read_back(spark, f"{out}/{day}/codes")
+        scored = M.predict(M.train_delay_model(train, codes), test, codes)
+        error = F.abs(F.col(M.LABEL) - F.col("prediction"))
+        found.append(scored.agg(
+            F.count("*").alias("test_rows"), F.avg(error).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.max(error).alias("max_error"), F.avg(F.abs(F.col(M.LABEL) - mean)).alias("baseline_mae"),
+        ).select(F.lit(day).alias("test_date"), F.lit(train_rows).cast("long").alias("train_rows"), "*").first())
+    columns = "test_date date, train_rows long, test_rows long, mae double, rmse double, max_error double, baseline_mae double"
+    return spark.createDataFrame(found, columns)

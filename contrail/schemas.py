@@ -20,6 +20,8 @@ ROUTES = _schema(
     ("callsign", S), ("airline_name", S), ("origin_code", S), ("destination_code", S), ("commercial_flight", B)
 )
 
+ROUTE_DELETIONS = _schema(("request_no", L), ("callsign", S))
+
 LEGS = _schema(
     ("unique_key", S), ("callsign", S), ("icao24", S), ("flight_date", DATE), ("departure_scheduled", S),
     ("departure_actual", S), ("arrival_scheduled", S), ("arrival_actual", S), ("status", S), ("last_update", TS),
@@ -73,6 +75,7 @@ COUNTRIES_RAW = _schema(
 
 TABLES: dict[str, T.StructType] = {
     "routes": ROUTES,
+    "route_deletions": ROUTE_DELETIONS,
     "legs": LEGS,
     "positions": POSITIONS,
     "snapshots": SNAPSHOTS,

@@ -125,11 +125,10 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def spread(df):
-    """``df`` over at least as many partitions as there are task slots.
+def spread(df, key: str):
+    """``df`` dealt by ``key`` to as many partitions as ``spark.sql.shuffle.partitions`` says.
 
-    For CPU-heavy steps (page parsing, forest training) on inputs read from a
-    few files; inputs that are already split finer are left untouched.
+    For CPU-heavy steps (page parsing, forest training). The number depends on that setting alone, so the same
+    setting gives the same partitions on any cluster.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

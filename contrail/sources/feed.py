@@ -36,9 +36,13 @@ QUOTA_CODE = "429"
 
 
 def unique_attempts(snapshots: DataFrame) -> DataFrame:
-    """One row per (request_id, attempt): a file landed twice counts once, the first landed copy wins."""
-    cols = [c for c in snapshots.columns if c not in ("request_id", "attempt")]
-    first = F.min_by(F.struct(*cols), F.struct("landed_at", "observed_at", "body")).alias("r")
+    """One row per (request_id, attempt): a file landed twice counts once, the first landed copy wins.
+
+    Of copies landed and observed at the same time, the least outcome and then the least body counts. ``body`` may
+    be left out where it is not needed.
+    """
+    order = [c for c in ("landed_at", "observed_at", "outcome", "body") if c in snapshots.columns]
+    first = F.min(F.struct(*order)).alias("r")
     return snapshots.groupBy("request_id", "attempt").agg(first).select("request_id", "attempt", "r.*")
 
 
@@ -77,7 +81,7 @@ def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def source_error_counts(snapshots: DataFrame) -> DataFrame:
     """Failed fetch attempts per outcome code, the usual codes always present; quota flag on 429."""
-    failed = unique_attempts(snapshots).filter(F.col("outcome") != SUCCESS)
+    failed = unique_attempts(snapshots.drop("body")).filter(F.col("outcome") != SUCCESS)
     counts = failed.groupBy(F.col("outcome").alias("status_code")).agg(F.count(F.lit(1)).alias("errors"))
     seeds = failed.sparkSession.createDataFrame([(c, 0) for c in SEEDED_ERROR_CODES], "status_code string, errors bigint")
     merged = counts.unionByName(seeds).groupBy("status_code").agg(F.sum("errors").alias("errors"))

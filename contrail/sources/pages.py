@@ -36,7 +36,6 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_page_fields(pages: DataFrame) -> DataFrame:
     """Raw airline, airport, status and four clock texts of each page; NULL where missing."""
     ship_package(pages.sparkSession)
-    # Parsing costs far more per byte than moving a page, so a small input read as a few
-    # large partitions is spread over all task slots first.
-    src = spread(pages.select("page_id", "callsign", "icao24", "observed_at", "html"))
+    # Parsing costs far more per byte than moving a page, so pages are dealt out evenly first.
+    src = spread(pages.select("page_id", "callsign", "icao24", "observed_at", "html"), "page_id")
     return src.mapInPandas(_extract_batches, PAGE_FIELDS_SCHEMA).withColumn("page_ok", F.coalesce("page_ok", F.lit(False)))

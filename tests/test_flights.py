@@ -109,7 +109,7 @@ def test_positions_split_is_a_partition(spark):
     "latest_leg", "rebuild_timestamps", "audit_day_shifts", "normalize_legs", "done_legs", "current_legs",
     "leg_timeline", "current_positions", "history_positions", "current_position_view", "current_weather_view",
     "current_light_view", "current_routes", "callsign_difference", "distinct_polls", "reset_live_state",
-    "purge_routes", "export_leg_timeline",
+    "purge_routes", "export_leg_timeline", "cascade_delete", "leg_tracks", "delay_report",
 ])
 @pytest.mark.parametrize("base", ["sf", "odd"])
 def test_matches_reference_sql(spark, name, base):
@@ -185,3 +185,24 @@ def test_dossier_positions_are_those_of_live_and_finished_legs(spark):
     got = dossier.filter("indice IS NOT NULL")
     assert sorted(r[0] for r in got.select("indice").collect()) == sorted(r[0] for r in want.select("indice").collect())
     assert dossier.filter("unique_key IS NOT NULL").select("timeline").distinct().count() >= 1
+
+
+def test_dossier_of_an_unknown_callsign_raises(spark):
+    from contrail.operators import positions as P
+
+    tables = [flights.read_table(spark, sf_dir("0.001"), name) for name in ("routes", "legs", "positions")]
+    with pytest.raises(LookupError):
+        P.flight_dossier(*tables, flights.STORE_AS_OF, callsign="NOBODY1")
+
+
+def test_track_distance_skips_sightings_without_a_place(spark):
+    rows = [("a", 1, "2026-03-01 10:00:00", 0.0, 0.0), ("a", 2, "2026-03-01 10:02:00", None, 5.0),
+            ("a", 3, "2026-03-01 10:05:00", 90.0, 0.0), ("a", 4, "2026-03-01 10:05:00", 90.0, 0.0),
+            ("b", 5, "2026-03-01 10:00:00", None, None)]
+    positions = spark.createDataFrame(rows, "unique_key string, indice long, at string, longitude double, latitude double")
+    positions = positions.selectExpr("unique_key", "indice", "CAST(at AS timestamp_ntz) AS observed_at", "longitude", "latitude",
+                                     "CAST(NULL AS double) AS geo_altitude")
+    a, b = flights.T.leg_tracks(positions).orderBy("unique_key").collect()
+    assert (a["sightings"], a["longest_gap_minutes"], a["last_longitude"]) == (3, 3.0, 90.0)
+    assert a["distance_km"] == pytest.approx(6371 * 3.141592653589793 / 2)
+    assert (b["sightings"], b["distance_km"], b["last_longitude"]) == (1, 0.0, None)

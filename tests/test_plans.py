@@ -62,16 +62,18 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_checked_broadcast_falls_back_above_its_bound(spark):
-    from contrail.operators.joins import checked_broadcast
+def test_current_positions_are_planned_without_running_a_job(spark):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "")
+    flights.current_positions(spark, sf_dir("0.01"))
+    assert not tracker.getJobIdsForGroup("planning")
+    spark.sparkContext.setJobGroup("", "")
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(0, 5000).withColumnRenamed("id", "k")
-        small = spark.range(0, 10).withColumnRenamed("id", "k")
-        under = _plan(big.join(checked_broadcast(small, max_rows=100), "k", "left_semi"))
-        over = _plan(big.join(checked_broadcast(small, max_rows=5), "k", "left_semi"))
-        assert "BroadcastHashJoin" in under
-        assert "BroadcastHashJoin" not in over and "SortMergeJoin" in over
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+def test_error_counts_do_not_read_bodies(spark):
+    assert "body" not in _plan(ingest.source_error_counts(spark, sf_dir("0.01")))
+
+
+def test_dossier_joins_positions_on_the_leg_only(spark):
+    joins = [line for line in _plan(flights.flight_dossier(spark, sf_dir("0.01"))).splitlines() if "Join" in line]
+    assert joins and all("unique_key" in line for line in joins if "icao24" in line)
