@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,9 +20,10 @@ NEIGHBOURS = 20
 QUERY_STEP = 20
 # Centroids are fitted on about this many vectors; all vectors are indexed.
 SAMPLE_ROWS = 20_000
-# Vectors of a list on average, and the share of lists (at least the number) that a query probes.
+# Vectors of a list on average, and the share of lists (at least the number) that a query probes. Directions of
+# near-isotropic vectors hardly cluster, so their neighbours are spread over most lists, however many there are.
 LIST_ROWS = 1000
-PROBED_SHARE = 0.3
+PROBED_SHARE = 0.75
 PROBED_LISTS = 8
 # A list's rows, and its queries, are searched in blocks of about these sizes.
 BLOCK_ROWS = 2048
@@ -61,7 +63,7 @@ def _assign(batches: Iterator[pd.DataFrame], centroids: np.ndarray, longest: flo
         vectors = raised(vectors, longest) if probes == 1 else np.hstack([vectors, np.zeros((len(vectors), 1))])
         order = np.argsort((centroids**2).sum(1) - 2 * vectors @ centroids.T, axis=1, kind="stable")[:, :probes]
         out = batch.loc[batch.index.repeat(order.shape[1])].reset_index(drop=True)
-        yield out.assign(list=order.ravel().astype(np.int32))
+        yield out.assign(list=order.ravel().astype(np.int32), turn=np.tile(np.arange(order.shape[1], dtype=np.int32), len(order)))
 
 
 def scan(query: np.ndarray, columns: np.ndarray, k: int, bound: float) -> np.ndarray:
@@ -75,7 +77,8 @@ def scan(query: np.ndarray, columns: np.ndarray, k: int, bound: float) -> np.nda
     for first in range(0, dimensions, COLUMNS):
         block = columns[first : first + COLUMNS]
         block = block if len(alive) == columns.shape[1] else block[:, alive]
-        partial_sums = partial_sums + ((block - query[first : first + COLUMNS, None]) ** 2).sum(0)
+        apart = block - query[first : first + COLUMNS, None]
+        partial_sums = partial_sums + np.einsum("ij,ij->j", apart, apart)
         seen = min(first + COLUMNS, dimensions)
         if seen < dimensions:
             stays = partial_sums * dimensions / seen <= bound * (1 + CONFIDENCE / np.sqrt(seen)) ** 2
@@ -84,26 +87,29 @@ def scan(query: np.ndarray, columns: np.ndarray, k: int, bound: float) -> np.nda
 
 
 def _search(key: tuple, queries: pd.DataFrame, rows: pd.DataFrame, k: int, longest: float) -> pd.DataFrame:
-    parts = []
+    owners, found, products = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     if len(queries) and len(rows):
         rows = rows.sort_values("vec_id", ignore_index=True)
         ids, vectors = rows["vec_id"].to_numpy(np.int64), np.stack(rows["embedding"]).astype(np.float64)
         turn = rotation(vectors.shape[1] + 1)
         turned = raised(vectors, longest) @ turn
         columns = np.ascontiguousarray(turned.T)
-        for own, vector in zip(queries["query_id"], queries["query"]):
+        for own, vector, known in zip(queries["query_id"], queries["query"], queries["known"]):
             vector = np.asarray(vector, np.float64)
             query = np.append(vector, 0.0) @ turn
-            # The k-th distance among the first rows bounds the scan of all.
-            start = ((turned[: 8 * k] - query) ** 2).sum(1)[ids[: 8 * k] != own]
-            bound = np.partition(start, k - 1)[k - 1] if len(start) >= k else np.inf
+            # The k-th distance in nearer lists, or else among the first rows, bounds the scan of all.
+            bound = longest**2 + vector @ vector - 2 * known
+            if bound == np.inf:
+                start = ((turned[: 8 * k] - query) ** 2).sum(1)[ids[: 8 * k] != own]
+                bound = np.partition(start, k - 1)[k - 1] if len(start) >= k else np.inf
             near = scan(query, columns, k, bound)
             near = near[ids[near] != own]
             scores = (vectors[near] * vector).sum(1)
             top = np.lexsort((ids[near], -scores))[:k]
-            parts.append(pd.DataFrame({"query_id": own, "vec_id": ids[near][top], "score": scores[top]}))
-    empty = pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
-    return pd.concat(parts, ignore_index=True) if parts else empty
+            owners.append(np.full(len(top), own, np.int64))
+            found.append(ids[near][top])
+            products.append(scores[top])
+    return pd.DataFrame({"query_id": np.concatenate(owners), "vec_id": np.concatenate(found), "score": np.concatenate(products)})
 
 
 def nearest_products(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -111,7 +117,8 @@ def nearest_products(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS) -
 
     ``queries`` has query_id and embedding, ``rows`` has vec_id and embedding, all finite and of one dimension.
     Centroids come from a bounded sample, and every row is in a list. Large lists are searched in blocks of rows and
-    of queries, so equal vectors never meet in one task. No queries or no rows give no rows.
+    of queries, so equal vectors never meet in one task. A query's nearest lists are searched first; from the others
+    come only rows that reach the k-th score found there. No queries or no rows give no rows.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -123,26 +130,38 @@ def nearest_products(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS) -
     if not sample:
         return queries.limit(0).selectExpr("query_id", "0 AS rank", "query_id AS vec_id", "0D AS score")
     centroids = fit_centroids(raised(np.array(sample, np.float64), longest), lists)
-    probes = min(len(centroids), max(PROBED_LISTS, round(PROBED_SHARE * len(centroids)), 2))
+    probes = min(len(centroids), max(PROBED_LISTS, math.ceil(PROBED_SHARE * len(centroids))))
     listed = stored(
-        rows.mapInPandas(partial(_assign, centroids=centroids, longest=longest, probes=1), "vec_id long, embedding array<float>, list int"),
+        rows.mapInPandas(partial(_assign, centroids=centroids, longest=longest, probes=1), "vec_id long, embedding array<float>, list int, turn int"),
         "lists",
-    )
+    ).drop("turn")
     probing = stored(
-        queries.mapInPandas(partial(_assign, centroids=centroids, longest=longest, probes=probes), "query_id long, embedding array<float>, list int"),
+        queries.mapInPandas(partial(_assign, centroids=centroids, longest=longest, probes=probes), "query_id long, embedding array<float>, list int, turn int"),
         "probes",
     ).withColumnRenamed("embedding", "query")
     blocks = lambda df, size, name: df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-    sizes = F.broadcast(blocks(listed, BLOCK_ROWS, "row_blocks").join(blocks(probing, BLOCK_QUERIES, "query_blocks"), "list"))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-    left = probing.join(sizes, "list").select("list", "query_id", "query", own("query_id", "query_blocks").alias("q"), each("row_blocks").alias("r"))
-    right = listed.join(sizes, "list").select("list", "vec_id", "embedding", own("vec_id", "row_blocks").alias("r"), each("query_blocks").alias("q"))
-    found = left.groupBy("list", "q", "r").cogroup(right.groupBy("list", "q", "r")).applyInPandas(
-        partial(_search, k=k, longest=longest), "query_id long, vec_id long, score double"
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def search(asked: DataFrame) -> DataFrame:
+        sizes = F.broadcast(blocks(listed, BLOCK_ROWS, "row_blocks").join(blocks(asked, BLOCK_QUERIES, "query_blocks"), "list"))
+        left = asked.join(sizes, "list").select("list", "query_id", "query", "known", own("query_id", "query_blocks").alias("q"), each("row_blocks").alias("r"))
+        right = listed.join(sizes, "list").select("list", "vec_id", "embedding", own("vec_id", "row_blocks").alias("r"), each("query_blocks").alias("q"))
+        pairs = left.groupBy("list", "q", "r").cogroup(right.groupBy("list", "q", "r"))
+        return pairs.applyInPandas(partial(_search, k=k, longest=longest), "query_id long, vec_id long, score double")
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    unknown = F.lit(float("-inf"))
+    found = search(probing.filter(F.col("turn") < PROBED_LISTS).withColumn("known", unknown))
+    if probes > PROBED_LISTS:
+        near = stored(best(found), "nearest")
+        bounds = near.filter(F.col("rank") == k).select("query_id", F.col("score").alias("known"))
+        others = probing.filter(F.col("turn") >= PROBED_LISTS).join(bounds, "query_id", "left").withColumn("known", F.coalesce("known", unknown))
+        found = near.drop("rank").unionByName(search(others))
+    return best(found)
 
 
 def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

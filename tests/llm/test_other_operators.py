@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from contrail.llm import adaptive_scan, kd_search, main_text, toxicity
 
@@ -47,6 +48,19 @@ def test_adaptive_scan_finds_most_neighbours(spark):
     assert adaptive_scan.nearest_products(queries, df.limit(0)).count() == 0
 
 
+def test_adaptive_scan_finds_most_neighbours_among_many_lists(spark):
+    """Unit vectors of nearly even directions, which lists separate least."""
+    rows = np.random.default_rng(6).normal(size=(50_000, 64)) * np.linspace(1.2, 0.8, 64)
+    rows = (rows / np.linalg.norm(rows, axis=1)[:, None]).astype(np.float32)
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(50_000), "embedding": list(rows)}), "vec_id long, embedding array<float>")
+    queries = df.filter("vec_id % 250 = 0").withColumnRenamed("vec_id", "query_id")
+    found = {(row["query_id"], row["vec_id"]) for row in adaptive_scan.nearest_products(queries, df).collect()}
+    scores = rows[::250] @ rows.T
+    scores[np.arange(200), np.arange(0, 50_000, 250)] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    assert sum((250 * at, int(vec_id)) in found for at, own in enumerate(nearest) for vec_id in own) >= 0.9 * 4000
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [1.0]), (None, [1.0]), (2, None), (3, [None]), (4, [float("nan")]), (5, [float("inf")]), (6, [])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
