@@ -21,6 +21,8 @@ FURNITURE = frozenset(
     " promoted recommended related replies share sharing sidebar skip social sponsor sponsored subscribe toolbar widget"
     " alert complementary contentinfo search".split()
 )
+# Names that begin with these words hold other texts than the article, however long.
+OTHER_TEXTS = frozenset("comment comments consent cookie cookies disqus newsletter recommended related replies".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stand in a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -28,15 +30,18 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table article section div main body".split())
 SIBLING_SHARE = 0.2
+# The least share of a page's text in an article element that makes it the page's article.
+ARTICLE_SHARE = 0.25
 
 
 class Node:
     """An element: its parent, and in page order its texts and child elements."""
 
-    __slots__ = ("tag", "parent", "skipped", "parts", "score", "text_chars", "link_chars")
+    __slots__ = ("tag", "parent", "skipped", "may_wrap", "parts", "score", "text_chars", "link_chars")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.may_wrap = False
         self.parts: list[str | Node] = []
         self.score, self.text_chars, self.link_chars = 0.0, 0, 0
 
@@ -46,6 +51,11 @@ def _is_furniture(attrs: list[tuple[str, str | None]]) -> bool:
     return bool(named) and not FURNITURE.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
 
 
+def _holds_other_texts(attrs: list[tuple[str, str | None]]) -> bool:
+    names = " ".join(value for name, value in attrs if value and name in ("class", "id")).lower().split()
+    return any(re.split(r"[^a-z]+", name)[0] in OTHER_TEXTS for name in names)
+
+
 class TreeBuilder(HTMLParser):
     """A tolerant tree: unclosed elements end with their parent, stray end tags are ignored."""
 
@@ -57,7 +67,9 @@ class TreeBuilder(HTMLParser):
         if tag not in INLINE:
             self._close_open(tag)
         hidden = tag not in ("html", "body", "article", "main") and (tag in SKIPPED or _is_furniture(attrs))
-        node = Node(tag, self.at, hidden or any(name == "hidden" for name, _ in attrs))
+        unseen = any(name == "hidden" for name, _ in attrs)
+        node = Node(tag, self.at, hidden or unseen)
+        node.may_wrap = hidden and not unseen and (tag == "form" or tag not in SKIPPED) and not _holds_other_texts(attrs)
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -84,6 +96,42 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def open_wrappers(root: Node) -> None:
+    """Stops skipping the elements around the article, or around most of the page's text if no article is marked.
+
+    A class such as ``has-sidebar`` or a form may enclose the whole page; what is furniture inside stays skipped.
+    """
+    order: list[Node] = []
+    todo = [(root, False)]
+    # Characters outside links, below each element.
+    chars: dict[int, int] = {}
+    while todo:
+        node, in_link = todo.pop()
+        order.append(node)
+        in_link = in_link or node.tag == "a"
+        chars[id(node)] = 0 if in_link else sum(len(" ".join(part.split())) for part in node.parts if isinstance(part, str))
+        todo += [(part, in_link) for part in node.parts if isinstance(part, Node) and (part.may_wrap or not part.skipped)]
+    if not any(node.may_wrap for node in order):
+        return
+    for node in reversed(order):
+        if node.parent:
+            chars[id(node.parent)] += chars[id(node)]
+    marked = [node for node in order if node.tag in ("article", "main")]
+    core = max(marked, key=lambda node: chars[id(node)], default=root)
+    if chars[id(core)] < ARTICLE_SHARE * chars[id(root)]:
+        core = root
+    around = core.parent
+    while around:
+        around.skipped = around.skipped and not around.may_wrap
+        around = around.parent
+    inside = {id(core)}
+    for node in order:
+        if node.parent and id(node.parent) in inside:
+            inside.add(id(node))
+            if node.may_wrap and 2 * chars[id(node)] > chars[id(core)]:
+                node.skipped = False
+
+
 def blocks(top: Node) -> list[tuple[Node, str, int]]:
     """The text blocks below ``top`` in page order: the element each stands in, its text, and its characters in links."""
     found: list[tuple[Node, str, int]] = []
@@ -131,6 +179,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    open_wrappers(builder.root)
     page = blocks(builder.root)
     scored: dict[int, Node] = {}
     for owner, text, linked in page:

@@ -78,6 +78,18 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_inside_wrappers_named_for_furniture():
+    story = "<h1>Title</h1>" + "<p>A sentence of the story, with a comma.</p>" * 4
+    wanted = "\n".join(["Title"] + ["A sentence of the story, with a comma."] * 4)
+    aside = "<div class=sidebar><p>Other news, in short.</p></div><div class=comments><p>" + "Nice, very nice. " * 40 + "</p></div>"
+    for wrapper in ("div class='content has-sidebar'", "form id=page", "div class=nav-open"):
+        end = wrapper.split()[0]
+        for inner in (f"<article>{story}</article>{aside}", f"<div>{story}</div>{aside}", f"<div class=with-widget>{story}</div>{aside}"):
+            assert main_text.main_text(f"<body><{wrapper}>{inner}</{end}><footer>End</footer>") == wanted
+    assert main_text.main_text(f"<article><div class='text no-sidebar'>{story}</div>{aside}</article>") == wanted
+    assert main_text.main_text("<div class=cookie-notice><p>We use cookies.</p></div>") == ""
+
+
 def test_main_text_of_rows(spark):
     df = spark.createDataFrame([(1, "u", "<p>é x</p>", 1), (2, None, None, 1)], "page_id long, url string, html string, text int")
     assert sorted(map(tuple, main_text.extract_main_text(df).collect())) == [(1, "u", "é x", 3), (2, None, "", 0)]
