@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,17 +13,33 @@ from contrail.sources.tables import table_path
 
 SHARDS = 40
 VIRTUAL_NODES = 256
+# The ring has 2 to this power places.
+RING_BITS = 60
+_CELLS = "array<struct<_cell:bigint,_before:int,_places:array<bigint>>>"
 _ROUTES = "array<struct<_arc:int,_first:bigint,_last:bigint,_shard:int,_slot:bigint>>"
 
 
-def ring_nodes(shards: int, virtual_nodes: int) -> list[int]:
-    """The shard of each virtual node, clockwise. A shard's nodes do not depend on how many other shards there are."""
-    places = [
-        (hashlib.md5(f"{shard}/{node}".encode()).hexdigest(), shard)
+def ring_places(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
+    """Place and shard of each virtual node, clockwise. A shard's places do not depend on how many other shards there are."""
+    return sorted(
+        (int(hashlib.md5(f"{shard}/{node}".encode()).hexdigest(), 16) >> (128 - RING_BITS), shard)
         for shard in range(shards)
         for node in range(virtual_nodes)
-    ]
-    return [shard for _, shard in sorted(places)]
+    )
+
+
+def ring_nodes(shards: int, virtual_nodes: int) -> list[int]:
+    """The shard of each virtual node, clockwise."""
+    return [shard for _, shard in ring_places(shards, virtual_nodes)]
+
+
+def ring_cells(places: list[int], bits: int) -> list[tuple[int, int, list[int]]]:
+    """The ring cut into 2 ** ``bits`` equal cells: (cell, how many nodes lie before it, the places of those in it)."""
+    inside: list[list[int]] = [[] for _ in range(1 << bits)]
+    for place in places:
+        inside[place >> (RING_BITS - bits)].append(place)
+    before = [0, *accumulate(map(len, inside))]
+    return [(cell, before[cell], found) for cell, found in enumerate(inside)]
 
 
 def ring_routes(loads: dict[int, int], nodes: list[int], shards: int) -> list[tuple[int, int, int, int, int]]:
@@ -51,28 +68,38 @@ def ring_routes(loads: dict[int, int], nodes: list[int], shards: int) -> list[tu
     return routes
 
 
+def _table(spark: SparkSession, rows: list[tuple], schema: str, names: tuple[str, ...]) -> DataFrame:
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), schema)))
+
+
 def shard_rows(
     df: DataFrame, key: str, shards: int = SHARDS, virtual_nodes: int = VIRTUAL_NODES
 ) -> DataFrame:
     """``df`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard); shard sizes differ by one row at most.
 
-    A key's hash picks its arc of the ring, and the arc's virtual node names its shard. Only the number of
+    A key's hash is its place on the ring, and the next virtual node clockwise names its shard. Only the number of
     keys per arc reaches the driver (shards x virtual nodes counts, whatever the input's size). Adding a shard
     moves the keys of its new arcs and the few that overflow. Rows with equal keys (null is a key too) keep
     their own slots, in no fixed order among themselves. An empty table gives no rows. Input columns named
     ``shard`` or ``slot`` are replaced.
     """
     spark = df.sparkSession
-    nodes = ring_nodes(shards, virtual_nodes)
-    placed = df.withColumn("_hash", F.xxhash64(F.col(key), F.lit(7))).withColumn(
-        "_arc", F.pmod(F.xxhash64(F.col(key)), F.lit(len(nodes))).cast("int")
+    ring = ring_places(shards, virtual_nodes)
+    nodes = [shard for _, shard in ring]
+    bits = len(ring).bit_length()
+    cells = _table(spark, ring_cells([place for place, _ in ring], bits), _CELLS, ("_cell", "_before", "_places"))
+    place = F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - RING_BITS)
+    passed = F.size(F.filter("_places", lambda node: node < F.col("_place")))
+    placed = (
+        df.withColumn("_place", place)
+        .withColumn("_cell", F.shiftright("_place", RING_BITS - bits))
+        .join(F.broadcast(cells), "_cell")
+        .withColumn("_arc", F.pmod(F.col("_before") + passed, F.lit(len(ring))))
+        .drop("_cell", "_before", "_places")
     )
     loads = {row["_arc"]: row["count"] for row in placed.groupBy("_arc").count().collect()}
-    routes = json.dumps(
-        [dict(zip(("_arc", "_first", "_last", "_shard", "_slot"), route)) for route in ring_routes(loads, nodes, shards)]
-    )
-    table = spark.range(1).select(F.inline(F.from_json(F.lit(routes), _ROUTES)))
-    rank = F.row_number().over(Window.partitionBy("_arc").orderBy("_hash", key)) - F.lit(1)
+    table = _table(spark, ring_routes(loads, nodes, shards), _ROUTES, ("_arc", "_first", "_last", "_shard", "_slot"))
+    rank = F.row_number().over(Window.partitionBy("_arc").orderBy("_place", key)) - F.lit(1)
     routed = placed.withColumn("_rank", rank).join(F.broadcast(table), "_arc")
     return routed.filter(F.col("_rank").between(F.col("_first"), F.col("_last"))).select(
         *[name for name in df.columns if name not in ("shard", "slot")],

@@ -70,6 +70,13 @@ def test_ring_moves_few_keys_when_a_shard_is_added():
     assert set(owners(17)) == set(range(17))
 
 
+def test_adding_a_shard_moves_few_rows(spark):
+    keys = spark.range(40_000)
+    before, after = (dict(ring.shard_rows(keys, "id", shards=shards).select("id", "shard").collect()) for shards in (40, 41))
+    assert len(before) == len(after) == 40_000
+    assert sum(before[key] != after[key] for key in before) <= 0.15 * 40_000
+
+
 def test_word_ids_equal_the_library():
     encoder = word_ids.WordEncoder(word_ids.vocabulary_path(), memo_words=50)
     library = Tokenizer.from_file(word_ids.vocabulary_path())
