@@ -29,7 +29,12 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 # Start tags that close an open element of the same kind first.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table article section div main body".split())
+LISTS = frozenset("ul ol dl".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
+# A sibling of another kind reads like the article with at most this share in links, and this many characters or a full sentence.
+SIBLING_LINKS = 0.25
+SIBLING_CHARS = 80
 # The least share of a page's text in an article element that makes it the page's article.
 ARTICLE_SHARE = 0.25
 
@@ -169,12 +174,32 @@ def blocks(top: Node) -> list[tuple[Node, str, int]]:
     return found
 
 
+def enclosing(best: Node) -> Node:
+    """The outermost article around ``best``, or else the main element, or else the largest block that holds no other text."""
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        if marked := [node for node in around if node.tag == tag]:
+            return marked[-1]
+    while best.parent and best.parent.tag not in ("root", "html", "body") and best.parent.text_chars == best.text_chars:
+        best = best.parent
+    return best
+
+
+def reads_on(texts: list[tuple[str, int]]) -> bool:
+    """Whether these blocks, each with its characters in links, read like part of an article."""
+    chars, linked = sum(len(text) for text, _ in texts), sum(linked for _, linked in texts)
+    return linked <= SIBLING_LINKS * chars and (chars >= SIBLING_CHARS or texts[-1][0].endswith((".", "!", "?", "。")))
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none.
 
     Each block passes points for its length and its commas to its parent, half of them to the grandparent and
-    less further up. A container's points count by the share of its text outside links. The best container is
-    kept whole, with the siblings that read like it.
+    less further up. A container's points count by the share of its text outside links. The article or main element
+    around the best container is kept whole. Without one it is the container itself, with
+    the siblings of any kind that read like it and the headings before them; for a list also its parent's siblings.
     """
     builder = TreeBuilder()
     builder.feed(html or "")
@@ -201,12 +226,27 @@ def main_text(html: str | None) -> str:
     def worth(node: Node) -> float:
         return (node.score + 25 * (node.tag in ("article", "main"))) * (1 - node.link_chars / node.text_chars)
 
-    best = max(scored.values(), key=worth)
+    best = enclosing(max(scored.values(), key=worth))
     bar = max(10.0, SIBLING_SHARE * worth(best))
     kept = {id(best)}
-    for part in best.parent.parts if best.parent else ():
-        if isinstance(part, Node) and id(part) in scored and part.tag == best.tag and worth(part) >= bar:
-            kept.add(id(part))
+    level: Node | None = best
+    while level and level.parent:
+        leads = False
+        for part in reversed(level.parent.parts):
+            if isinstance(part, str) or part.skipped or part.tag in INLINE:
+                continue
+            if part is level:
+                leads = True
+            elif part.tag in HEADINGS:
+                # A heading belongs to what follows it.
+                if leads:
+                    kept.add(id(part))
+            elif texts := [(text, linked) for _, text, linked in blocks(part)]:
+                alike = part.tag == best.tag and id(part) in scored and worth(part) >= bar
+                leads = alike or best.tag not in ("article", "main") and reads_on(texts)
+                if leads:
+                    kept.add(id(part))
+        level = level.parent if level.tag in LISTS and level.parent.tag not in ("html", "body") else None
 
     def stays(node: Node | None) -> bool:
         while node and id(node) not in kept:

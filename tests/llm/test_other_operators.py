@@ -78,6 +78,23 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_keeps_long_articles_whole():
+    head, text = "<h1>Title</h1>", "<p>" + "word " * 50 + "</p>"
+    listed = "<ul>" + "".join(f"<li>{'item ' * 12}</li>" for _ in range(150)) + "</ul>"
+    links = "<div>" + "<a href=x>Another story altogether</a> " * 9 + "</div>"
+    for page, lines in (
+        (f"<article>{head}{text * 5}{listed}</article>{links}", 156),
+        (f"<article>{head}<div>{text * 10}</div></article>{links}", 11),
+        (f"<main>{head}<div>{text * 10}</div></main>{links}", 11),
+        (f"<div>{head}{text * 5}{listed}{links}</div>", 156),
+        (f"<div>{head}<div>{text * 10}</div>{links}</div>", 11),
+        (f"<div>{head}<div>{text * 5}{listed}</div></div>{links}", 156),
+        (f"<div>{head}<section>{text * 2}</section><div><div>{text * 10}</div></div>{listed}</div>{links}", 163),
+    ):
+        found = main_text.main_text(f"<body>{page}</body>").split("\n")
+        assert len(found) == lines and found[0] == "Title"
+
+
 def test_main_text_inside_wrappers_named_for_furniture():
     story = "<h1>Title</h1>" + "<p>A sentence of the story, with a comma.</p>" * 4
     wanted = "\n".join(["Title"] + ["A sentence of the story, with a comma."] * 4)
