@@ -64,7 +64,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="contrail-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -125,10 +124,10 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def spread(df, key: str):
-    """``df`` dealt by ``key`` to as many partitions as ``spark.sql.shuffle.partitions`` says.
+def spread(df, *keys: str):
+    """``df`` dealt by ``keys`` to as many partitions as ``spark.sql.shuffle.partitions`` says.
 
     For CPU-heavy steps (page parsing, forest training). The number depends on that setting alone, so the same
     setting gives the same partitions on any cluster.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
