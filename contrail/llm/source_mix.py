@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.storage import stored
+from contrail.session import spread
 from contrail.sources.tables import table_path
 
 # The sources' weights, in the order of their names; further sources begin anew.
@@ -15,8 +16,8 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 1024
 SEED = 12
-# Documents on average whose places are summed in one task, and blocks that one row stands for before they are listed.
-GROUP_ROWS = 10_000
+# Documents on average whose places are summed together, and slots that one row stands for before they are listed.
+GROUP_ROWS = 2_000
 SHUFFLE_TURNS = 24
 
 
@@ -105,8 +106,8 @@ def drawn_slots(targets: DataFrame, seed: int = SEED) -> DataFrame:
         .withColumn("slots", F.expr(f"quota div source_size * blocks + (quota % source_size + {BLOCK_WORDS - 1}) div {BLOCK_WORDS}"))
         .withColumns({"base": F.coalesce(F.sum("slots").over(order), F.lit(0)), "total": F.sum("slots").over(Window.partitionBy())})
     )
-    # A large source's slots are listed by many tasks.
-    runs = planned.withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {GROUP_ROWS})"))).repartition("source_no", "run")
+    # The few rows that stand for all slots are dealt out first, so that many tasks list a large source's slots.
+    runs = spread(planned.withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {GROUP_ROWS})"))), "source_no", "run")
     listed = runs.withColumn("at", F.explode(F.expr(f"sequence(run * {GROUP_ROWS}, least((run + 1) * {GROUP_ROWS}, slots) - 1)")))
     turns = listed.withColumns({"turn": F.expr("at div blocks"), "step": F.expr("at % blocks")})
     block = F.when(F.col("step") < F.col("full"), permuted(F.col("step"), F.greatest("full", F.lit(1)), F.lit(seed), F.col("source_no"), F.col("turn")))
@@ -126,7 +127,9 @@ def word_count(text: Column) -> Column:
 
 
 def _mixed(placed: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    met = drawn_slots(targets, seed).join(document_blocks(placed), ["source_no", "block"]).filter("offset < length")
+    # Slots grow with the corpus, which the size of the few rows they are listed from does not show: no broadcast.
+    slots = drawn_slots(targets, seed).hint("merge")
+    met = slots.join(document_blocks(placed), ["source_no", "block"]).filter("offset < length")
     return met.withColumn("words", F.least("words", F.col("length") - F.col("offset")))
 
 
