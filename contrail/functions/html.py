@@ -68,7 +68,18 @@ class Element:
         return None
 
 
-class _TreeBuilder(HTMLParser):
+class PageParser(HTMLParser):
+    """The standard parser, for pages that hold anything."""
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips a declaration such as ``<![foo[ x ]]>`` up to its ``>``, as browsers do; the library knows only some."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
+
+class _TreeBuilder(PageParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#root", set())

@@ -11,6 +11,7 @@ result of applying the updates one at a time, and are idempotent on replay.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -191,23 +192,39 @@ def upsert_legs(legs: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 LOADABLE_FIELDS = ["request_id", "callsign", "icao24", "flight_date", "departure_scheduled", "unique_key"]
+LEG_FIELDS = ["callsign", "icao24", "flight_date", "departure_scheduled", "status", "unique_key"]
+# The longest text that each table's columns take.
+ROUTE_LENGTHS = {"callsign": MAX_ID_LENGTH, "airline_name": 100, "origin_code": 3, "destination_code": 3}
+LEG_LENGTHS = {"callsign": MAX_ID_LENGTH, "icao24": MAX_ID_LENGTH, "status": 15}
+POSITION_LENGTHS = {"callsign": MAX_ID_LENGTH, "icao24": MAX_ID_LENGTH, "global_condition": 100}
+
+
+def _broken_field(df: DataFrame, required: list[str], lengths: dict[str, int]) -> Column:
+    """missing_field if a required column is NULL, else too_long if a text exceeds its length, else NULL."""
+    missing = reduce(Column.__or__, [F.col(c).isNull() for c in required])
+    too_long = reduce(Column.__or__, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in lengths.items() if c in df.columns])
+    return F.when(missing, F.lit("missing_field")).when(too_long, F.lit("too_long"))
+
+
+def _checked(df: DataFrame, known: DataFrame, key: str, unknown: str, required: list[str], lengths: dict[str, int]) -> DataFrame:
+    known = known.select(key).distinct().withColumn("_known", F.lit(True))
+    reason = F.coalesce(_broken_field(df, required, lengths), F.when(F.col("_known").isNull(), F.lit(unknown)))
+    return df.join(known, key, "left").withColumn("reason", reason).drop("_known")
+
+
+def route_reject_reason(updates: DataFrame) -> DataFrame:
+    """Add ``reason`` to route rows: missing_field or too_long, NULL when loadable."""
+    return updates.withColumn("reason", _broken_field(updates, ["callsign"], ROUTE_LENGTHS))
+
+
+def leg_reject_reason(routes: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add ``reason`` to leg rows: missing_field, too_long or unknown_route (first that applies), NULL when loadable."""
+    return _checked(updates, routes, "callsign", "unknown_route", LEG_FIELDS, LEG_LENGTHS)
 
 
 def reject_reason(leg_keys: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add ``reason``: missing_field, too_long or unknown_leg (first that applies), NULL when loadable."""
-    known = leg_keys.select("unique_key").distinct().withColumn("_known", F.lit(True))
-    df = candidates.join(known, "unique_key", "left")
-    missing = None
-    for c in LOADABLE_FIELDS:
-        m = F.col(c).isNull()
-        missing = m if missing is None else (missing | m)
-    too_long = (F.length("callsign") > MAX_ID_LENGTH) | (F.length("icao24") > MAX_ID_LENGTH)
-    reason = (
-        F.when(missing, F.lit("missing_field"))
-        .when(F.coalesce(too_long, F.lit(False)), F.lit("too_long"))
-        .when(F.col("_known").isNull(), F.lit("unknown_leg"))
-    )
-    return df.withColumn("reason", reason).drop("_known")
+    """Add ``reason`` to position rows: missing_field, too_long or unknown_leg (first that applies), NULL when loadable."""
+    return _checked(candidates, leg_keys, "unique_key", "unknown_leg", LOADABLE_FIELDS, POSITION_LENGTHS)
 
 
 def new_position_rows(direct: DataFrame, max_indice: int | Column) -> DataFrame:

@@ -3,7 +3,7 @@
 Training and scoring run as MLlib stages over DataFrames. Text features are
 coded by a code table (distinct training values numbered in sorted order)
 that is joined on, so the number of distinct values never passes through the
-driver; numeric features are mean-imputed with MLlib's ``Imputer``.
+driver; missing numbers are filled with the training means by a stage of the saved pipeline.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.legs import current_legs, done_legs, normalize_legs
-from contrail.operators.numbering import number_rows
+from contrail.operators.numbering import number_rows, running_totals
 from contrail.operators.positions import current_positions
 
 NUMERIC_FEATURES = ["longitude", "latitude", "geo_altitude", "velocity", "departure_difference"]
@@ -70,9 +70,32 @@ def split_train_test(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     return rows.withColumn("side", F.when(bucket < test_share, F.lit("test")).otherwise(F.lit("train")))
 
 
+def split_by_leg(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``side`` ('train' / 'test') so that all rows of a leg (``unique_key``) are on one side.
+
+    Legs stand in the order of a seeded hash, and the first ones that together hold the test share of all rows are the
+    test side. That order has one cut, which is found from the legs' sizes; rows are then told apart by it without a join.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("unique_key"))
+    sizes = rows.groupBy("unique_key").agg(F.count("*").alias("n")).withColumn("place", place)
+    summed = running_totals(sizes, [F.col("place"), F.col("unique_key")], ["n"])
+    total = F.lit(rows.count() * test_share)
+    cut = summed.filter(F.col("n_total") - F.col("n") >= total).agg(F.min(F.struct("place", "unique_key")).alias("cut")).first()["cut"]
+    if cut is None:
+        return rows.withColumn("side", F.lit("test"))
+    before = (place < cut["place"]) | ((place == cut["place"]) & (F.col("unique_key") < cut["unique_key"]))
+    return rows.withColumn("side", F.when(before, "test").otherwise("train"))
+
+
+def training_means(train: DataFrame) -> dict[str, float | None]:
+    """Each numeric feature's mean over the training rows that have a value, None without any."""
+    means = train.agg(*[F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in NUMERIC_FEATURES])
+    return means.first().asDict()
+
+
 def impute_means(train: DataFrame, rows: DataFrame) -> DataFrame:
     """Replace missing numeric features with their means over the training rows; one without any value stays NULL."""
-    means = train.agg(*[F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in NUMERIC_FEATURES]).first()
+    means = training_means(train)
     return rows.select("indice", *[
         F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(means[c]).cast("double")).alias(c)
         for c in NUMERIC_FEATURES])
@@ -80,15 +103,12 @@ def impute_means(train: DataFrame, rows: DataFrame) -> DataFrame:
 
 def fit_category_codes(train: DataFrame) -> DataFrame:
     """Code table (feature, value, code): each text feature's distinct training values numbered 0.. in sorted order."""
-    parts = []
-    for c in TEXT_FEATURES:
-        distinct = train.select(F.lit(c).alias("feature"), F.col(c).alias("value")).filter(
-            F.col("value").isNotNull()).distinct()
-        parts.append(number_rows(distinct, [F.col("value")], name="code").withColumn("code", F.col("code").cast("int")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in TEXT_FEATURES])
+    distinct = train.select(F.inline(pairs)).filter(F.col("value").isNotNull()).distinct()
+    # All features are numbered in one go; each one's codes then begin at its own first number.
+    numbered = number_rows(distinct, [F.col("feature"), F.col("value")], name="number")
+    firsts = numbered.groupBy("feature").agg(F.min("number").alias("first"))
+    return numbered.join(F.broadcast(firsts), "feature").select("feature", "value", (F.col("number") - F.col("first")).cast("int").alias("code"))
 
 
 def apply_category_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -122,10 +142,15 @@ def _vector_columns() -> list[str]:
     return names
 
 
-def forest_pipeline(seed: int = SPLIT_SEED) -> Pipeline:
-    """Imputer -> assembler -> random forest (100 trees, depth 10, all features at each split)."""
-    imputer = Imputer(strategy="mean", inputCols=NUMERIC_FEATURES,
-                      outputCols=[f"{c}_filled" for c in NUMERIC_FEATURES])
+def forest_pipeline(means: dict[str, float | None], seed: int = SPLIT_SEED) -> Pipeline:
+    """Missing numbers filled -> assembler -> random forest (100 trees, depth 10, all features at each split).
+
+    A feature without a mean is 0 throughout, so that no tree splits on it.
+    """
+    filled = ", ".join(
+        f"CAST(0 AS DOUBLE) AS {c}_filled" if mean is None else f"coalesce(nanvl(CAST({c} AS DOUBLE), NULL), CAST('{mean!r}' AS DOUBLE)) AS {c}_filled"
+        for c, mean in means.items())
+    imputer = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
     assembler = VectorAssembler(inputCols=_vector_columns(), outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
                                    numTrees=NUM_TREES, maxDepth=MAX_DEPTH, featureSubsetStrategy="all", seed=seed,
@@ -134,8 +159,8 @@ def forest_pipeline(seed: int = SPLIT_SEED) -> Pipeline:
 
 
 def train_delay_model(train: DataFrame, codes: DataFrame) -> PipelineModel:
-    """Fit the imputer, assembler and forest pipeline on coded training rows."""
-    return forest_pipeline().fit(model_inputs(train, codes))
+    """Fit the forest pipeline on coded training rows."""
+    return forest_pipeline(training_means(train)).fit(model_inputs(train, codes))
 
 
 def predict(model: PipelineModel, rows: DataFrame, codes: DataFrame) -> DataFrame:

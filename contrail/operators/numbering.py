@@ -20,9 +20,12 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in the low
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no", start: int | Column = 0,
                 partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order`` (which must be a total order)."""
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    """Add ``name`` = start, start+1, ... following ``order`` (which must be a total order).
+
+    Without ``partitions`` the rows go to as many as ``spark.sql.shuffle.partitions`` says, and adaptive execution
+    merges small ones.
+    """
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumns({
         "_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),
@@ -41,3 +44,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no", start:
         .withColumn(name, start_col + F.col("_off") + F.col("_local"))
         .drop("_mid", "_part", "_local", "_off")
     )
+
+
+def running_totals(df: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
+    """Add ``{column}_total``: the column's sum over the row and all rows before it in ``order`` (a total order).
+
+    As with ``number_rows``, each range of rows is summed by itself, and the few ranges' sums are carried on.
+    """
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    sums = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sums.select("_part", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumns({f"{c}_total": F.sum(c).over(inside) for c in columns}).join(F.broadcast(bases), "_part")
+    return summed.select(*df.columns, *[(F.col(f"{c}_total") + F.col(f"_{c}")).alias(f"{c}_total") for c in columns])

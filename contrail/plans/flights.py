@@ -15,6 +15,7 @@ from contrail import schemas
 from contrail.operators import delays as D
 from contrail.operators import legs as L
 from contrail.operators import positions as P
+from contrail.operators import rotations as R
 from contrail.operators import tracks as T
 from contrail.session import run_dir
 from contrail.sources.dimensions import load_airports
@@ -166,6 +167,11 @@ def delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
                           load_airports(read_table(spark, base_dir, "airports")))
 
 
+def aircraft_rotations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each aircraft stood between its flights, and the delay it came with and left with."""
+    return R.aircraft_rotations(_normalized(spark, base_dir), read_table(spark, base_dir, "routes"))
+
+
 def export_leg_timeline(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the full leg timeline (current and finished legs) as JSON records and CSV.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from contrail import schemas
 from contrail.operators import ingest as I
 from contrail.operators import pages as PG
-from contrail.session import materialize, run_dir
+from contrail.session import at_least_one_task_each, materialize, run_dir
 from contrail.sources import dimensions as D
 from contrail.sources import feed
 from contrail.sources.pages import extract_page_fields as _page_fields
@@ -40,17 +40,20 @@ def _filtered(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.filter_states(_states(spark, base_dir))
 
 
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return at_least_one_task_each(read_table(spark, base_dir, "flight_pages"), "page_id")
+
+
 def _observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page observations, parsed once: several outputs (keys, joins, folds) read them."""
-    return materialize(PG.page_observations(_page_fields(read_table(spark, base_dir, "flight_pages"))))
+    return PG.page_observations(_page_fields(_pages(spark, base_dir)))
 
 
 def parse_snapshot_states(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed state rows of every successful fetch; unreadable bodies go to a quarantine table."""
     out = out_dir or run_dir(spark, "parse_snapshot_states")
-    snapshots = read_table(spark, base_dir, "snapshots")
-    write_table(feed.unreadable_snapshots(snapshots), f"{out}/quarantine")
-    write_table(feed.parse_snapshot_states(snapshots), f"{out}/states")
+    bodies = materialize(feed.poll_bodies(read_table(spark, base_dir, "snapshots")))
+    write_table(feed.unreadable_bodies(bodies), f"{out}/quarantine")
+    write_table(feed.body_states(bodies), f"{out}/states")
     return read_back(spark, f"{out}/states", schemas.STATES)
 
 
@@ -71,7 +74,7 @@ def parse_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_page_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw airline, airport, status and clock texts of each landed schedule page."""
-    return _page_fields(read_table(spark, base_dir, "flight_pages"))
+    return _page_fields(_pages(spark, base_dir))
 
 
 def build_routes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,12 +96,12 @@ def clean_clock_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_leg_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leg key, scrape date and scheduled departure of each page with a readable departure time."""
-    return PG.assign_leg_keys(_page_fields(read_table(spark, base_dir, "flight_pages")))
+    return PG.assign_leg_keys(_page_fields(_pages(spark, base_dir)))
 
 
 def scrape_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per callsign: page loads, timeouts, parsed pages, keyed pages, latest page's commercial flag."""
-    return PG.scrape_counts(_page_fields(read_table(spark, base_dir, "flight_pages")))
+    return PG.scrape_counts(_page_fields(_pages(spark, base_dir)))
 
 
 def load_airports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,7 +152,8 @@ def enrich_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The leg row each keyed page implies, merged with the aircraft's latest stored leg when keys match."""
-    rows = I.reconcile_legs(_observations(spark, base_dir), read_table(spark, base_dir, "legs"))
+    # Pages are parsed once, though the seen aircraft and the leg rows both come from them.
+    rows = I.reconcile_legs(materialize(_observations(spark, base_dir)), read_table(spark, base_dir, "legs"))
     return rows.drop("observed_at")
 
 
@@ -165,7 +169,7 @@ def upsert_legs(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Legs after folding in every scraped page's reconciled leg row; written as a new version."""
     out = out_dir or run_dir(spark, "upsert_legs")
     legs = read_table(spark, base_dir, "legs")
-    updates = I.reconcile_legs(_observations(spark, base_dir), legs)
+    updates = I.reconcile_legs(materialize(_observations(spark, base_dir)), legs)
     write_table(I.upsert_legs(legs, updates), f"{out}/legs")
     return read_back(spark, f"{out}/legs", schemas.LEGS)
 

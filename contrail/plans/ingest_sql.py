@@ -19,14 +19,13 @@ def _state_col(name: str, idx: int, typ: str | None) -> str:
 
 
 PARSED_STATES_CTE = f"""
-attempts AS (
+ok AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY request_id, attempt
-      ORDER BY landed_at NULLS FIRST, observed_at NULLS FIRST, outcome NULLS FIRST, body NULLS FIRST) AS arn
-    FROM snapshots
+    SELECT request_id, observed_at, body, row_number() OVER (PARTITION BY request_id
+      ORDER BY landed_at, observed_at, attempt, body NULLS LAST) AS arn
+    FROM snapshots WHERE outcome = '200'
   ) WHERE arn = 1
 ),
-ok AS (SELECT request_id, attempt, observed_at, body FROM attempts WHERE outcome = '200'),
 readable AS (
   SELECT * FROM ok
   WHERE body IS NOT NULL AND json_valid(body) AND json_type(json_extract(body, '$.states')) = 'ARRAY'
@@ -40,6 +39,7 @@ parsed AS (
   SELECT request_id, observed_at, CAST(pos AS INTEGER) AS pos,
     {", ".join(_state_col(n, i, t) for n, i, t in _STATE_FIELDS)}
   FROM expanded
+  WHERE json_type(json_extract(body, '$.states[' || pos || ']')) = 'ARRAY'
 ),
 filtered AS (
   SELECT request_id, observed_at, pos, icao24,

@@ -18,15 +18,18 @@ from contrail import schemas
 from contrail.functions.timeutil import ts_lit
 from contrail.operators import ingest as I
 from contrail.operators import pages as PG
-from contrail.session import materialize, run_dir
+from contrail.operators.repair import misdated_legs, repair_report, repaired_legs, repaired_positions
+from contrail.operators.run_metrics import run_samples
+from contrail.session import materialize, path_exists, run_dir, spread
 from contrail.sources import feed
 from contrail.sources.pages import extract_page_fields
-from contrail.sources.store import FlightStore
+from contrail.sources.store import FlightStore, read_back, write_table
 from contrail.sources.tables import read_table
 
 ROUTE_UPDATE_COLUMNS = ["callsign", "airline_name", "origin_code", "destination_code", "commercial_flight",
                         "observed_at", "page_id"]
 LEG_UPDATE_COLUMNS = [*schemas.LEG_COLUMNS, "observed_at", "page_id"]
+REJECT_COLUMNS = ["table_name", "request_id", "item", "callsign", "reason"]
 COUNT_COLUMNS = ["request_id", "extracted", "scrape", "direct", "positions_offered", "positions_accepted",
                  "routes_upserted", "legs_upserted"]
 
@@ -58,14 +61,18 @@ def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replie
     scrape = triaged.filter(F.col("triage") == "scrape")
     poll_pages = pages.join(polls, "request_id", "left_semi").join(
         scrape.select("callsign", "icao24").distinct(), ["callsign", "icao24"], "left_semi")
-    obs = materialize(PG.page_observations(extract_page_fields(poll_pages)))
-    route_updates = obs.filter(F.col("commercial_flight")).select(*ROUTE_UPDATE_COLUMNS)
+    obs = materialize(PG.page_observations(extract_page_fields(spread(poll_pages, "page_id"))))
+    routes_offered = I.route_reject_reason(obs.filter(F.col("commercial_flight")).select(*ROUTE_UPDATE_COLUMNS))
+    route_updates = routes_offered.filter(F.col("reason").isNull()).select(*ROUTE_UPDATE_COLUMNS)
     reconciled = I.reconcile_legs(obs, legs_now)
-    page_updates = reconciled.withColumn("last_update", F.col("observed_at")).select(*LEG_UPDATE_COLUMNS)
+    # A leg needs a route: a stored one, or one that this batch brings and that is not itself rejected.
+    known_routes = routes_now.select("callsign").unionByName(route_updates.select("callsign"))
+    legs_offered = materialize(I.leg_reject_reason(known_routes, reconciled.withColumn("last_update", F.col("observed_at"))))
+    page_updates = legs_offered.filter(F.col("reason").isNull()).select(*LEG_UPDATE_COLUMNS)
     leg_updates = closures.select(*LEG_UPDATE_COLUMNS).unionByName(page_updates)
 
     # Scraped states take the leg just scraped for their aircraft; direct states the stored latest leg.
-    last_scraped = reconciled.withColumn(
+    last_scraped = legs_offered.withColumn(
         "_r", F.row_number().over(Window.partitionBy("callsign", "icao24").orderBy(
             F.col("observed_at").desc(), F.col("page_id").desc()))).filter("_r = 1").select(
         "callsign", "icao24", "flight_date", "departure_scheduled", "unique_key")
@@ -76,7 +83,7 @@ def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replie
     rows = I.enrich_weather(rows, poll_replies)
 
     legs_after = I.upsert_legs(legs_now, leg_updates)
-    checked = I.reject_reason(legs_after, rows)
+    checked = materialize(I.reject_reason(legs_after, rows))
     accepted = checked.filter(F.col("reason").isNull())
     positions = I.new_position_rows(accepted, store.max_indice()).select(*schemas.POSITION_COLUMNS, "pos")
 
@@ -88,16 +95,17 @@ def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replie
         F.count_if(F.col("reason").isNull()).alias("positions_accepted"),
     )
     page_poll = poll_pages.select("page_id", "request_id")
-    per_poll = [
-        route_updates.join(page_poll, "page_id").groupBy("request_id").agg(F.count(F.lit(1)).alias("routes_upserted")),
-        page_updates.join(page_poll, "page_id").groupBy("request_id").agg(F.count(F.lit(1)).alias("legs_upserted")),
-    ]
     counts = polls.join(counts, "request_id", "left")
-    for extra in per_poll:
-        counts = counts.join(extra, "request_id", "left")
-    counts = counts.fillna(0).select(*COUNT_COLUMNS)
-    rejects = checked.filter(F.col("reason").isNotNull()).select(*I.LOADABLE_FIELDS, "observed_at", "pos", "reason")
-    store.commit(batch, polls, route_updates, leg_updates, positions, counts, rejects)
+    rejects = checked.select(F.lit("positions").alias("table_name"), "request_id", F.col("pos").cast("bigint").alias("item"), "callsign", "reason")
+    for table, offered in (("routes", routes_offered), ("legs", legs_offered)):
+        rows = offered.select("page_id", "callsign", "reason").join(page_poll, "page_id")
+        counts = counts.join(rows.groupBy("request_id").agg(
+            F.count(F.lit(1)).alias(f"{table}_offered"), F.count_if(F.col("reason").isNull()).alias(f"{table}_upserted"),
+        ), "request_id", "left")
+        rejects = rejects.unionByName(
+            rows.select(F.lit(table).alias("table_name"), "request_id", F.col("page_id").alias("item"), "callsign", "reason"))
+    counts = counts.fillna(0).select(*COUNT_COLUMNS, "routes_offered", "legs_offered")
+    store.commit(batch, polls, route_updates, leg_updates, positions, counts, rejects.filter(F.col("reason").isNotNull()))
 
 
 def pending_polls(store: FlightStore, snapshots: DataFrame) -> list[tuple[str, object]]:
@@ -111,12 +119,14 @@ def pending_polls(store: FlightStore, snapshots: DataFrame) -> list[tuple[str, o
 
 
 def ingest_polls(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replies: DataFrame) -> int:
-    """Load every landed, not yet loaded poll in time order; returns how many were loaded."""
+    """Load every landed, not yet loaded poll in time order; returns how many were loaded.
+
+    Each poll's id is a filter on all three inputs, so a scan skips the partitions, or the Parquet row groups, of other polls.
+    """
     todo = pending_polls(store, snapshots)
     batch = store.next_batch()
     for request_id, _t in todo:
-        one = snapshots.filter(F.col("request_id") == request_id)
-        load_poll(store, one, pages, replies, batch)
+        load_poll(store, *[table.filter(F.col("request_id") == request_id) for table in (snapshots, pages, replies)], batch)
         batch += 1
     return len(todo)
 
@@ -134,6 +144,15 @@ def ingest_poll_batch(spark: SparkSession, base_dir: str, out_dir: str | None =
     return counts.select(*COUNT_COLUMNS)
 
 
+def _loaded_store(spark: SparkSession, base_dir: str, root: str) -> FlightStore:
+    """The store at ``root`` after loading all polls that it has not loaded yet as one batch."""
+    store = FlightStore(spark, base_dir, root)
+    snapshots = read_table(spark, base_dir, "snapshots").join(store.loaded_polls(), "request_id", "left_anti")
+    load_poll(store, snapshots, read_table(spark, base_dir, "flight_pages"),
+              read_table(spark, base_dir, "weather_replies"), store.next_batch())
+    return store
+
+
 def load_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all landed polls' results as one batch against the stored tables, rejecting bad rows.
 
@@ -141,17 +160,49 @@ def load_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     from the scraped and direct paths. Returns offered and accepted rows per
     table.
     """
-    root = out_dir or run_dir(spark, "load_batch")
-    store = FlightStore(spark, base_dir, root)
-    snapshots = read_table(spark, base_dir, "snapshots").join(store.loaded_polls(), "request_id", "left_anti")
-    load_poll(store, snapshots, read_table(spark, base_dir, "flight_pages"),
-              read_table(spark, base_dir, "weather_replies"), store.next_batch())
-    t = store.run_counts().agg(
-        F.sum("routes_upserted").alias("routes"), F.sum("legs_upserted").alias("legs"),
-        F.sum("positions_offered").alias("positions_offered"),
-        F.sum("positions_accepted").alias("positions")).first()
-    rows = [("routes", int(t["routes"] or 0), int(t["routes"] or 0), store.routes().count()),
-            ("legs", int(t["legs"] or 0), int(t["legs"] or 0), store.legs().count()),
-            ("positions", int(t["positions_offered"] or 0), int(t["positions"] or 0), store.positions().count())]
+    store = _loaded_store(spark, base_dir, out_dir or run_dir(spark, "load_batch"))
+    accepted = {"routes": "routes_upserted", "legs": "legs_upserted", "positions": "positions_accepted"}
+    total = store.run_counts().agg(*[F.sum(c).alias(c) for c in (*accepted.values(), *[f"{name}_offered" for name in accepted])]).first()
+    rows = [(name, int(total[f"{name}_offered"] or 0), int(total[column] or 0), getattr(store, name)().count())
+            for name, column in accepted.items()]
     return spark.createDataFrame(rows, "table_name string, rows_offered bigint, rows_accepted bigint, rows_after bigint")
 
+
+
+def load_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every route, leg and position row that loading all landed polls turns away, with the reason, as quarantined.
+
+    ``item`` is the page that a route or leg row came from, or a position's place in its poll. A rejected route takes
+    its callsign's new legs with it, and a rejected leg its positions.
+    """
+    store = _loaded_store(spark, base_dir, out_dir or run_dir(spark, "load_rejects"))
+    return store.rejects().select(*REJECT_COLUMNS)
+
+
+def publish_run_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every landed poll in order and append each run's counts to the monitoring samples, once.
+
+    Returns all samples published so far. Running totals go over all runs of the store, so a later call continues them.
+    """
+    root = out_dir or run_dir(spark, "publish_run_metrics")
+    counts = ingest_poll_batch(spark, base_dir, root)
+    samples = run_samples(counts, read_table(spark, base_dir, "snapshots"))
+    published = f"{root}/metric_samples"
+    if path_exists(spark, published):
+        samples = samples.join(read_back(spark, published).select("request_id").distinct(), "request_id", "left_anti")
+    samples.write.mode("append").parquet(published)
+    return read_back(spark, published)
+
+
+def repair_overnight_legs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all landed polls, then give flights stored a day late their right date and join them with their first leg.
+
+    Writes the repaired legs and positions; returns one row for each leg that was misdated.
+    """
+    root = out_dir or run_dir(spark, "repair_overnight_legs")
+    store = _loaded_store(spark, base_dir, root)
+    legs, positions = materialize(store.legs()), store.positions()
+    misdated = materialize(misdated_legs(legs))
+    write_table(repaired_legs(legs, misdated), f"{root}/repaired/legs")
+    write_table(repaired_positions(positions, misdated), f"{root}/repaired/positions")
+    return repair_report(legs, positions, misdated)

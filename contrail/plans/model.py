@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schemas
+from contrail.operators import drift
 from contrail.operators import model as M
+from contrail.operators.legs import current_legs, normalize_legs
+from contrail.operators.positions import current_positions
 from contrail.session import path_exists, run_dir, spread
 from contrail.sources.store import read_back, write_table
 from contrail.sources.tables import read_table
@@ -46,6 +49,20 @@ def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return _split(spark, base_dir).select("indice", "side")
 
 
+def split_by_leg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train / test side of each labelled row, all rows of a flight leg together (about a fifth held out)."""
+    rows = M.training_set(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"), STORE_AS_OF, keep=("unique_key",))
+    return M.split_by_leg(rows.select("indice", "unique_key"))
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each model feature of the positions in progress is from the training rows."""
+    positions, legs = read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs")
+    current = current_legs(normalize_legs(legs, STORE_AS_OF), STORE_AS_OF)
+    delays = current.select("unique_key", "departure_difference")
+    return drift.feature_drift(_training_set(spark, base_dir), current_positions(positions, current).join(delays, "unique_key"))
+
+
 def impute_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric features with missing values replaced by their means over the training rows."""
     rows = _split(spark, base_dir)

@@ -54,7 +54,7 @@ per_t AS (
     sum(CASE WHEN {_label('table')} = 'positions' THEN increase END) AS p
   FROM inc GROUP BY t
 )
-SELECT t AS ts, CASE WHEN p IS NULL OR p = 0 THEN NULL ELSE ((coalesce(r, 0) + coalesce(l, 0)) / 2.0) / p END
+SELECT t AS ts, CASE WHEN p IS NULL OR p = 0 THEN NULL ELSE ((r + l) / 2.0) / p END
   AS efficiency
 FROM per_t WHERE r IS NOT NULL OR l IS NOT NULL"""
 

@@ -131,3 +131,12 @@ def spread(df, *keys: str):
     setting gives the same partitions on any cluster.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def at_least_one_task_each(scan, key: str):
+    """A table scan, dealt out by ``key`` only if it lies in fewer partitions than the cluster has task slots.
+
+    For CPU-heavy steps over tables stored in a few small files. Large tables are worked on where they are read.
+    """
+    slots = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(slots, key) if scan.rdd.getNumPartitions() < slots else scan

@@ -1,10 +1,11 @@
 """Landed position-feed responses and weather replies, parsed into typed rows.
 
 Bodies are parsed with ``from_json`` against explicit schemas. State vectors
-are positional, mixed-type JSON arrays, so they are read as arrays of text
-(Spark keeps a non-string JSON value's raw text) and each element is then
-converted with ``try_cast``: a number sent as text converts, anything not
-convertible becomes NULL, and an element past the array's end is NULL.
+are positional, mixed-type JSON arrays. The list is read as texts (Spark keeps
+a non-string JSON value's raw text), each text as an array of texts, so that an
+odd entry costs no other one, and each element is converted with ``try_cast``:
+a number sent as text converts, anything not convertible becomes NULL, and an
+element past the array's end is NULL.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
-SNAPSHOT_BODY = f"struct<states:array<array<string>>,{CORRUPT}:string>"
+SNAPSHOT_BODY = f"struct<states:array<string>,{CORRUPT}:string>"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 # Positions of the kept fields inside one state vector, and their types.
@@ -46,37 +47,41 @@ def unique_attempts(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("request_id", "attempt").agg(first).select("request_id", "attempt", "r.*")
 
 
-def _parsed_bodies(snapshots: DataFrame) -> DataFrame:
-    ok = unique_attempts(snapshots).filter(F.col("outcome") == SUCCESS)
-    return ok.select(
-        "request_id", "attempt", "observed_at",
-        F.from_json(F.col("body"), SNAPSHOT_BODY, JSON_OPTIONS).alias("j"),
-        F.col("body").isNull().alias("_no_body"),
+def poll_bodies(snapshots: DataFrame) -> DataFrame:
+    """The one successful fetch that counts for each poll: its list of states as texts, or the ``reason`` it has none.
+
+    Of several, the one landed first counts, then the one observed first, the lowest attempt and the lowest body.
+    """
+    order = F.struct("landed_at", "observed_at", "attempt", F.col("body").isNull().alias("no_body"), "body")
+    counted = snapshots.filter(F.col("outcome") == SUCCESS).groupBy("request_id").agg(F.min(order).alias("r"))
+    parsed = counted.select("request_id", "r.*", F.from_json("r.body", SNAPSHOT_BODY, JSON_OPTIONS).alias("j"))
+    reason = (
+        F.when(F.col("no_body"), F.lit("missing_body"))
+        .when(F.col(f"j.{CORRUPT}").isNotNull(), F.lit("invalid_json"))
+        .when(F.col("j.states").isNull(), F.lit("no_states"))
     )
+    return parsed.select("request_id", "attempt", "observed_at", "j.states", reason.alias("reason"))
 
 
-def parse_snapshot_states(snapshots: DataFrame) -> DataFrame:
-    """One typed row per state vector of every successful fetch; ``pos`` is its place in the list."""
-    parsed = _parsed_bodies(snapshots).filter(F.col(f"j.{CORRUPT}").isNull() & F.col("j.states").isNotNull())
-    exploded = parsed.select("request_id", "observed_at", F.posexplode("j.states").alias("pos", "s"))
+def body_states(bodies: DataFrame) -> DataFrame:
+    """One typed row per state vector of ``poll_bodies``; ``pos`` is its place in the list."""
+    listed = bodies.filter(F.col("reason").isNull()).select("request_id", "observed_at", F.posexplode("states").alias("pos", "state"))
+    read = listed.select("request_id", "observed_at", "pos", F.from_json("state", "array<string>").alias("s")).filter(F.col("s").isNotNull())
     cols = [F.col("request_id"), F.col("observed_at"), F.col("pos").cast("int").alias("pos")]
     for name, idx, typ in STATE_FIELDS:
         v = F.get(F.col("s"), idx)
         cols.append((v if typ == "string" else v.try_cast(typ)).alias(name))
-    return exploded.select(*cols)
+    return read.select(*cols)
 
 
-def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Successful fetches whose body gives no states, with the reason, for the quarantine table."""
-    parsed = _parsed_bodies(snapshots)
-    reason = (
-        F.when(F.col("_no_body"), F.lit("missing_body"))
-        .when(F.col(f"j.{CORRUPT}").isNotNull(), F.lit("invalid_json"))
-        .when(F.col("j.states").isNull(), F.lit("no_states"))
-    )
-    return parsed.select("request_id", "attempt", "observed_at", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+def parse_snapshot_states(snapshots: DataFrame) -> DataFrame:
+    """One typed row per state vector of every poll's successful fetch."""
+    return body_states(poll_bodies(snapshots))
+
+
+def unreadable_bodies(bodies: DataFrame) -> DataFrame:
+    """Polls whose body gives no states, with the reason, for the quarantine table."""
+    return bodies.filter(F.col("reason").isNotNull()).select("request_id", "attempt", "observed_at", "reason")
 
 
 def source_error_counts(snapshots: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.html import FIELD_NAMES, extract_fields
-from contrail.session import ship_package, spread
+from contrail.session import ship_package
 
 PAGE_FIELDS_SCHEMA = (
     "page_id bigint, callsign string, icao24 string, observed_at timestamp_ntz, page_ok boolean, "
@@ -34,8 +34,7 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def extract_page_fields(pages: DataFrame) -> DataFrame:
-    """Raw airline, airport, status and four clock texts of each page; NULL where missing."""
+    """Raw airline, airport, status and four clock texts of each page; NULL where missing. Pages are parsed where they are read."""
     ship_package(pages.sparkSession)
-    # Parsing costs far more per byte than moving a page, so pages are dealt out evenly first.
-    src = spread(pages.select("page_id", "callsign", "icao24", "observed_at", "html"), "page_id")
+    src = pages.select("page_id", "callsign", "icao24", "observed_at", "html")
     return src.mapInPandas(_extract_batches, PAGE_FIELDS_SCHEMA).withColumn("page_ok", F.coalesce("page_ok", F.lit(False)))

@@ -151,7 +151,7 @@ class FlightStore:
     # -- writing -----------------------------------------------------------------
     def commit(self, batch: int, polls: DataFrame, route_updates: DataFrame, leg_updates: DataFrame,
                positions: DataFrame, counts: DataFrame, rejects: DataFrame) -> None:
-        """Write one batch's change rows and rejected positions, then its manifest rows (the commit point)."""
+        """Write one batch's change rows and rejected rows, then its manifest rows (the commit point)."""
         previous = self.max_indice()
         for name, df in (("route_updates", route_updates), ("leg_updates", leg_updates), ("positions", positions),
                          ("run_counts", counts), ("rejects", rejects)):
@@ -165,7 +165,7 @@ class FlightStore:
         return self._committed("run_counts", None)
 
     def rejects(self) -> DataFrame | None:
-        """Position rows that loads refused, each with its reason."""
+        """Route, leg and position rows that loads refused, each with its reason."""
         return self._committed("rejects", None)
 
     def compact(self, out_dir: str) -> dict[str, str]:

@@ -12,19 +12,20 @@ input is exhausted, ``flush`` finalizes the remaining instants.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schemas
-from contrail.functions.timeutil import epoch_seconds
+from contrail.functions.timeutil import ts_lit
 from contrail.operators import alerts as AL
 from contrail.operators.series import Grid
 from contrail.session import path_exists, run_dir
 from contrail.sources.tables import landed_source, read_table
 
 ALLOWED_LATENESS_SECONDS = 600
+EPOCH = datetime(1970, 1, 1)
 
 
 class AlertStream:
@@ -66,9 +67,9 @@ class AlertStream:
         if k_to < k_from:
             self.spark.createDataFrame([], AL.WALK_SCHEMA).write.mode("overwrite").parquet(target)
             return
-        lo = self.grid.start_epoch + k_from * self.grid.step_seconds - self.max_window
-        hi = self.grid.start_epoch + k_to * self.grid.step_seconds
-        needed = samples.filter((epoch_seconds(F.col("ts")) > lo) & (epoch_seconds(F.col("ts")) <= hi))
+        first, last = (EPOCH + timedelta(seconds=self.grid.start_epoch + k * self.grid.step_seconds) for k in (k_from, k_to))
+        # Plain comparisons, so that the scan skips stored samples that no window of this batch reaches.
+        needed = samples.filter((F.col("ts") > ts_lit(first - timedelta(seconds=self.max_window))) & (F.col("ts") <= ts_lit(last)))
         values = AL.rule_values(needed, self.rules, self.grid).filter(F.col("k").between(k_from, k_to))
         walked = AL.walk_states(values, self.rules, self.grid, k_from, k_to, state)
         walked.write.mode("overwrite").parquet(target)
@@ -90,12 +91,15 @@ class AlertStream:
     def process(self, batch_df: DataFrame, batch_id: int) -> None:
         batch_df.select(*[f.name for f in schemas.METRIC_SAMPLES.fields]).write.mode("overwrite").parquet(
             f"{self.root}/samples/batch={batch_id}")
+        # The newest time so far is kept beside the samples: one row a batch instead of all samples.
+        landed = self.spark.read.schema(schemas.METRIC_SAMPLES).parquet(f"{self.root}/samples/batch={batch_id}")
+        landed.agg(F.max("ts").alias("newest")).write.mode("overwrite").parquet(f"{self.root}/newest/batch={batch_id}")
+        newest = self._batches("newest", batch_id + 1).agg(F.max("newest")).first()[0]
         samples = self._batches("samples", batch_id + 1)
-        newest = samples.agg(F.max("ts")).first()[0]
         if newest is None:
             self._evaluate(batch_id, samples, -1)
             return
-        watermark = (newest - datetime(1970, 1, 1)).total_seconds() - ALLOWED_LATENESS_SECONDS
+        watermark = (newest - EPOCH).total_seconds() - ALLOWED_LATENESS_SECONDS
         # Final instants: strictly older than the watermark.
         k_final = int((watermark - self.grid.start_epoch - 1e-6) // self.grid.step_seconds)
         self._evaluate(batch_id, samples, k_final)

@@ -105,7 +105,7 @@ def test_snapshot_bodies_odd_rows(spark):
     assert states[1]["latitude"] is None and states[1]["geo_altitude"] is None
     kept = I.filter_states(feed.parse_snapshot_states(snaps)).collect()
     assert sorted((r["pos"], r["callsign"]) for r in kept) == [(0, "AFR1"), (2, "AFR1")]
-    reasons = {r["request_id"]: r["reason"] for r in feed.unreadable_snapshots(snaps).collect()}
+    reasons = {r["request_id"]: r["reason"] for r in feed.unreadable_bodies(feed.poll_bodies(snaps)).collect()}
     assert reasons == {"p2": "no_states", "p3": "invalid_json"}
     errors = {r["status_code"]: (r["errors"], r["quota_exceeded"]) for r in feed.source_error_counts(snaps).collect()}
     assert errors["500"] == (1, False) and errors["429"] == (1, True) and errors["401"] == (0, False)

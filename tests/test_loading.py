@@ -39,7 +39,7 @@ def test_load_on_a_uri_folder_gives_distinct_serials_and_is_not_repeated(spark,
     assert store.next_batch() == 1 and path_exists(spark, f"{root}/manifest")
     assert store.rejects().filter("reason IS NULL").isEmpty()
     counts = store.run_counts().agg(F.sum("positions_offered") - F.sum("positions_accepted")).first()[0]
-    assert store.rejects().count() == counts
+    assert store.rejects().filter("table_name = 'positions'").count() == counts
     assert store.positions().count() == store._base["positions"].count() + added.count()
 
 
