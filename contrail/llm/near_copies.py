@@ -25,7 +25,11 @@ BANDS, BAND_ROWS = 32, 3
 SAMPLE_BITS, SKETCH_BITS = 9, 1024
 # Candidates are dropped if their estimated similarity is this many standard errors below the threshold.
 SAFE_ERRORS = 4
-STAR_ROUNDS = 3
+# Documents drawn from each bucket to be compared with all others in it.
+STARS = 3
+# Document ids, of 8 bytes each, that may be sent to all executors.
+SENT_IDS = 1_000_000
+SKETCH = ("sketch", "samples", "n_shingles")
 _RANDOM = np.random.default_rng(11)
 _MULTIPLIERS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_KEYS = _RANDOM.integers(1, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -103,31 +107,29 @@ def _likely(a: str, b: str) -> Column:
     return 1 - factor * differ / (2 * samples) >= least - SAFE_ERRORS * F.sqrt(unsampled + same_bit)
 
 
-def _sets(df: DataFrame) -> DataFrame:
-    def shingled(batches):
-        for batch in batches:
-            sets = [shingle_set(text.as_py()).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingle_set(text.as_py()).view(np.int64) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    return df.select("doc_id", "text").mapInArrow(shingled, "doc_id long, shingles binary")
 
+def documents_in(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents with these ``ids``, one a document.
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked = []
-        for a, b in zip(batch.column("a_set"), batch.column("b_set")):
-            a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * common >= SIMILARITY * (len(a) + len(b) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    While the ids are few they are sent to where the texts are read; only beyond that are texts shuffled.
+    """
+    few = ids.count() <= SENT_IDS
+    return df.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def confirmed_links(pairs: DataFrame, df: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough. Only the documents in pairs are read again."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(_sets(df.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])), "sets")
+    """The pairs (a, b) whose full shingle sets are similar enough. Only the documents in pairs are read again, each once."""
+    needed = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired")
+    sets = stored(documents_in(df, needed).mapInArrow(_shingled, "doc_id long, shingles array<long>"), "sets")
     a, b = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
-    return pairs.join(a, "a").join(b, "b").mapInArrow(_confirm, "a long, b long")
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    alike = 100 * common >= SIMILARITY * (F.size("a_set") + F.size("b_set") - common)
+    return stored(pairs.join(a, "a").join(b, "b").filter(alike).select("a", "b"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def components(links: DataFrame) -> DataFrame:
 
     Labels pass along links and then jump to their label's label, so long chains take few rounds.
     """
-    ends = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    ends = stored(links.filter("a != b").select("a", "b").union(links.filter("a != b").select("b", "a")).distinct(), "links")
     labels = stored(ends.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "doc_id"), "labels")
     while True:
         near = labels.select(F.col("doc_id").alias("b"), F.col("label").alias("near"))
@@ -148,55 +150,72 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def star_pairs(buckets: DataFrame) -> DataFrame:
+    """Each document with a few drawn from each of its buckets.
+
+    The draw goes by the documents' hashes, so that a group of copies meets the same few documents in all its buckets.
+    """
+    drawn = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))) for turn in range(STARS)]
+    heads = buckets.groupBy("key").agg(F.array(*drawn).alias("heads"))
+    met = buckets.join(heads, "key").select("doc_id", F.explode(F.array_distinct("heads")).alias("head"))
+    return met.filter("doc_id != head").select(*_pair("doc_id", "head")).distinct()
+
+
+def apart_pairs(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Likely pairs among the documents of a bucket that are still in different groups.
+
+    In each bucket the largest group is not held against itself, only the others against it and each other.
+    """
+    labelled = buckets.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
+    apart = stored(labelled.join(split.select("key", "main"), "key").join(sketches, "doc_id"), "apart")
+    columns = ("doc_id", "label", *SKETCH)
+    outside = apart.filter("label != main").select("key", *[F.col(c).alias(f"a_{c}") for c in columns])
+    inside = apart.select("key", "main", *[F.col(c).alias(f"b_{c}") for c in columns])
+    # Of two outsiders the smaller id asks.
+    asks = (F.col("a_label") != F.col("b_label")) & ((F.col("b_label") == F.col("main")) | (F.col("a_doc_id") < F.col("b_doc_id")))
+    return outside.join(inside, "key").filter(asks & _likely("a", "b")).select(*_pair("a_doc_id", "b_doc_id")).distinct()
+
+
 def near_copies(df: DataFrame) -> DataFrame:
     """Each document's number of shingles, its component and whether it is the one to keep.
 
     ``df`` needs ``doc_id`` and ``text``; other columns are ignored. Documents with equal sets are one class from
-    the start. In a few rounds every document is held against one drawn from each of its buckets, which joins
-    groups of copies without comparing all their pairs. Then what is still apart in a bucket is compared. Null and
+    the start. Every document is held against a few drawn from each of its buckets, which joins groups of copies
+    without comparing all their pairs. Then what is still apart in a bucket is compared. Null and
     blank texts are linked with nothing. Rows that repeat an id share its component. No rows give no rows.
     """
     ship_package(df.sparkSession)
     signatures = stored(df.select("doc_id", "text").mapInArrow(_signatures, "doc_id long, n_shingles long, whole binary, bands array<long>, sketch array<long>, samples int"), "signatures")
-    classes = signatures.filter(F.col("whole").isNotNull()).groupBy("whole").agg(F.min("doc_id").alias("first"))
-    firsts = signatures.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    rows = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    classes = stored(signatures.filter(F.col("whole").isNotNull()).groupBy("whole").agg(F.min("doc_id").alias("first")), "classes")
+    firsts = signatures.select("doc_id", "bands").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    rows = firsts.dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    bucketed = stored(rows.join(shared, "key"), "buckets")
-    kept = ("sketch", "samples", "bands", "n_shingles")
-    sketches = firsts.select("doc_id", *kept)
-
-    def side(name: str) -> DataFrame:
-        return sketches.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in kept])
-
-    links, labelled = None, bucketed.withColumn("label", F.col("doc_id"))
-    for turn in range(STAR_ROUNDS):
-        drawn = F.min_by(F.struct("doc_id", "label"), F.xxhash64("doc_id", F.lit(turn)))
-        heads = labelled.groupBy("key").agg(drawn.alias("head"))
-        stars = labelled.join(heads, "key").filter(F.col("label") != F.col("head.label"))
-        stars = stars.select(F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct()
-        likely = stars.join(side("a"), "a").join(side("b"), "b").filter(_likely("a", "b"))
-        found = confirmed_links(stored(likely.select("a", "b"), "pairs"), df)
-        links = stored(found if links is None else links.unionByName(found), "links")
-        labelled = bucketed.join(components(links), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    buckets = stored(rows.join(shared, "key"), "buckets")
+    met = buckets.select("doc_id").distinct()
+    sketches = stored(signatures.select("doc_id", *SKETCH).join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sketches")
 
-    sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    apart = stored(labelled.join(split.select("key", "main"), "key").join(sketches, "doc_id"), "apart")
-    columns = ("doc_id", "label", *kept)
-    outside = apart.filter("label != main").select("key", "band", *[F.col(c).alias(f"a_{c}") for c in columns])
-    inside = apart.select("key", "main", *[F.col(c).alias(f"b_{c}") for c in columns])
-    # Each pair once: of two outsiders the smaller id asks, and only in the first band that both share.
-    asks = (F.col("a_label") != F.col("b_label")) & ((F.col("b_label") == F.col("main")) | (F.col("a_doc_id") < F.col("b_doc_id")))
-    first_band = F.array_position(F.zip_with("a_bands", "b_bands", lambda x, y: x == y), F.lit(True)) == F.col("band") + 1
-    met = outside.join(inside, "key").filter(asks & (_likely("a", "b"))).filter(first_band)
-    pairs = stored(met.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")), "pairs")
-    labels = components(links.unionByName(confirmed_links(pairs, df)))
+    a, b = (sketches.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in SKETCH]) for side in "ab")
+    likely = star_pairs(buckets).join(a, "a").join(b, "b").filter(_likely("a", "b"))
+    labels = components(confirmed_links(stored(likely.select("a", "b"), "pairs"), df))
+
+    # Links between groups join the groups as wholes.
+    between = confirmed_links(stored(apart_pairs(buckets, labels, sketches), "pairs"), df)
+    for side in "ab":
+        group = labels.select(F.col("doc_id").alias(side), F.col("label").alias("group"))
+        between = between.join(group, side, "left").withColumn(side, F.coalesce("group", side)).drop("group")
+    joined = components(between).select(F.col("doc_id").alias("group"), F.col("label").alias("joined"))
 
     classed = signatures.select("doc_id", "n_shingles", "whole").join(classes, "whole", "left")
-    found = classed.join(labels.select(F.col("doc_id").alias("first"), "label"), "first", "left")
-    component = F.coalesce("label", "first", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    found = classed.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").withColumn("group", F.coalesce("label", "first", "doc_id"))
+    component = F.coalesce("joined", "group")
+    return found.join(joined, "group", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,6 +224,9 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def remove_copies(df: DataFrame) -> DataFrame:
-    """``df`` with one document, that of the smallest id, of each group of near copies."""
+    """``df`` with one document, that of the smallest id, of each group of near copies.
+
+    Documents with null or blank texts, and those without an id, all stay; rows that repeat an id stay or go together.
+    """
     dropped = near_copies(df).filter(~F.col("kept")).select("doc_id").distinct()
     return df.join(dropped, "doc_id", "left_anti").select(df.columns)
