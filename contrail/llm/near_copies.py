@@ -174,12 +174,14 @@ def apart_pairs(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> D
     sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
     split = sizes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
     apart = stored(labelled.join(split.select("key", "main"), "key").join(sketches, "doc_id"), "apart")
-    columns = ("doc_id", "label", *SKETCH)
+    columns = ("doc_id", "label", "bands", *SKETCH)
     outside = apart.filter("label != main").select("key", *[F.col(c).alias(f"a_{c}") for c in columns])
     inside = apart.select("key", "main", *[F.col(c).alias(f"b_{c}") for c in columns])
+    # Each pair is met in the first bucket that both are in.
+    first = F.element_at(F.filter(F.zip_with("a_bands", "b_bands", lambda a, b: F.when(a == b, a)), lambda key: key.isNotNull()), 1) == F.col("key")
     # Of two outsiders the smaller id asks.
     asks = (F.col("a_label") != F.col("b_label")) & ((F.col("b_label") == F.col("main")) | (F.col("a_doc_id") < F.col("b_doc_id")))
-    return outside.join(inside, "key").filter(asks & _likely("a", "b")).select(*_pair("a_doc_id", "b_doc_id")).distinct()
+    return outside.join(inside, "key").filter(asks & _likely("a", "b") & first).select(*_pair("a_doc_id", "b_doc_id"))
 
 
 def near_copies(df: DataFrame) -> DataFrame:
@@ -198,7 +200,7 @@ def near_copies(df: DataFrame) -> DataFrame:
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     buckets = stored(rows.join(shared, "key"), "buckets")
     met = buckets.select("doc_id").distinct()
-    sketches = stored(signatures.select("doc_id", *SKETCH).join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sketches")
+    sketches = stored(signatures.select("doc_id", "bands", *SKETCH).join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sketches")
 
     a, b = (sketches.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in SKETCH]) for side in "ab")
     likely = star_pairs(buckets).join(a, "a").join(b, "b").filter(_likely("a", "b"))

@@ -166,6 +166,21 @@ def test_repeated_passages_equal_brute_force(documents, empty):
     assert repeated_passages.removal_digests(empty).count() == 0
 
 
+def test_repeats_are_cut_from_the_texts(documents):
+    cleaned = {row["doc_id"]: row for row in repeated_passages.remove_repeats(documents).collect()}
+    digests = {row["doc_id"]: row for row in repeated_passages.removal_digests(documents).collect()}
+    assert len(cleaned) == len(texts()) and repeated_passages.remove_repeats(documents).columns == documents.columns
+    for doc_id, text in texts():
+        words = (cleaned[doc_id]["text"] or "").encode().split()
+        assert (cleaned[doc_id]["text"] is None) == (text is None) and cleaned[doc_id]["starts"] == 2
+        assert hashlib.sha256(b" ".join(words)).hexdigest() == digests[doc_id]["kept_sha256"]
+
+
+def test_one_of_each_group_of_copies_stays(documents):
+    groups = {row["doc_id"]: row["kept"] for row in near_copies.near_copies(documents).collect()}
+    assert {row["doc_id"] for row in near_copies.remove_copies(documents).collect()} == {doc_id for doc_id, kept in groups.items() if kept}
+
+
 def test_cut_text_keeps_white_space():
     text = " a\n\nb " + "c " * 20 + " d\te "
     assert repeated_passages.cut_text(text, [2]) == " a\n\nb d\te "
