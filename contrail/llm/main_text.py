@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.functions.html import PageParser
 from contrail.session import ship_package
 from contrail.sources.tables import table_path
 
@@ -31,6 +31,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 CONTAINERS = frozenset("ul ol dl table article section div main body".split())
 LISTS = frozenset("ul ol dl".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# How far up a block's points reach. Further ones would get too little to matter, and pages nest to any depth.
+SCORED_LEVELS = 50
 SIBLING_SHARE = 0.2
 # A sibling of another kind reads like the article with at most this share in links, and this many characters or a full sentence.
 SIBLING_LINKS = 0.25
@@ -61,7 +63,7 @@ def _holds_other_texts(attrs: list[tuple[str, str | None]]) -> bool:
     return any(re.split(r"[^a-z]+", name)[0] in OTHER_TEXTS for name in names)
 
 
-class TreeBuilder(HTMLParser):
+class TreeBuilder(PageParser):
     """A tolerant tree: unclosed elements end with their parent, stray end tags are ignored."""
 
     def __init__(self) -> None:
@@ -174,6 +176,17 @@ def blocks(top: Node) -> list[tuple[Node, str, int]]:
     return found
 
 
+def add_up(root: Node) -> None:
+    """Adds each element's characters to those of all elements around it."""
+    order = [root]
+    for node in order:
+        order += [part for part in node.parts if isinstance(part, Node)]
+    for node in reversed(order):
+        if node.parent:
+            node.parent.text_chars += node.text_chars
+            node.parent.link_chars += node.link_chars
+
+
 def enclosing(best: Node) -> Node:
     """The outermost article around ``best``, or else the main element, or else the largest block that holds no other text."""
     around = [best]
@@ -212,9 +225,10 @@ def main_text(html: str | None) -> str:
         node = owner.parent if owner.tag not in CONTAINERS and owner.parent else owner
         share = 1.0
         depth = 1
-        while node:
+        if node:
             node.text_chars += len(text)
             node.link_chars += linked
+        while node and depth <= SCORED_LEVELS:
             node.score += points * share
             scored[id(node)] = node
             depth += 1
@@ -222,6 +236,7 @@ def main_text(html: str | None) -> str:
             node = node.parent
     if not scored:
         return ""
+    add_up(builder.root)
 
     def worth(node: Node) -> float:
         return (node.score + 25 * (node.tag in ("article", "main"))) * (1 - node.link_chars / node.text_chars)
@@ -248,10 +263,16 @@ def main_text(html: str | None) -> str:
                     kept.add(id(part))
         level = level.parent if level.tag in LISTS and level.parent.tag not in ("html", "body") else None
 
+    dropped: set[int] = set()
+
     def stays(node: Node | None) -> bool:
-        while node and id(node) not in kept:
+        passed = []
+        while node and id(node) not in kept and id(node) not in dropped:
+            passed.append(id(node))
             node = node.parent
-        return node is not None
+        found = node is not None and id(node) in kept
+        (kept if found else dropped).update(passed)
+        return found
 
     return "\n".join(text for owner, text, _ in page if stays(owner))
 

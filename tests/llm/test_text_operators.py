@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from contrail.llm import byte_bpe, near_copies, packing, repeated_passages, ring, token_files, word_ids
+from contrail.llm import byte_bpe, main_text, near_copies, packing, repeated_passages, ring, token_files, word_ids
 from contrail.llm.storage import new_folder
 
 SCHEMA = "doc_id long, text string, shard string, part int, starts int, label int, list int"
@@ -181,6 +182,16 @@ def test_one_of_each_group_of_copies_stays(documents):
     assert {row["doc_id"] for row in near_copies.remove_copies(documents).collect()} == {doc_id for doc_id, kept in groups.items() if kept}
 
 
+def test_odd_pages_keep_their_article():
+    """Made-up pages with unknown declarations and elements that are never closed."""
+    article = "<article><p>One, two and three words of an article.</p></article>"
+    for odd in ("<![foo[ x ]]>", "<![ endif]>", "<![endif]-->"):
+        assert main_text.main_text(f"<body>{odd}{article}</body>").endswith("One, two and three words of an article.")
+    started = time.perf_counter()
+    assert main_text.main_text("<div>word, " * 16_000).count("word") > 0
+    assert time.perf_counter() - started < 5
+
+
 def test_cut_text_keeps_white_space():
     text = " a\n\nb " + "c " * 20 + " d\te "
     assert repeated_passages.cut_text(text, [2]) == " a\n\nb d\te "
