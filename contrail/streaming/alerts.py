@@ -65,24 +65,24 @@ class AlertStream:
         k_to = min(k_to, self.grid.last_index)
         target = f"{self.root}/alerts/batch={batch}"
         if k_to < k_from:
-            self.spark.createDataFrame([], AL.WALK_SCHEMA).write.mode("overwrite").parquet(target)
+            self.spark.createDataFrame([], AL.INSTANT_SCHEMA).write.mode("overwrite").parquet(target)
             return
         first, last = (EPOCH + timedelta(seconds=self.grid.start_epoch + k * self.grid.step_seconds) for k in (k_from, k_to))
         # Plain comparisons, so that the scan skips stored samples that no window of this batch reaches.
         needed = samples.filter((F.col("ts") > ts_lit(first - timedelta(seconds=self.max_window))) & (F.col("ts") <= ts_lit(last)))
         values = AL.rule_values(needed, self.rules, self.grid).filter(F.col("k").between(k_from, k_to))
-        walked = AL.walk_states(values, self.rules, self.grid, k_from, k_to, state)
-        walked.write.mode("overwrite").parquet(target)
+        states = AL.rule_states(values, self.rules, self.grid, k_from, k_to, state)
+        states.write.mode("overwrite").parquet(target)
         self._write_changes(batch, self.spark.read.parquet(target), state)
 
-    def _write_changes(self, batch: int, walked: DataFrame, before: DataFrame | None) -> None:
+    def _write_changes(self, batch: int, states: DataFrame, before: DataFrame | None) -> None:
         """This batch's state changes per rule, the first instant compared with the state before it."""
         from pyspark.sql import Window
 
         w = Window.partitionBy("rule_id").orderBy("k")
         prior = (before.select("rule_id", F.col("state").alias("_before")) if before is not None
                  else self.spark.createDataFrame([], "rule_id string, _before string"))
-        rows = walked.join(prior, "rule_id", "left").withColumn(
+        rows = states.join(prior, "rule_id", "left").withColumn(
             "previous_state", F.coalesce(F.lag("state").over(w), F.col("_before")))
         changes = rows.filter(F.col("previous_state").isNull() | (F.col("previous_state") != F.col("state")))
         changes.select("rule_id", self.grid.instant(F.col("k")).alias("ts"), "value", "previous_state", "state",
