@@ -138,6 +138,25 @@ def purge_plan(routes: DataFrame, legs: DataFrame, positions: DataFrame) -> dict
     return cascade_delete(routes, legs, positions, non_commercial)
 
 
+def _dossier_tables(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of, callsign: str | None,
+                    date_from, date_to) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Route columns, live and finished legs, and position columns of the chosen callsign and flight dates."""
+    from contrail.operators.legs import normalize_legs, with_timeline
+
+    if callsign is not None:
+        routes, legs, positions = (df.filter(F.col("callsign") == callsign) for df in (routes, legs, positions))
+        if routes.isEmpty():
+            raise LookupError(f"no route has the callsign {callsign!r}")
+    if date_from is not None:
+        legs, positions = (df.filter(F.col("flight_date") >= F.lit(date_from).cast("date")) for df in (legs, positions))
+    if date_to is not None:
+        legs, positions = (df.filter(F.col("flight_date") <= F.lit(date_to).cast("date")) for df in (legs, positions))
+    pos = positions.select("unique_key", "callsign", "icao24", "indice", "request_id", "longitude", "latitude",
+                           "baro_altitude", "geo_altitude", "velocity", "on_ground", "observed_at")
+    r = routes.select("callsign", "airline_name", "origin_code", "destination_code")
+    return r, with_timeline(normalize_legs(legs, as_of), as_of), pos
+
+
 def flight_dossier(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of,
                    callsign: str | None = None, date_from=None, date_to=None) -> DataFrame:
     """Route, its live and historical legs, and each leg's positions, as one flat table.
@@ -153,21 +172,7 @@ def flight_dossier(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_
     With a ``callsign`` the rows come in order, and a callsign that no route has
     raises LookupError.
     """
-    from contrail.operators.legs import normalize_legs, with_timeline
-
-    r, lg, p = routes, legs, positions
-    if callsign is not None:
-        r, lg, p = (df.filter(F.col("callsign") == callsign) for df in (r, lg, p))
-        if r.isEmpty():
-            raise LookupError(f"no route has the callsign {callsign!r}")
-    if date_from is not None:
-        lg, p = (df.filter(F.col("flight_date") >= F.lit(date_from).cast("date")) for df in (lg, p))
-    if date_to is not None:
-        lg, p = (df.filter(F.col("flight_date") <= F.lit(date_to).cast("date")) for df in (lg, p))
-    legs = with_timeline(normalize_legs(lg, as_of), as_of)
-    pos = p.select("unique_key", "callsign", "icao24", "indice", "request_id", "longitude", "latitude",
-                   "baro_altitude", "geo_altitude", "velocity", "on_ground", "observed_at")
-    r = r.select("callsign", "airline_name", "origin_code", "destination_code")
+    r, legs, pos = _dossier_tables(routes, legs, positions, as_of, callsign, date_from, date_to)
     flown = r.join(legs, "callsign")
     without_legs = r.join(legs.select("callsign").distinct(), "callsign", "left_anti")
     out = flown.join(pos, ["unique_key", "callsign", "icao24"], "left").unionByName(without_legs, allowMissingColumns=True)
@@ -175,3 +180,28 @@ def flight_dossier(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_
     if callsign is None:
         return out
     return out.orderBy(F.col("last_update").desc_nulls_last(), "unique_key", F.col("request_id").asc_nulls_last(), "indice")
+
+
+def nested_dossier(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of, date_from, date_to,
+                   callsign: str | None = None) -> DataFrame:
+    """One row per route, with its ``live`` and ``history`` legs as arrays, and each leg's ``positions`` as an array.
+
+    Holds the same routes, legs and positions in the same order as
+    ``flight_dossier``; what is missing is an empty array, never NULL. The
+    flight dates from ``date_from`` to ``date_to`` (inclusive) must be given:
+    they bound how much one row holds, a callsign's flights of those days.
+    """
+    if date_from is None or date_to is None:
+        raise ValueError("a nested dossier needs the first and the last flight date")
+    r, legs, pos = _dossier_tables(routes, legs, positions, as_of, callsign, date_from, date_to)
+    leg = ["unique_key", "callsign", "icao24"]
+    seen = F.struct("request_id", *[c for c in pos.columns if c not in (*leg, "request_id")])
+    # A leg's positions sort by poll and serial, the first fields of each.
+    tracks = pos.groupBy(*leg).agg(F.sort_array(F.collect_list(seen)).alias("positions"))
+    flown = legs.join(tracks, leg, "left").withColumn("positions", F.coalesce("positions", F.array()))
+    newest_first = F.coalesce(-F.unix_micros(F.col("last_update").cast("timestamp")), F.lit((1 << 63) - 1))
+    entry = F.struct(newest_first.alias("age"), "unique_key", F.struct(*[c for c in flown.columns if c not in ("callsign", "timeline")]).alias("leg"))
+    arrays = flown.groupBy("callsign").agg(*[
+        F.transform(F.sort_array(F.collect_list(F.when(F.col("timeline") == kind, entry))), lambda e: e["leg"]).alias(name)
+        for name, kind in (("live", "live"), ("history", "historical"))])
+    return r.join(arrays, "callsign", "left").withColumns({name: F.coalesce(name, F.array()) for name in ("live", "history")})

@@ -9,6 +9,8 @@ The ``*_SQL`` constants state the same results in plain SQL over the tables
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail import schemas
@@ -19,7 +21,7 @@ from contrail.operators import rotations as R
 from contrail.operators import tracks as T
 from contrail.session import run_dir
 from contrail.sources.dimensions import load_airports
-from contrail.sources.store import export_records, read_back, write_table
+from contrail.sources.store import counted, export_records, read_back, write_table
 from contrail.sources.tables import read_table
 
 # The instant the stored history runs up to.
@@ -27,6 +29,8 @@ STORE_AS_OF = "2026-03-30 12:00:00"
 # The callsign the per-flight views and the timeline report on.
 TRACKED_CALLSIGN = "AFR77"
 TIMELINE_LIMIT = 500
+# Flight dates that one route's nested history reaches back.
+HISTORY_DAYS = 31
 
 
 def _normalized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,6 +126,13 @@ def flight_dossier(spark: SparkSession, base_dir: str) -> DataFrame:
                             read_table(spark, base_dir, "positions"), STORE_AS_OF)
 
 
+def flight_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every route with arrays of its last month's live and finished legs, each with the array of its positions."""
+    last = date.fromisoformat(STORE_AS_OF[:10])
+    return P.nested_dossier(read_table(spark, base_dir, "routes"), read_table(spark, base_dir, "legs"),
+                            read_table(spark, base_dir, "positions"), STORE_AS_OF, last - timedelta(days=HISTORY_DAYS), last)
+
+
 def reset_live_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Close every active leg as arrived and empty the positions table; returns the rewritten legs."""
     out = out_dir or run_dir(spark, "reset_live_state")
@@ -133,12 +144,11 @@ def reset_live_state(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def _delete(spark: SparkSession, tables: dict[str, DataFrame], kept: dict[str, DataFrame], out: str) -> DataFrame:
-    """Write the kept rows of each table as a new version; count rows in the input and in the written files."""
+    """Write the kept rows of each table as a new version; count the rows of the input and those written."""
     rows = []
     for name, table in tables.items():
-        write_table(kept[name], f"{out}/{name}")
+        after = counted(kept[name], lambda df, name=name: write_table(df, f"{out}/{name}"))
         before = table.count()
-        after = read_back(spark, f"{out}/{name}").count()
         rows.append((name, before, before - after, after))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
@@ -176,8 +186,8 @@ def export_leg_timeline(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write the full leg timeline (current and finished legs) as JSON records and CSV.
 
     Missing values are written as JSON null (fields are never dropped from a
-    record, and not-a-number never appears as text). The row count read back
-    from the JSON is written beside the files. Returns the rows as written.
+    record, and not-a-number never appears as text). The row count of the JSON
+    is written beside the files. Returns the rows as written.
     """
     out = out_dir or run_dir(spark, "export_leg_timeline")
     rows = L.leg_timeline(_normalized(spark, base_dir), STORE_AS_OF, kind="all").drop("timeline")

@@ -21,7 +21,7 @@ from contrail.operators import model as M
 from contrail.operators.legs import current_legs, normalize_legs
 from contrail.operators.positions import current_positions
 from contrail.session import path_exists, run_dir, spread
-from contrail.sources.store import read_back, write_table
+from contrail.sources.store import counted, read_back, write_table
 from contrail.sources.tables import read_table
 
 STORE_AS_OF = "2026-03-30 12:00:00"
@@ -79,11 +79,11 @@ def write_training_set(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Write the labelled rows as Parquet with 32-bit floats, read them back and check the row count."""
     out = out_dir or run_dir(spark, "write_training_set")
     rows = M.narrow_training_set(_training_set(spark, base_dir))
-    write_table(rows, f"{out}/training_set")
+    written = counted(rows, lambda df: write_table(df, f"{out}/training_set"))
     back = read_back(spark, f"{out}/training_set")
-    written, expected = back.count(), rows.count()
-    if written != expected:
-        raise RuntimeError(f"training hand-off wrote {written} rows, expected {expected}")
+    found = back.count()
+    if found != written:
+        raise RuntimeError(f"training hand-off holds {found} rows, but {written} were written")
     return back
 
 

@@ -8,7 +8,9 @@ instead of re-running the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import path_exists
@@ -23,6 +25,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def counted(df: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Run ``write`` on ``df`` and return how many rows went into it, counted by the write itself.
+
+    The rows are counted last, in the tasks that write them, so a task that is run again counts once.
+    """
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get.get("rows", 0)
+
+
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Scan a written Parquet folder (with ``schema`` when given)."""
     reader = spark.read
@@ -38,16 +50,14 @@ TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestamp
 def export_records(df: DataFrame, path: str, fmt: str = "json") -> int:
     """Write ``df`` as JSON records (missing values as null, never dropped or 'NaN') or CSV with a header.
 
-    Returns the number of records written, counted from the files.
+    Returns the number of records written.
     """
     doubles = [c for c, t in df.dtypes if t in ("double", "float")]
     clean = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast(t)) for c, t in df.dtypes if c in doubles})
     if fmt == "json":
-        clean.write.mode("overwrite").options(ignoreNullFields="false", **TIME_FORMATS).json(path)
-        return df.sparkSession.read.schema(clean.schema).options(**TIME_FORMATS).json(path).count()
+        return counted(clean, lambda rows: rows.write.mode("overwrite").options(ignoreNullFields="false", **TIME_FORMATS).json(path))
     if fmt == "csv":
-        clean.write.mode("overwrite").options(header="true", **TIME_FORMATS).csv(path)
-        return df.sparkSession.read.option("header", "true").csv(path).count()
+        return counted(clean, lambda rows: rows.write.mode("overwrite").options(header="true", **TIME_FORMATS).csv(path))
     raise ValueError(f"format must be json or csv, not {fmt!r}")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -187,6 +188,60 @@ def test_dossier_positions_are_those_of_live_and_finished_legs(spark):
     assert dossier.filter("unique_key IS NOT NULL").select("timeline").distinct().count() >= 1
 
 
+@pytest.mark.parametrize("base", ["sf", "odd"])
+def test_flattened_nested_dossier_is_the_flat_one(spark, base):
+    folder = sf_dir("0.001") if base == "sf" else odd_dir()
+    tables = [flights.read_table(spark, folder, name) for name in ("routes", "legs", "positions")]
+    dates = {"date_from": "2026-03-28", "date_to": "2026-03-29"}
+    flat = P.flight_dossier(*tables, flights.STORE_AS_OF, **dates).collect()
+    nested = P.nested_dossier(*tables, flights.STORE_AS_OF, **dates).collect()
+    assert len(nested) == tables[0].count()
+    rows = []
+    for route in nested:
+        start = route.asDict() | {"live": None, "history": None}
+        legs = [(kind, leg) for kind, name in (("live", "live"), ("historical", "history")) for leg in route[name]]
+        for kind, leg in legs or [(None, None)]:
+            for position in (leg["positions"] if leg else None) or [None]:
+                rows.append(start | {"timeline": kind} | (leg.asDict() if leg else {}) | (position.asDict() if position else {}))
+    columns = list(flat[0].asDict())
+    assert any(r["indice"] is not None for r in flat)
+    assert Counter(tuple(r.get(c) for c in columns) for r in rows) == Counter(tuple(r) for r in flat)
+
+
+def test_nested_dossier_orders_legs_and_positions_and_has_no_nulls(spark):
+    tables = [flights.read_table(spark, sf_dir("0.01"), name) for name in ("routes", "legs", "positions")]
+    routes = P.nested_dossier(*tables, flights.STORE_AS_OF, "2026-01-01", "2026-03-30").collect()
+    assert any(not r["live"] and not r["history"] for r in routes) and any(len(r["history"]) > 1 for r in routes)
+    for legs in [r[name] for r in routes for name in ("live", "history")]:
+        updates = [leg["last_update"] for leg in legs if leg["last_update"]]
+        assert updates == sorted(updates, reverse=True)
+        for leg in legs:
+            places = [(p["request_id"], p["indice"]) for p in leg["positions"]]
+            assert places == sorted(places)
+
+
+def test_nested_dossier_needs_a_date_range(spark):
+    tables = [flights.read_table(spark, sf_dir("0.001"), name) for name in ("routes", "legs", "positions")]
+    with pytest.raises(ValueError):
+        P.nested_dossier(*tables, flights.STORE_AS_OF, None, "2026-03-30")
+
+
+def test_rows_are_counted_by_their_write(spark, tmp_path):
+    from contrail.sources.store import counted, write_table
+
+    runs = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            runs.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000, numPartitions=7).mapInArrow(seen, "id long")
+    assert counted(rows, lambda df: write_table(df, str(tmp_path / "rows"))) == 1000 == runs.value
+    assert counted(rows.filter("id < 0"), lambda df: write_table(df, str(tmp_path / "none"))) == 0
+    assert counted(spark.createDataFrame([], "id long"), lambda df: write_table(df, str(tmp_path / "empty"))) == 0
+
+
 def test_dossier_of_an_unknown_callsign_raises(spark):
     from contrail.operators import positions as P
 
