@@ -140,10 +140,17 @@ def top_products(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS) -> Da
 
 
 def usable_vectors(df: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows that have both, with finite components only."""
+    """``vec_id`` and ``embedding`` of the rows that have both, with finite components only.
+
+    Products need vectors of one length: those of another than the table's most frequent one (of equals, the greater) are left out.
+    """
     value = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     whole = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0)
-    return df.select("vec_id", "embedding").filter(whole).filter(~F.exists("embedding", value))
+    vectors = df.select("vec_id", "embedding").filter(whole).filter(~F.exists("embedding", value))
+    length = F.size("embedding")
+    lengths = vectors.groupBy(length.alias("length")).agg(F.count("*").alias("n"))
+    usual = lengths.agg(F.max_by("length", F.struct("n", "length"))).first()[0]
+    return vectors.filter(length == F.lit(usual))
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

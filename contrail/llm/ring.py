@@ -90,8 +90,9 @@ def shard_rows(
     cells = _table(spark, ring_cells([place for place, _ in ring], bits), _CELLS, ("_cell", "_before", "_places"))
     place = F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - RING_BITS)
     passed = F.size(F.filter("_places", lambda node: node < F.col("_place")))
+    # Packed, the input's columns can have any names.
     placed = (
-        df.withColumn("_place", place)
+        df.select(F.struct(*df.columns).alias("_row"), F.col(key).alias("_key"), place.alias("_place"))
         .withColumn("_cell", F.shiftright("_place", RING_BITS - bits))
         .join(F.broadcast(cells), "_cell")
         .withColumn("_arc", F.pmod(F.col("_before") + passed, F.lit(len(ring))))
@@ -99,10 +100,10 @@ def shard_rows(
     )
     loads = {row["_arc"]: row["count"] for row in placed.groupBy("_arc").count().collect()}
     table = _table(spark, ring_routes(loads, nodes, shards), _ROUTES, ("_arc", "_first", "_last", "_shard", "_slot"))
-    rank = F.row_number().over(Window.partitionBy("_arc").orderBy("_place", key)) - F.lit(1)
+    rank = F.row_number().over(Window.partitionBy("_arc").orderBy("_place", "_key")) - F.lit(1)
     routed = placed.withColumn("_rank", rank).join(F.broadcast(table), "_arc")
     return routed.filter(F.col("_rank").between(F.col("_first"), F.col("_last"))).select(
-        *[name for name in df.columns if name not in ("shard", "slot")],
+        *[F.col("_row")[name].alias(name) for name in df.columns if name not in ("shard", "slot")],
         F.col("_shard").alias("shard"),
         (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"),
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
+import pytest
 
-from contrail.llm import adaptive_scan, kd_search, main_text, toxicity
+from contrail.llm import adaptive_scan, kd_search, main_text, ring, toxicity
 
 
 def vectors(n: int) -> np.ndarray:
@@ -128,3 +131,54 @@ def test_toxicity_on_held_out_documents(spark):
     kept = toxicity.remove_toxic(df, labels)
     assert kept.columns == df.columns and kept.count() == 902 - sum(found.values())
     assert not any(row["rejected"] for row in toxicity.score_toxicity(df, labels.limit(0)).collect())
+
+
+@pytest.fixture
+def stored_vectors(spark, tmp_path):
+    """Made-up vectors, some of them unusable: missing, not finite or of another length."""
+    rows = [(i, row.tolist()) for i, row in enumerate(vectors(200).astype(np.float32))]
+    odd = {3: None, 20: [0.0] * len(rows[0][1]), 31: [float("nan")] * len(rows[0][1]), 40: [1.0, 2.0], 41: [5.0], 52: []}
+    rows = [(i, odd.get(i, row)) for i, row in rows]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    return str(tmp_path), {i: np.array(row, np.float64) for i, row in rows if i not in odd or i == 20}
+
+
+def _expected(kept, queries, k=20):
+    """By brute force: each query's best ids and scores, ties to the smaller id."""
+    for query in queries:
+        scores = sorted((-float((kept[query] * row).sum()), i) for i, row in kept.items() if i != query)[:k]
+        yield from [(query, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+
+
+def test_exact_search_of_a_table_rounds_components_down(spark, stored_vectors):
+    folder, kept = stored_vectors
+    kept = {i: np.floor(64 * row) for i, row in kept.items()}
+    found = kd_search.nearest_embeddings(spark, folder).orderBy("query_id", "rank").collect()
+    assert [tuple(row) for row in found] == list(_expected(kept, [i for i in sorted(kept) if i % 20 == 0]))
+
+
+def test_approximate_search_of_a_table_leaves_out_zero_vectors(spark, stored_vectors):
+    folder, kept = stored_vectors
+    del kept[20]
+    found = adaptive_scan.similar_embeddings(spark, folder).collect()
+    want = {(query, i): score for query, _, i, score in _expected(kept, [i for i in sorted(kept) if i % 20 == 0])}
+    assert 20 not in {row["query_id"] for row in found} | {row["vec_id"] for row in found}
+    assert len(found) == len(want) and sum((row["query_id"], row["vec_id"]) in want for row in found) >= 0.9 * len(want)
+    assert all(abs(row["score"] - kept[row["query_id"]] @ kept[row["vec_id"]]) < 1e-9 for row in found)
+
+
+def test_documents_are_sharded_with_their_sizes_and_checksums(spark, tmp_path):
+    texts = ["plain", "größer", "", None, "plain"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {row["doc_id"]: row for row in ring.shard_documents(spark, str(tmp_path)).collect()}
+    for doc_id, text in enumerate(texts):
+        data = (text or "").encode()
+        assert (found[doc_id]["size"], found[doc_id]["text_crc32"]) == (len(data) + 16, zlib.crc32(data))
+
+
+def test_sharding_keeps_columns_whatever_their_names(spark):
+    rows = [(i, i * 2, i * 3, i * 5, i * 7) for i in range(50)]
+    df = spark.createDataFrame(rows, "_key long, _place long, _arc long, _row long, slot long")
+    found = ring.shard_rows(df, "_key", shards=4)
+    assert found.columns == ["_key", "_place", "_arc", "_row", "shard", "slot"]
+    assert sorted(tuple(row)[:4] for row in found.collect()) == [row[:4] for row in rows]
