@@ -57,13 +57,14 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray
 
 
 def _assign(batches: Iterator[pd.DataFrame], centroids: np.ndarray, longest: float, probes: int) -> Iterator[pd.DataFrame]:
-    """The ``probes`` nearest lists of each vector; a query's own length does not matter, so it is not raised."""
+    """Each vector once, with its ``probes`` nearest lists; a query's own length does not matter, so it is not raised."""
     for batch in batches:
-        vectors = np.stack(batch["embedding"]).astype(np.float64)
-        vectors = raised(vectors, longest) if probes == 1 else np.hstack([vectors, np.zeros((len(vectors), 1))])
-        order = np.argsort((centroids**2).sum(1) - 2 * vectors @ centroids.T, axis=1, kind="stable")[:, :probes]
-        out = batch.loc[batch.index.repeat(order.shape[1])].reset_index(drop=True)
-        yield out.assign(list=order.ravel().astype(np.int32), turn=np.tile(np.arange(order.shape[1], dtype=np.int32), len(order)))
+        for first in range(0, len(batch), BLOCK_ROWS):
+            block = batch.iloc[first : first + BLOCK_ROWS]
+            vectors = np.stack(block["embedding"]).astype(np.float64)
+            vectors = raised(vectors, longest) if probes == 1 else np.hstack([vectors, np.zeros((len(vectors), 1))])
+            order = np.argsort((centroids**2).sum(1) - 2 * vectors @ centroids.T, axis=1, kind="stable")[:, :probes]
+            yield block.assign(lists=list(order.astype(np.int32)))
 
 
 def scan(query: np.ndarray, columns: np.ndarray, k: int, bound: float) -> np.ndarray:
@@ -131,14 +132,13 @@ def nearest_products(queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS) -
         return queries.limit(0).selectExpr("query_id", "0 AS rank", "query_id AS vec_id", "0D AS score")
     centroids = fit_centroids(raised(np.array(sample, np.float64), longest), lists)
     probes = min(len(centroids), max(PROBED_LISTS, math.ceil(PROBED_SHARE * len(centroids))))
-    listed = stored(
-        rows.mapInPandas(partial(_assign, centroids=centroids, longest=longest, probes=1), "vec_id long, embedding array<float>, list int, turn int"),
+    assigned = lambda df, key, count: stored(
+        df.select(key, "embedding").mapInPandas(partial(_assign, centroids=centroids, longest=longest, probes=count), f"{key} long, embedding array<float>, lists array<int>"),
         "lists",
-    ).drop("turn")
-    probing = stored(
-        queries.mapInPandas(partial(_assign, centroids=centroids, longest=longest, probes=probes), "query_id long, embedding array<float>, list int, turn int"),
-        "probes",
-    ).withColumnRenamed("embedding", "query")
+    )
+    listed = assigned(rows, "vec_id", 1).select("vec_id", "embedding", F.col("lists")[0].alias("list"))
+    # A query is repeated for its lists only here, row by row, and not in a Python worker's memory.
+    probing = assigned(queries, "query_id", probes).select("query_id", F.col("embedding").alias("query"), F.posexplode("lists").alias("turn", "list"))
     blocks = lambda df, size, name: df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")

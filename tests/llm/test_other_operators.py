@@ -64,6 +64,15 @@ def test_adaptive_scan_finds_most_neighbours_among_many_lists(spark):
     assert sum((250 * at, int(vec_id)) in found for at, own in enumerate(nearest) for vec_id in own) >= 0.9 * 4000
 
 
+def test_queries_are_not_repeated_for_their_lists_in_python():
+    rows = vectors(3000)
+    batch = pd.DataFrame({"query_id": np.arange(3000), "embedding": list(rows.astype(np.float32))})
+    centroids = np.random.default_rng(3).normal(size=(40, 13))
+    found = list(adaptive_scan._assign(iter([batch]), centroids, 1.0, 30))
+    assert sum(len(part) for part in found) == 3000 and max(len(part) for part in found) <= adaptive_scan.BLOCK_ROWS
+    assert all(len(set(lists)) == 30 for part in found for lists in part["lists"])
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [1.0]), (None, [1.0]), (2, None), (3, [None]), (4, [float("nan")]), (5, [float("inf")]), (6, [])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
