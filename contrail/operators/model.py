@@ -159,8 +159,14 @@ def forest_pipeline(means: dict[str, float | None], seed: int = SPLIT_SEED) -> P
 
 
 def train_delay_model(train: DataFrame, codes: DataFrame) -> PipelineModel:
-    """Fit the forest pipeline on coded training rows."""
-    return forest_pipeline(training_means(train)).fit(model_inputs(train, codes))
+    """Fit the forest pipeline on coded training rows.
+
+    At each depth every partition sends the split statistics of all nodes, some hundred MB however few rows it has, so
+    the rows lie in as many partitions as the cluster has task slots and no more.
+    """
+    inputs = model_inputs(train, codes).select("indice", *NUMERIC_FEATURES, *[f"{c}_code" for c in TEXT_FEATURES], LABEL)
+    slots = train.sparkSession.sparkContext.defaultParallelism
+    return forest_pipeline(training_means(train)).fit(inputs.repartition(slots, "indice"))
 
 
 def predict(model: PipelineModel, rows: DataFrame, codes: DataFrame) -> DataFrame:

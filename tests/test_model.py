@@ -130,3 +130,15 @@ def test_training_run_saves_a_loadable_model(spark, tmp_path):
                               model.STORE_AS_OF)
     assert M.predict(pipeline, labelled, codes).count() == labelled.count()
     assert model.load_saved_model(spark, str(tmp_path / "nothing-here")) is None
+
+
+def test_forest_rows_lie_in_one_partition_per_task_slot(spark, monkeypatch):
+    class Fitted:
+        def fit(self, inputs):
+            return inputs.rdd.getNumPartitions(), inputs.count()
+
+    monkeypatch.setattr(M, "forest_pipeline", lambda means: Fitted())
+    names = ", ".join([f"{c} double" for c in M.NUMERIC_FEATURES] + [f"{c} string" for c in M.TEXT_FEATURES])
+    rows = [(i, float(i), *[1.0] * len(M.NUMERIC_FEATURES), *["a"] * len(M.TEXT_FEATURES)) for i in range(200)]
+    train = spark.createDataFrame(rows, f"indice long, {M.LABEL} double, {names}").repartition(50)
+    assert M.train_delay_model(train, M.fit_category_codes(train)) == (spark.sparkContext.defaultParallelism, 200)
