@@ -154,7 +154,7 @@ def forest_pipeline(means: dict[str, float | None], seed: int = SPLIT_SEED) -> P
     assembler = VectorAssembler(inputCols=_vector_columns(), outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
                                    numTrees=NUM_TREES, maxDepth=MAX_DEPTH, featureSubsetStrategy="all", seed=seed,
-                                   maxMemoryInMB=FOREST_MEMORY_MB, cacheNodeIds=True)
+                                   maxMemoryInMB=FOREST_MEMORY_MB)
     return Pipeline(stages=[imputer, assembler, forest])
 
 
