@@ -20,7 +20,7 @@ from contrail.operators import drift
 from contrail.operators import model as M
 from contrail.operators.legs import current_legs, normalize_legs
 from contrail.operators.positions import current_positions
-from contrail.session import path_exists, run_dir, spread
+from contrail.session import at_least_one_task_each, path_exists, run_dir
 from contrail.sources.store import counted, read_back, write_table
 from contrail.sources.tables import read_table
 
@@ -99,7 +99,7 @@ def _fit(spark: SparkSession, base_dir: str, out: str):
     labelled = M.training_set(read_table(spark, base_dir, "positions"), read_table(spark, base_dir, "legs"),
                               STORE_AS_OF)
     write_table(M.split_train_test(labelled), f"{out}/labelled")
-    rows = spread(read_back(spark, f"{out}/labelled"), "indice")
+    rows = at_least_one_task_each(read_back(spark, f"{out}/labelled"), "indice")
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
     if train.isEmpty():
@@ -264,7 +264,7 @@ def backtest_delay_model(spark: SparkSession, base_dir: str, out_dir: str | None
     dates = legs.select("unique_key", F.col("flight_date").alias("leg_date"))
     positions = read_table(spark, base_dir, "positions").join(dates, "unique_key")
     write_table(M.training_set(positions, legs, STORE_AS_OF, keep=("leg_date",)), f"{out}/labelled")
-    rows = spread(read_back(spark, f"{out}/labelled"), "indice")
+    rows = at_least_one_task_each(read_back(spark, f"{out}/labelled"), "indice")
     found = []
     for day in (BACKTEST_FIRST + timedelta(days=n) for n in range(BACKTEST_DAYS)):
         train, test = rows.filter(F.col("leg_date") < F.lit(day)), rows.filter(F.col("leg_date") == F.lit(day))
