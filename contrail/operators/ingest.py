@@ -24,9 +24,11 @@ from contrail.schemas import LEG_COLUMNS, WEATHER_COLUMNS
 
 DEFAULT_PREFIXES = ("AFR",)
 # Age of a leg's last update beyond which the flight is scraped again.
-REFRESH_AFTER = "INTERVAL '10' MINUTE"
+REFRESH_MINUTES = 10
+REFRESH_AFTER = f"INTERVAL '{REFRESH_MINUTES}' MINUTE"
 # Silence after which an active leg of a seen aircraft is closed.
-CLOSE_AFTER = "INTERVAL '90' MINUTE"
+CLOSE_MINUTES = 90
+CLOSE_AFTER = f"INTERVAL '{CLOSE_MINUTES}' MINUTE"
 UNKNOWN_AIRLINE = "Unknown Airline"
 MAX_ID_LENGTH = 10
 
@@ -122,13 +124,13 @@ def _seq(stored: bool, *order: Column) -> Column:
 
 
 def _update_order(updates: DataFrame) -> list[Column]:
-    """Update order: batch (when updates come from several loads), then observed_at, then page_id."""
-    batch = F.col("batch").cast("bigint") if "batch" in updates.columns else F.lit(0).cast("bigint")
-    return [batch.alias("b"), F.col("observed_at").alias("t"), F.col("page_id").cast("bigint").alias("p")]
+    """Update order: batch and the poll's turn in it (when updates come from several loads or polls), then observed_at, then page_id."""
+    batch, turn = (F.col(c).cast("bigint") if c in updates.columns else F.lit(0).cast("bigint") for c in ("batch", "turn"))
+    return [batch.alias("b"), turn.alias("n"), F.col("observed_at").alias("t"), F.col("page_id").cast("bigint").alias("p")]
 
 
 def _stored_order() -> list[Column]:
-    return [F.lit(None).cast("bigint").alias("b"), F.lit(None).cast("timestamp_ntz").alias("t"),
+    return [F.lit(None).cast("bigint").alias("b"), F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("timestamp_ntz").alias("t"),
             F.lit(None).cast("bigint").alias("p")]
 
 
@@ -227,6 +229,12 @@ def reject_reason(leg_keys: DataFrame, candidates: DataFrame) -> DataFrame:
     return _checked(candidates, leg_keys, "unique_key", "unknown_leg", LOADABLE_FIELDS, POSITION_LENGTHS)
 
 
+def known_reject_reason(candidates: DataFrame) -> DataFrame:
+    """``reject_reason`` of rows whose column ``known`` tells whether their leg is stored."""
+    unknown = F.when(~F.col("known"), F.lit("unknown_leg"))
+    return candidates.withColumn("reason", F.coalesce(_broken_field(candidates, LOADABLE_FIELDS, POSITION_LENGTHS), unknown)).drop("known")
+
+
 def new_position_rows(direct: DataFrame, max_indice: int | Column) -> DataFrame:
     """Loadable direct rows with fresh serial ``indice`` above ``max_indice``, following (observed_at, request_id, pos)."""
     rows = direct.filter(

@@ -1,12 +1,11 @@
-"""Loading landed polls into the flight store, one poll after another.
+"""Loading landed polls into the flight store, in time order.
 
 A poll's triage depends on what earlier polls wrote (a leg refreshed by the
-previous poll's page is fresh for this one), so polls are applied in time
-order. Within a poll everything is DataFrame work over that poll's states,
-pages and replies, joined to the current store restricted to the aircraft the
-poll saw. Each poll is committed as one batch of change rows with a manifest
-entry; a poll already in the manifest is skipped, so replaying landed files
-changes nothing.
+previous poll's page is fresh for this one), but only for the same callsign.
+So all pending polls are loaded together: each callsign is followed through
+them in order, and everything else is DataFrame work over all polls at once.
+They are committed as one batch of change rows with manifest entries; a poll
+already in the manifest is skipped, so replaying landed files changes nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +17,9 @@ from contrail import schemas
 from contrail.functions.timeutil import ts_lit
 from contrail.operators import ingest as I
 from contrail.operators import pages as PG
+from contrail.operators.numbering import number_rows
 from contrail.operators.repair import misdated_legs, repair_report, repaired_legs, repaired_positions
+from contrail.operators.replay import CLOSURE, PAGE, SEEN, replay_polls
 from contrail.operators.run_metrics import run_samples
 from contrail.session import materialize, path_exists, run_dir, spread
 from contrail.sources import feed
@@ -45,6 +46,31 @@ def _closure_rows(closed: DataFrame, legs_now: DataFrame, at) -> DataFrame:
         F.lit(None).cast("bigint").alias("page_id"))
 
 
+def _commit(store: FlightStore, batch: int, polls: DataFrame, checked: DataFrame, routes_offered: DataFrame, legs_offered: DataFrame,
+            page_poll: DataFrame, route_updates: DataFrame, leg_updates: DataFrame) -> None:
+    """Number the accepted positions, count each poll's rows and commit all as one batch."""
+    accepted = checked.filter(F.col("reason").isNull())
+    positions = I.new_position_rows(accepted, store.max_indice()).select(*schemas.POSITION_COLUMNS, "pos")
+    counts = checked.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("extracted"),
+        F.count_if(F.col("triage") == "scrape").alias("scrape"),
+        F.count_if(F.col("triage") == "direct").alias("direct"),
+        F.count(F.lit(1)).alias("positions_offered"),
+        F.count_if(F.col("reason").isNull()).alias("positions_accepted"),
+    )
+    counts = polls.join(counts, "request_id", "left")
+    rejects = checked.select(F.lit("positions").alias("table_name"), "request_id", F.col("pos").cast("bigint").alias("item"), "callsign", "reason")
+    for table, offered in (("routes", routes_offered), ("legs", legs_offered)):
+        rows = offered.select("page_id", "callsign", "reason").join(page_poll, "page_id")
+        counts = counts.join(rows.groupBy("request_id").agg(
+            F.count(F.lit(1)).alias(f"{table}_offered"), F.count_if(F.col("reason").isNull()).alias(f"{table}_upserted"),
+        ), "request_id", "left")
+        rejects = rejects.unionByName(
+            rows.select(F.lit(table).alias("table_name"), "request_id", F.col("page_id").alias("item"), "callsign", "reason"))
+    counts = counts.fillna(0).select(*COUNT_COLUMNS, "routes_offered", "legs_offered")
+    store.commit(batch, polls, route_updates, leg_updates, positions, counts, rejects.filter(F.col("reason").isNotNull()))
+
+
 def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replies: DataFrame, batch: int) -> None:
     """Apply the polls in ``snapshots`` as one batch: close, triage, scrape, reconcile, enrich, load."""
     polls = snapshots.select("request_id").distinct()
@@ -84,51 +110,41 @@ def load_poll(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replie
 
     legs_after = I.upsert_legs(legs_now, leg_updates)
     checked = materialize(I.reject_reason(legs_after, rows))
-    accepted = checked.filter(F.col("reason").isNull())
-    positions = I.new_position_rows(accepted, store.max_indice()).select(*schemas.POSITION_COLUMNS, "pos")
-
-    counts = checked.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("extracted"),
-        F.count_if(F.col("triage") == "scrape").alias("scrape"),
-        F.count_if(F.col("triage") == "direct").alias("direct"),
-        F.count(F.lit(1)).alias("positions_offered"),
-        F.count_if(F.col("reason").isNull()).alias("positions_accepted"),
-    )
-    page_poll = poll_pages.select("page_id", "request_id")
-    counts = polls.join(counts, "request_id", "left")
-    rejects = checked.select(F.lit("positions").alias("table_name"), "request_id", F.col("pos").cast("bigint").alias("item"), "callsign", "reason")
-    for table, offered in (("routes", routes_offered), ("legs", legs_offered)):
-        rows = offered.select("page_id", "callsign", "reason").join(page_poll, "page_id")
-        counts = counts.join(rows.groupBy("request_id").agg(
-            F.count(F.lit(1)).alias(f"{table}_offered"), F.count_if(F.col("reason").isNull()).alias(f"{table}_upserted"),
-        ), "request_id", "left")
-        rejects = rejects.unionByName(
-            rows.select(F.lit(table).alias("table_name"), "request_id", F.col("page_id").alias("item"), "callsign", "reason"))
-    counts = counts.fillna(0).select(*COUNT_COLUMNS, "routes_offered", "legs_offered")
-    store.commit(batch, polls, route_updates, leg_updates, positions, counts, rejects.filter(F.col("reason").isNotNull()))
-
-
-def pending_polls(store: FlightStore, snapshots: DataFrame) -> list[tuple[str, object]]:
-    """(request_id, first observed_at) of landed polls not yet loaded, oldest first.
-
-    One row per poll: the list of poll ids is small next to the data it names.
-    """
-    todo = snapshots.join(store.loaded_polls(), "request_id", "left_anti")
-    rows = todo.groupBy("request_id").agg(F.min("observed_at").alias("t")).orderBy("t", "request_id").collect()
-    return [(r["request_id"], r["t"]) for r in rows]
+    _commit(store, batch, polls, checked, routes_offered, legs_offered, poll_pages.select("page_id", "request_id"), route_updates, leg_updates)
 
 
 def ingest_polls(store: FlightStore, snapshots: DataFrame, pages: DataFrame, replies: DataFrame) -> int:
-    """Load every landed, not yet loaded poll in time order; returns how many were loaded.
-
-    Each poll's id is a filter on all three inputs, so a scan skips the partitions, or the Parquet row groups, of other polls.
-    """
-    todo = pending_polls(store, snapshots)
-    batch = store.next_batch()
-    for request_id, _t in todo:
-        load_poll(store, *[table.filter(F.col("request_id") == request_id) for table in (snapshots, pages, replies)], batch)
-        batch += 1
-    return len(todo)
+    """Load every landed, not yet loaded poll in time order, as one batch; returns how many were loaded."""
+    todo = snapshots.join(store.loaded_polls(), "request_id", "left_anti")
+    times = todo.groupBy("request_id").agg(F.min("observed_at").alias("polled_at"))
+    polls = materialize(number_rows(times, [F.col("polled_at"), F.col("request_id")], name="turn"))
+    loaded = polls.count()
+    if not loaded:
+        return 0
+    states = materialize(I.filter_states(feed.parse_snapshot_states(todo)).join(polls, "request_id"))
+    aircraft = states.select("request_id", "callsign", "icao24").distinct()
+    seen_pages = pages.join(aircraft, ["request_id", "callsign", "icao24"], "left_semi")
+    page_poll = seen_pages.select("page_id", "request_id").join(polls.select("request_id", "turn"), "request_id")
+    obs = PG.page_observations(extract_page_fields(spread(seen_pages, "page_id"))).join(page_poll, "page_id")
+    obs = materialize(I.route_reject_reason(obs).withColumn("route_ok", F.col("commercial_flight") & F.col("reason").isNull()))
+
+    decided = materialize(replay_polls(states, obs, store.routes(seen=states), store.legs(seen=states)))
+    counted = decided.filter(F.col("kind") == PAGE)
+    routes_offered = obs.filter(F.col("commercial_flight")).join(counted.select("page_id"), "page_id", "left_semi")
+    route_updates = routes_offered.filter(F.col("reason").isNull()).select(*ROUTE_UPDATE_COLUMNS, "turn")
+    legs_offered = counted.filter(F.col("unique_key").isNotNull())
+    # A closure changes a leg's status only, and comes at its poll's time.
+    closures = decided.filter(F.col("kind") == CLOSURE).join(polls.select("turn", "polled_at"), "turn").withColumn("page_id", F.lit(None).cast("bigint"))
+    leg_updates = closures.unionByName(legs_offered.filter(F.col("reason").isNull()).withColumn("polled_at", F.col("at"))).select(
+        *[c for c in schemas.LEG_COLUMNS if c != "last_update"], F.col("at").alias("last_update"), F.col("polled_at").alias("observed_at"), "page_id", "turn")
+
+    triaged = decided.filter(F.col("kind") == SEEN).select("turn", "callsign", "icao24", "triage", "known", "unique_key", "flight_date", "departure_scheduled")
+    rows = states.join(triaged, ["turn", "callsign", "icao24"], "left").fillna({"triage": "scrape", "known": False})
+    rows = I.enrich_weather(rows, feed.parse_weather(replies.join(polls.select("request_id"), "request_id", "left_semi")))
+    checked = materialize(I.known_reject_reason(rows))
+    _commit(store, store.next_batch(), polls.select("request_id"), checked, routes_offered, legs_offered,
+            page_poll.select("page_id", "request_id"), route_updates, leg_updates)
+    return loaded
 
 
 def ingest_poll_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

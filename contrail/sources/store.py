@@ -89,7 +89,7 @@ class FlightStore:
         manifest = self.manifest()
         if manifest is None:
             return None
-        df = self.spark.read.schema(schema).parquet(path) if schema is not None else self.spark.read.parquet(path)
+        df = self.spark.read.schema(schema).parquet(path) if schema is not None else self.spark.read.option("mergeSchema", "true").parquet(path)
         return df.join(manifest.select("batch").distinct(), "batch", "left_semi")
 
     def manifest(self) -> DataFrame | None:
@@ -163,6 +163,8 @@ class FlightStore:
                positions: DataFrame, counts: DataFrame, rejects: DataFrame) -> None:
         """Write one batch's change rows and rejected rows, then its manifest rows (the commit point)."""
         previous = self.max_indice()
+        # Updates of a batch that holds several polls in order carry their poll's turn.
+        route_updates, leg_updates = (df if "turn" in df.columns else df.withColumn("turn", F.lit(0).cast("bigint")) for df in (route_updates, leg_updates))
         for name, df in (("route_updates", route_updates), ("leg_updates", leg_updates), ("positions", positions),
                          ("run_counts", counts), ("rejects", rejects)):
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")

@@ -124,3 +124,18 @@ def test_poll_loading_invariants_and_replay(spark):
     # Landing the same polls again loads nothing.
     assert loading.ingest_polls(store, snapshots, pages, replies) == 0
     assert store.positions().filter(F.col("indice") > top).count() == added.count()
+
+
+def test_polls_loaded_together_give_what_they_give_one_by_one(spark, tmp_path):
+    base = sf_dir("0.001")
+    tables = [read_table(spark, base, name) for name in ("snapshots", "flight_pages", "weather_replies")]
+    together, single = (FlightStore(spark, base, str(tmp_path / name)) for name in ("together", "single"))
+    polls = tables[0].groupBy("request_id").agg(F.min("observed_at").alias("t")).orderBy("t", "request_id").collect()
+    assert loading.ingest_polls(together, *tables) == len(polls) > 1
+    assert together.next_batch() == 1
+    for batch, poll in enumerate(polls):
+        loading.load_poll(single, *[table.filter(F.col("request_id") == poll["request_id"]) for table in tables], batch)
+    for read in (lambda store: store.run_counts().drop("batch"), lambda store: store.rejects().drop("batch"), FlightStore.routes,
+                 FlightStore.legs, FlightStore.positions):
+        a, b = read(together), read(single)
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.select(*a.columns).collect()))
