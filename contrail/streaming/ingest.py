@@ -1,8 +1,8 @@
 """Continuous ingestion: landed snapshot files are loaded into the flight store as they arrive.
 
 Files are read with a file stream source (explicit schema). Each micro-batch
-hands its fetch rows to the same per-poll loader as the batch job, in poll
-order. Progress is checkpointed by Structured Streaming; the store's manifest
+hands its fetch rows to the same loader as the batch job, which applies its
+polls in time order. Progress is checkpointed by Structured Streaming; the store's manifest
 makes a replayed micro-batch (after a failure or restart) a no-op for polls
 already committed, so every poll is loaded exactly once.
 """
