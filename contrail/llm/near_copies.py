@@ -122,14 +122,23 @@ def documents_in(df: DataFrame, ids: DataFrame) -> DataFrame:
     return df.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
+def shingle_sets(ids: DataFrame, df: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents with these ``ids``, whose texts are read again, each once."""
+    needed = stored(ids.distinct(), "paired")
+    return stored(documents_in(df, needed).mapInArrow(_shingled, "doc_id long, shingles array<long>"), "sets")
+
+
+def _alike(a: str, b: str) -> Column:
+    """Whether two full shingle sets are similar enough for a link."""
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= SIMILARITY * (F.size(a) + F.size(b) - common)
+
+
 def confirmed_links(pairs: DataFrame, df: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough. Only the documents in pairs are read again, each once."""
-    needed = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired")
-    sets = stored(documents_in(df, needed).mapInArrow(_shingled, "doc_id long, shingles array<long>"), "sets")
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    sets = shingle_sets(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), df)
     a, b = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    alike = 100 * common >= SIMILARITY * (F.size("a_set") + F.size("b_set") - common)
-    return stored(pairs.join(a, "a").join(b, "b").filter(alike).select("a", "b"), "links")
+    return stored(pairs.join(a, "a").join(b, "b").filter(_alike("a_set", "b_set")).select("a", "b"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -165,23 +174,30 @@ def star_pairs(buckets: DataFrame) -> DataFrame:
     return met.filter("doc_id != head").select(*_pair("doc_id", "head")).distinct()
 
 
-def apart_pairs(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Likely pairs among the documents of a bucket that are still in different groups.
+def apart_links(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, df: DataFrame) -> DataFrame:
+    """Links among the documents of a bucket that are still in different groups.
 
-    In each bucket the largest group is not held against itself, only the others against it and each other.
+    In each bucket the largest group is not held against itself, only the others against it and each other. A large
+    group whose members lie just below the threshold has far more likely pairs than documents. So the pairs are never
+    written: the documents that have a likely partner get their full sets, and only links leave the comparison.
     """
     labelled = buckets.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
     split = sizes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
     apart = stored(labelled.join(split.select("key", "main"), "key").join(sketches, "doc_id"), "apart")
-    columns = ("doc_id", "label", "bands", *SKETCH)
-    outside = apart.filter("label != main").select("key", *[F.col(c).alias(f"a_{c}") for c in columns])
-    inside = apart.select("key", "main", *[F.col(c).alias(f"b_{c}") for c in columns])
+    a, b = (apart.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "label", "main", "bands", *SKETCH)]) for side in "ab")
+    a = a.filter("a_label != a_main")
     # Each pair is met in the first bucket that both are in.
-    first = F.element_at(F.filter(F.zip_with("a_bands", "b_bands", lambda a, b: F.when(a == b, a)), lambda key: key.isNotNull()), 1) == F.col("key")
+    first = F.element_at(F.filter(F.zip_with("a_bands", "b_bands", lambda x, y: F.when(x == y, x)), lambda key: key.isNotNull()), 1) == F.col("a.key")
     # Of two outsiders the smaller id asks.
-    asks = (F.col("a_label") != F.col("b_label")) & ((F.col("b_label") == F.col("main")) | (F.col("a_doc_id") < F.col("b_doc_id")))
-    return outside.join(inside, "key").filter(asks & _likely("a", "b") & first).select(*_pair("a_doc_id", "b_doc_id"))
+    asks = (F.col("a_label") != F.col("b_label")) & ((F.col("b_label") == F.col("b_main")) | (F.col("a_doc_id") < F.col("b_doc_id")))
+    likely = (F.col("a.key") == F.col("b.key")) & asks & _likely("a", "b") & first
+    asking = stored(a.alias("a").join(b.alias("b"), likely, "left_semi"), "asking")
+    asked = stored(b.alias("b").join(asking.alias("a"), likely, "left_semi"), "asked")
+    sets = shingle_sets(asking.select(F.col("a_doc_id").alias("doc_id")).union(asked.select("b_doc_id")), df)
+    a, b = (rows.join(sets.select(F.col("doc_id").alias(f"{side}_doc_id"), F.col("shingles").alias(f"{side}_set")), f"{side}_doc_id").alias(side)
+            for side, rows in (("a", asking), ("b", asked)))
+    return stored(a.join(b, likely & _alike("a_set", "b_set")).select(*_pair("a_doc_id", "b_doc_id")), "links")
 
 
 def near_copies(df: DataFrame) -> DataFrame:
@@ -207,7 +223,7 @@ def near_copies(df: DataFrame) -> DataFrame:
     labels = components(confirmed_links(stored(likely.select("a", "b"), "pairs"), df))
 
     # Links between groups join the groups as wholes.
-    between = confirmed_links(stored(apart_pairs(buckets, labels, sketches), "pairs"), df)
+    between = apart_links(buckets, labels, sketches, df)
     for side in "ab":
         group = labels.select(F.col("doc_id").alias(side), F.col("label").alias("group"))
         between = between.join(group, side, "left").withColumn(side, F.coalesce("group", side)).drop("group")

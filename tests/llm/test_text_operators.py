@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from contrail.llm import byte_bpe, main_text, near_copies, packing, repeated_passages, ring, token_files, word_ids
+from contrail.llm import byte_bpe, main_text, near_copies, packing, repeated_passages, ring, storage, token_files, word_ids
 from contrail.llm.storage import new_folder
 
 SCHEMA = "doc_id long, text string, shard string, part int, starts int, label int, list int"
@@ -214,3 +214,20 @@ def test_near_copies_equal_all_pairs(documents, empty):
     for doc_id, shingles in sets.items():
         assert tuple(found[doc_id]) == (doc_id, len(shingles), group[doc_id], group[doc_id] == doc_id)
     assert near_copies.near_copies(empty).count() == 0
+
+
+def test_documents_just_below_the_threshold_are_not_written_as_pairs(spark, monkeypatch):
+    """Every two of these made-up texts share 72% of their shingles, so all pairs are likely and none is a link."""
+    written = []
+
+    def counted(df, job):
+        table = storage.stored(df, job)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_copies, "stored", counted)
+    common = " ".join(f"shared{n}" for n in range(80))
+    rows = [(doc_id, common + "".join(f" own{doc_id}x{n}" for n in range(15))) for doc_id in range(150)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row["component_id"] for row in found) == list(range(150))
+    assert max(written) <= near_copies.BANDS * len(rows)
