@@ -142,3 +142,15 @@ def test_forest_rows_lie_in_one_partition_per_task_slot(spark, monkeypatch):
     rows = [(i, float(i), *[1.0] * len(M.NUMERIC_FEATURES), *["a"] * len(M.TEXT_FEATURES)) for i in range(200)]
     train = spark.createDataFrame(rows, f"indice long, {M.LABEL} double, {names}").repartition(50)
     assert M.train_delay_model(train, M.fit_category_codes(train)) == (spark.sparkContext.defaultParallelism, 200)
+
+
+def test_forest_does_not_depend_on_the_order_of_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(M, "NUM_TREES", 5)
+    names = ", ".join([f"{c} double" for c in M.NUMERIC_FEATURES] + [f"{c} string" for c in M.TEXT_FEATURES])
+    rows = [(i, float(i * 37 % 101), *[float(i * k % 53) for k in (3, 5, 7, 11, 13)], *[f"v{i * k % 17}" for k in (2, 3, 5)]) for i in range(400)]
+    predicted = []
+    for ordered in (rows, rows[::-1]):
+        train = spark.createDataFrame(ordered, f"indice long, {M.LABEL} double, {names}")
+        codes = M.fit_category_codes(train)
+        predicted.append({r["indice"]: r["prediction"] for r in M.predict(M.train_delay_model(train, codes), train, codes).collect()})
+    assert predicted[0] == pytest.approx(predicted[1])
