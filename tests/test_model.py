@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +155,34 @@ def test_forest_does_not_depend_on_the_order_of_its_rows(spark, monkeypatch):
         codes = M.fit_category_codes(train)
         predicted.append({r["indice"]: r["prediction"] for r in M.predict(M.train_delay_model(train, codes), train, codes).collect()})
     assert predicted[0] == pytest.approx(predicted[1])
+
+
+def test_backtest_fits_the_forests_of_its_days_side_by_side(spark, tmp_path, monkeypatch):
+    legs, positions = [], []
+    for n in range(20):
+        day, key = dt.date(2026, 3, 23) + dt.timedelta(days=n // 4), f"K{n}"
+        late = 10 * (n % 4)
+        legs.append((key, f"AFR{n % 4}", f"a{n % 4}", day, "08:00:00", f"08:{late:02}:00", "10:00:00", f"10:{late + n // 4:02}:00", "arrived", None))
+        positions += [(10 * n + i, "r", f"AFR{n % 4}", f"a{n % 4}", day, "08:00:00", float(i), 2.0, None, 3.0, False, 4.0, None, None, None, None,
+                       None, None, None, "Clear", key, dt.datetime.combine(day, dt.time(9))) for i in range(5)]
+    spark.createDataFrame(legs, schemas.LEGS).write.parquet(f"{tmp_path}/legs.parquet")
+    spark.createDataFrame(positions, schemas.POSITIONS).write.parquet(f"{tmp_path}/positions.parquet")
+    # Opens only when two of the four days with earlier rows have reached their training.
+    together, fit = threading.Barrier(2, timeout=60), M.train_delay_model
+
+    def fit_together(*args):
+        together.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(M, "NUM_TREES", 5)
+    monkeypatch.setattr(M, "train_delay_model", fit_together)
+    got = model.backtest_delay_model(spark, str(tmp_path), str(tmp_path / "out")).orderBy("test_date").collect()
+    assert [(r["test_date"].day, r["train_rows"], r["test_rows"]) for r in got] == [(24, 20, 20), (25, 40, 20), (26, 60, 20), (27, 80, 20)]
+    # Mean delay of the earlier days: 15, 15.5, 16 and 16.5 minutes; that of the day's flights is 0, 10, 20 or 30 and 1 to 4 more.
+    assert [r["baseline_mae"] for r in got] == pytest.approx([10.0] * 4)
+    assert all(r["mae"] <= r["rmse"] <= r["max_error"] and r["mae"] < r["baseline_mae"] for r in got)
+
+
+def test_forest_beside_another_gets_as_many_partitions_as_its_rows_fill():
+    assert [M.partitions_beside_another(rows, 12) for rows in (0, 100_000, 400_000, 10_000_000)] == [6, 6, 8, 12]
+    assert M.partitions_beside_another(0, 1) == 1
